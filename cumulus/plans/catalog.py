@@ -1,0 +1,28 @@
+"""Every named job, by name: the catalogue a scheduler or a test walks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cumulus.plans import web_activity
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOBS: dict[str, Job] = {
+    "user_daily_activity": web_activity.user_daily_activity,
+    "users_cumulated_step": web_activity.users_cumulated_step,
+    "users_cumulated_backfill": web_activity.users_cumulated_backfill,
+    "users_cumulated_replay": web_activity.users_cumulated_replay,
+    "user_datelist_bits": web_activity.user_datelist_bits,
+    "user_activity_metrics": web_activity.user_activity_metrics,
+    "user_devices_cumulated": web_activity.user_devices_cumulated,
+    "user_device_bits": web_activity.user_device_bits,
+    "host_cumulated": web_activity.host_cumulated,
+    "daily_user_activity_run": web_activity.daily_user_activity_run,
+    "growth_accounting_step": web_activity.growth_accounting_step,
+    "growth_accounting_backfill": web_activity.growth_accounting_backfill,
+    "retention_curve": web_activity.retention_curve_job,
+    "user_date_spine": web_activity.user_date_spine,
+}
