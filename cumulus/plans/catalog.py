@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import web_activity
+from cumulus.plans import web_activity, web_analytics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,21 @@ JOBS: dict[str, Job] = {
     "growth_accounting_backfill": web_activity.growth_accounting_backfill,
     "retention_curve": web_activity.retention_curve_job,
     "user_date_spine": web_activity.user_date_spine,
+    "funnel_conversion": web_analytics.funnel_conversion_job,
+    "device_dimension_rollup": web_analytics.device_dimension_rollup,
+    "referrer_traffic_trends": web_analytics.referrer_traffic_trends,
+    "referrer_channels": web_analytics.referrer_channels,
+    "page_hits_by_path": web_analytics.page_hits_by_path,
+    "host_daily_rolling_hits": web_analytics.host_daily_rolling_hits,
+    "top_pages_per_host": web_analytics.top_pages_per_host,
+    "host_direct_traffic_share": web_analytics.host_direct_traffic_share,
+    "host_daily_visitors_approx": web_analytics.host_daily_visitors_approx,
+    "web_events_distinct": web_analytics.web_events_distinct,
+    "web_events_global_sort": web_analytics.web_events_global_sort,
+    "events_device_enrich": web_analytics.events_device_enrich,
+    "user_device_rollups": web_analytics.user_device_rollups,
+    "user_sql_transform": web_analytics.user_sql_transform,
+    "experiment_assignment": web_analytics.experiment_assignment,
+    "experiment_metrics": web_analytics.experiment_metrics_job,
+    "experiment_lift": web_analytics.experiment_lift_job,
 }

@@ -1,0 +1,2 @@
+SELECT host, CAST(event_time AS DATE) AS visit_date, CAST(COUNT(DISTINCT user_id) AS DOUBLE) AS visitors
+FROM web_events WHERE user_id IS NOT NULL GROUP BY 1, 2
