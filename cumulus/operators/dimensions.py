@@ -32,7 +32,7 @@ def backfill_dimension(facts: DataFrame, key: str, period: str, end: int,
     when active.
     """
     fields = [period, *[h for h in history if h != period], *static]
-    rows = facts.select(key, F.struct(*fields).alias("_r"))
+    rows = facts.where(F.col(period) <= F.lit(end)).select(key, F.struct(*fields).alias("_r"))
     per_key = rows.groupBy(key).agg(F.array_sort(F.collect_list("_r")).alias("_h"))
     spine = per_key.select(key, "_h", F.explode(
         F.sequence(F.element_at("_h", 1)[period], F.lit(end))).alias(current_col))
@@ -163,7 +163,8 @@ def lifecycle_states(facts: DataFrame, key: str, period: str, end: int,
                      state_col: str = "state") -> DataFrame:
     """New / Continued Playing / Returned from Retirement / Retired / Stayed
     Retired for every period from the entity's first to ``end``."""
-    per_key = facts.groupBy(key).agg(F.array_sort(F.collect_set(F.col(period).cast("int"))).alias("_p"))
+    per_key = (facts.where(F.col(period) <= F.lit(end))
+               .groupBy(key).agg(F.array_sort(F.collect_set(F.col(period).cast("int"))).alias("_p")))
     spine = per_key.select(key, "_p", F.explode(
         F.sequence(F.element_at("_p", 1), F.lit(end))).alias(period))
     now = F.array_contains("_p", F.col(period))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import web_activity, web_analytics
+from cumulus.plans import films, players, web_activity, web_analytics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,14 @@ JOBS: dict[str, Job] = {
     "experiment_assignment": web_analytics.experiment_assignment,
     "experiment_metrics": web_analytics.experiment_metrics_job,
     "experiment_lift": web_analytics.experiment_lift_job,
+    "players_season_snapshot": players.players_season_snapshot,
+    "players_backfill": players.players_backfill,
+    "players_scd_backfill": players.players_scd_backfill,
+    "players_scd_incremental": players.players_scd_incremental,
+    "players_history_unnest": players.players_history_unnest,
+    "player_improvement_ratio": players.player_improvement_ratio,
+    "player_lifecycle_states": players.player_lifecycle_states,
+    "season_top_scorers": players.season_top_scorers,
+    "actors_year_snapshot": films.actors_year_snapshot,
+    "actors_history_scd": films.actors_history_scd,
 }
