@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import films, players, web_activity, web_analytics
+from cumulus.plans import films, games, graph, players, web_activity, web_analytics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,19 @@ JOBS: dict[str, Job] = {
     "season_top_scorers": players.season_top_scorers,
     "actors_year_snapshot": films.actors_year_snapshot,
     "actors_history_scd": films.actors_history_scd,
+    "game_details_dedupe": games.game_details_dedupe,
+    "game_details_grain_check": games.game_details_grain_check,
+    "game_stats_grouping_sets": games.game_stats_grouping_sets,
+    "team_best_stretch": games.team_best_stretch,
+    "player_longest_scoring_streak": games.player_longest_scoring_streak,
+    "player_minutes_played": games.player_minutes_played,
+    "team_season_records": games.team_season_records,
+    "team_vertices": graph.team_vertices,
+    "player_vertices": graph.player_vertices,
+    "game_vertices": graph.game_vertices,
+    "player_game_edges": graph.player_game_edges,
+    "player_game_edges_json": graph.player_game_edges_json,
+    "player_team_edges": graph.player_team_edges,
+    "player_player_edges": graph.player_player_edges,
+    "graph_build": graph.graph_build,
 }

@@ -142,3 +142,12 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
 
 def partition_exists(spark: SparkSession, path: str, column: str, value) -> bool:
     return str(value) in list_partition_values(spark, path, column)
+
+
+def rename_path(spark: SparkSession, source: str, destination: str) -> None:
+    """Publish a staged folder under its final name (one metadata operation on
+    HDFS-like stores)."""
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, destination)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {source} as {destination}")
