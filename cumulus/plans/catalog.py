@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import films, games, graph, players, web_activity, web_analytics
+from cumulus.plans import (
+    films,
+    games,
+    graph,
+    matches,
+    players,
+    reduced_facts,
+    web_activity,
+    web_analytics,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +76,18 @@ JOBS: dict[str, Job] = {
     "player_team_edges": graph.player_team_edges,
     "player_player_edges": graph.player_player_edges,
     "graph_build": graph.graph_build,
+    "match_bucketed_tables": matches.match_bucketed_tables,
+    "player_best_kill_average": matches.player_best_kill_average,
+    "most_played_playlist": matches.most_played_playlist,
+    "most_played_map": matches.most_played_map,
+    "medal_top_map": matches.medal_top_map,
+    "match_map_playlist_rollup": matches.match_map_playlist_rollup,
+    "sorted_layout_comparison": matches.sorted_layout_comparison,
+    "monthly_site_hits_step": reduced_facts.monthly_site_hits_step,
+    "monthly_site_hits_first_days": reduced_facts.monthly_site_hits_first_days,
+    "device_hits_positional_sum": reduced_facts.device_hits_positional_sum,
+    "array_metrics_upsert": reduced_facts.array_metrics_upsert,
+    "array_metrics_daily": reduced_facts.array_metrics_daily,
+    "array_metric_lengths": reduced_facts.array_metric_lengths,
+    "host_activity_reduced": reduced_facts.host_activity_reduced,
 }

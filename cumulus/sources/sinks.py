@@ -100,7 +100,9 @@ def write_sorted(df: DataFrame, path: str, cluster_by: Sequence[str],
     """
     cols = [F.col(c) for c in cluster_by]
     clustered = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
-    writer = clustered.sortWithinPartitions(*sort_by).write.mode("overwrite")
+    if sort_by:
+        clustered = clustered.sortWithinPartitions(*sort_by)
+    writer = clustered.write.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
