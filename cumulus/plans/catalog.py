@@ -10,8 +10,11 @@ from cumulus.plans import (
     films,
     games,
     graph,
+    hit_stream,
+    layouts,
     matches,
     players,
+    quality,
     reduced_facts,
     web_activity,
     web_analytics,
@@ -90,4 +93,20 @@ JOBS: dict[str, Job] = {
     "array_metrics_daily": reduced_facts.array_metrics_daily,
     "array_metric_lengths": reduced_facts.array_metric_lengths,
     "host_activity_reduced": reduced_facts.host_activity_reduced,
+    "check_primary_keys": quality.check_primary_keys,
+    "check_domains": quality.check_domains,
+    "check_player_seasons_schema": quality.check_player_seasons_schema,
+    "events_date_partitioned_write": layouts.events_date_partitioned_write,
+    "events_sorted_write": layouts.events_sorted_write,
+    "table_file_stats": layouts.table_file_stats,
+    "raw_hits_decode": hit_stream.raw_hits_decode,
+    "stream_enrich_geolocate": hit_stream.stream_enrich_geolocate,
+    "stream_host_window_counts": hit_stream.stream_host_window_counts,
+    "stream_host_referrer_window_counts": hit_stream.stream_host_referrer_window_counts,
+    "stream_ip_sessions": hit_stream.stream_ip_sessions,
+    "session_stats_by_host": hit_stream.session_stats_by_host,
+    "stream_json_publish": hit_stream.stream_json_publish,
+    "ip_geolocate": hit_stream.ip_geolocate,
+    "stream_arrival_lag_quantiles": hit_stream.stream_arrival_lag_quantiles,
+    "user_function_enrich": hit_stream.user_function_enrich,
 }
