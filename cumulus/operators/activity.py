@@ -21,7 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMPTY_DATES = F.array().cast("array<date>")
+
+
+def empty_dates() -> Column:
+    """A typed empty array of dates."""
+    return F.array().cast("array<date>")
 
 
 def _lit_date(value: dt.date | Column) -> Column:
@@ -94,14 +98,14 @@ def datelist_step(prev: DataFrame | None, active_today: DataFrame, keys: Sequenc
     """
     today = active_today.select(*keys).distinct().withColumn("_active", F.lit(True))
     if prev is None:
-        merged = today.withColumn(list_col, EMPTY_DATES)
+        merged = today.withColumn(list_col, empty_dates())
     else:
         merged = prev.select(*keys, list_col).join(today, list(keys), "full")
     return merged.select(
         *keys,
         F.lit(day).alias(date_col),
-        F.concat(F.coalesce(F.col(list_col), EMPTY_DATES),
-                 F.when(F.col("_active"), F.array(F.lit(day))).otherwise(EMPTY_DATES)
+        F.concat(F.coalesce(F.col(list_col), empty_dates()),
+                 F.when(F.col("_active"), F.array(F.lit(day))).otherwise(empty_dates())
                  ).alias(list_col))
 
 
@@ -168,7 +172,7 @@ def datelist_map_step(prev: DataFrame | None, pairs: DataFrame, keys: Sequence[s
         merged = prev.select(*keys, map_col).join(today, list(keys), "full")
     combined = F.map_zip_with(
         F.coalesce(F.col(map_col), empty_map), F.coalesce(F.col("_today"), empty_map),
-        lambda k, old, new: F.concat(F.coalesce(old, EMPTY_DATES), F.coalesce(new, EMPTY_DATES)))
+        lambda k, old, new: F.concat(F.coalesce(old, empty_dates()), F.coalesce(new, empty_dates())))
     return merged.select(*keys, F.lit(day).alias(date_col), combined.alias(map_col))
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.operators.activity import EMPTY_DATES, active_days
+from cumulus.operators.activity import active_days, empty_dates
 
 ACTIVE_DAILY_STATES = ("New", "Retained", "Resurrected")
 
@@ -87,8 +87,8 @@ def growth_step(prev: DataFrame | None, active_today: DataFrame, keys: Sequence[
         F.coalesce(F.col("first_active_date"), d).alias("first_active_date"),
         F.when(active, d).otherwise(F.col("last_active_date")).alias("last_active_date"),
         daily.alias("daily_active_state"), weekly.alias("weekly_active_state"),
-        F.concat(F.coalesce(F.col("dates_active"), EMPTY_DATES),
-                 F.when(active, F.array(d)).otherwise(EMPTY_DATES)).alias("dates_active"))
+        F.concat(F.coalesce(F.col("dates_active"), empty_dates()),
+                 F.when(active, F.array(d)).otherwise(empty_dates())).alias("dates_active"))
 
 
 def retention_curve(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from cumulus.functions.text import parse_iso_utc_millis
 
-RAW_HIT_SCHEMA = StructType.fromDDL(
-    "topic_partition int, msg_offset bigint, received_at timestamp_ntz, value string")
+RAW_HIT_SCHEMA = StructType([StructField("topic_partition", IntegerType()),
+                             StructField("msg_offset", LongType()),
+                             StructField("received_at", TimestampNTZType()),
+                             StructField("value", StringType())])
 HIT_FIELDS = ["url", "referrer", "user_agent", "host", "ip", "headers", "event_time"]
 CORRUPT = "_corrupt_record"
 MESSAGE_SCHEMA = StructType([StructField(f, StringType()) for f in HIT_FIELDS]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,8 +73,17 @@ def run_batches(df: DataFrame, checkpoint: str, batches: int, timeout_s: float =
 
 # ---------------------------------------------------------------- transforms
 
+def require_utc(spark: SparkSession) -> None:
+    """Event times are stored without a zone and read as UTC; windows, watermarks
+    and lags convert them through the session zone, which must therefore be UTC."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        raise ValueError(f"event-time jobs need spark.sql.session.timeZone=UTC, not {zone}")
+
+
 def event_time(df: DataFrame, column: str = "event_timestamp") -> Column:
-    """Event time as a zoned timestamp for watermarking (the session zone is UTC)."""
+    """Event time as a zoned timestamp for watermarking (exact in a UTC session)."""
+    require_utc(df.sparkSession)
     return F.col(column).cast("timestamp")
 
 
@@ -159,3 +168,30 @@ def read_sink(spark: SparkSession, path: str, columns: Sequence[str], schema: st
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema).select(*columns)
     return spark.read.parquet(path).select(*columns)
+
+
+# ---------------------------------------------------------------- late data
+
+def late_rows(decoded: DataFrame, arrival_batch: str, size: str = WINDOW,
+              lateness: str = LATENESS) -> DataFrame:
+    """Rows a watermarked tumbling-window job drops as late, given the
+    micro-batch each row arrived in.
+
+    Spark filters late input with the watermark of the previous batch
+    (the eviction watermark of batch b-1): the latest event time of batches
+    up to b-2 minus ``lateness``.  A row is dropped when its window ends at or
+    before it; rows late only against the current watermark still join their
+    window, which is emitted at the end of that batch.  Per-batch maxima are
+    aggregated first, so the running maximum is a window over one row per
+    batch.
+    """
+    timed = decoded.where(F.col("event_timestamp").isNotNull())
+    per_batch = timed.groupBy(arrival_batch).agg(F.max("event_timestamp").alias("_max_et"))
+    # one row per micro-batch: a small table even for long-running streams
+    earlier = Window.orderBy(arrival_batch).rowsBetween(Window.unboundedPreceding, -2)
+    delay = F.expr(f"INTERVAL {lateness}")
+    marks = per_batch.select(arrival_batch, (F.max("_max_et").over(earlier) - delay).alias("watermark"))
+    win = F.window(F.col("event_timestamp").cast("timestamp"), size)
+    rows = timed.join(F.broadcast(marks), arrival_batch).withColumn(
+        "window_end", win.end.cast("timestamp_ntz"))
+    return rows.where(F.col("window_end") <= F.col("watermark"))
