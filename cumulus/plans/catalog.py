@@ -109,4 +109,6 @@ JOBS: dict[str, Job] = {
     "ip_geolocate": hit_stream.ip_geolocate,
     "stream_arrival_lag_quantiles": hit_stream.stream_arrival_lag_quantiles,
     "user_function_enrich": hit_stream.user_function_enrich,
+    "grouping_set_leaders": games.grouping_set_leaders,
+    "retention_by_cohort": web_activity.retention_by_cohort,
 }

@@ -138,3 +138,16 @@ def team_season_records(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~F.col("won")).alias("losses"),
         F.sum("points_for").cast("double").alias("points_for"),
         F.sum("points_against").cast("double").alias("points_against"))
+
+
+def grouping_set_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leaders of each grouping level: the player with the most points for one
+    team, the player with the most points in one season, and the team with
+    the most wins (ties to the smallest ids)."""
+    stats = game_stats_grouping_sets(spark, base_dir)
+    measure = F.coalesce(F.col("total_points"), F.col("games_won").cast("double"))
+    w = Window.partitionBy("aggregation_level").orderBy(
+        measure.desc(), F.col("player_id").asc_nulls_last(), F.col("team_id").asc_nulls_last(),
+        F.col("season").asc_nulls_last())
+    return (stats.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+                 .select("aggregation_level", "player_id", "team_id", "season", "total_points", "games_won"))

@@ -246,3 +246,13 @@ def retention_curve_job(spark: SparkSession, base_dir: str, start: dt.date = PER
 def user_date_spine(spark: SparkSession, base_dir: str, end: dt.date = PERIOD_END) -> DataFrame:
     """Each user with every day from first activity to ``end``, flagged and counted."""
     return date_spine(_hits(spark, base_dir), USER, "event_time", end)
+
+
+def retention_by_cohort(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
+                        end: dt.date = PERIOD_END) -> DataFrame:
+    """The J-curve per weekly cohort of first activity (cohort = Monday of the
+    week of the first active day)."""
+    states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
+    cohort = F.date_trunc("week", F.col("first_active_date")).cast("date").alias("cohort_week")
+    return retention_curve(states.withColumn("cohort_week", cohort), by=["cohort_week"]).select(
+        "cohort_week", F.col("days_since_first_active").cast("int"), "num_users", "pct_active")
