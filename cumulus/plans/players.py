@@ -22,7 +22,12 @@ from cumulus.operators.dimensions import (
     unnest_history,
 )
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import partition_exists, write_partitions, write_version
+from cumulus.sources.sinks import (
+    files_per_partition,
+    partition_exists,
+    write_partitions,
+    write_version,
+)
 from cumulus.sources.tables import read_partition, read_table
 
 FIRST_SEASON = 1996
@@ -85,7 +90,8 @@ def players_backfill(spark: SparkSession, base_dir: str, end: int = LAST_SEASON,
                      target: str | None = None) -> DataFrame:
     """Every season's snapshot in one pass, one partition per season."""
     target = target or new_run_dir(spark, "players")
-    write_partitions(players_snapshots(_seasons(spark, base_dir), end), target, ["current_season"])
+    write_partitions(players_snapshots(_seasons(spark, base_dir), end), target, ["current_season"],
+                     files_per_partition(spark, end - FIRST_SEASON + 1))
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
 

@@ -27,7 +27,12 @@ from cumulus.operators.activity import (
 )
 from cumulus.operators.growth import growth_backfill, growth_step, retention_curve
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import list_partition_values, partition_exists, write_partitions
+from cumulus.sources.sinks import (
+    files_per_partition,
+    list_partition_values,
+    partition_exists,
+    write_partitions,
+)
 from cumulus.sources.tables import read_partition, read_table
 
 PERIOD_START = dt.date(2023, 1, 1)
@@ -84,7 +89,8 @@ def users_cumulated_backfill(spark: SparkSession, base_dir: str, start: dt.date
     """All daily snapshots of the period in one plan, one partition per date."""
     target = target or new_run_dir(spark, "users_cumulated")
     snaps = datelist_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    write_partitions(snaps.select(*USERS_CUMULATED_COLUMNS), target, ["date"])
+    write_partitions(snaps.select(*USERS_CUMULATED_COLUMNS), target, ["date"],
+                     files_per_partition(spark, (end - start).days + 1))
     return spark.read.parquet(target).select(*USERS_CUMULATED_COLUMNS)
 
 
@@ -227,7 +233,8 @@ def growth_accounting_backfill(spark: SparkSession, base_dir: str, start: dt.dat
     """Every user's daily and weekly state for every day, one partition per date."""
     target = target or new_run_dir(spark, "users_growth_accounting")
     states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    write_partitions(states.select(*GROWTH_COLUMNS), target, ["date"])
+    write_partitions(states.select(*GROWTH_COLUMNS), target, ["date"],
+                     files_per_partition(spark, (end - start).days + 1))
     return spark.read.parquet(target).select(*GROWTH_COLUMNS)
 
 

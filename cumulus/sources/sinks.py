@@ -14,12 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def files_per_partition(spark: SparkSession, partitions: int) -> int:
+    """Files per table partition so that writing ``partitions`` partitions
+    keeps about ``spark.sql.shuffle.partitions`` writer tasks busy."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, -(-tasks // max(1, partitions)))
+
+
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
+                     files_per_partition: int | None = None) -> None:
     """Write ``df`` into ``path`` partitioned by ``partition_cols``.
 
     Only the partitions present in ``df`` are replaced (dynamic overwrite by
-    path); every other partition of the table stays as it is.
+    path); every other partition of the table stays as it is.  With
+    ``files_per_partition`` the rows are first clustered on the partition
+    columns plus a deterministic hash bucket, so each table partition gets
+    that many files instead of one file per writer task -- and no partition
+    is funnelled through a single task.
     """
+    if files_per_partition:
+        bucket = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_cols], bucket)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
@@ -153,3 +168,51 @@ def rename_path(spark: SparkSession, source: str, destination: str) -> None:
     _, dst = _fs_path(spark, destination)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {source} as {destination}")
+
+
+def create_table(spark: SparkSession, name: str, schema: str, path: str,
+                 partition_by: Sequence[str] = (), replace: bool = False) -> None:
+    """Create a typed external Parquet table at ``path`` (its database first);
+    ``replace`` drops an existing definition (the files stay)."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{parts} LOCATION '{path}'")
+
+
+def save_as_table(df: DataFrame, name: str, path: str) -> None:
+    """Materialise a query as an external catalog table at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+
+
+def overwrite_table(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Replace a catalog table's contents, columns taken in table order.
+
+    For partitioned tables only the partitions present in ``df`` are
+    replaced: insertInto honours only the session-level overwrite mode, so
+    it is set for the duration of the call.
+    """
+    columns = spark.table(name).columns
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "day",
+                           column: str | None = None) -> None:
+    """Partition by the day, month or year of ``ts`` (a derived column), so
+    period-bounded readers prune to their folders."""
+    column = column or f"event_{grain}"
+    derived = {"day": F.to_date(F.col(ts)), "month": F.trunc(F.col(ts), "month"),
+               "year": F.year(F.col(ts))}[grain]
+    write_partitions(df.withColumn(column, derived), path, [column])
+
+
+def partition_sort(df: DataFrame, partitions: int, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Hash-repartition on ``by`` and sort inside each partition (no global order)."""
+    return df.repartition(partitions, *by).sortWithinPartitions(*cols)

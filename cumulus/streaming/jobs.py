@@ -35,6 +35,17 @@ def batch_keyed_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[
     return write
 
 
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch to a database
+    table with its ``batch_id``.  Spark's JDBC writer cannot delete, so a
+    replayed batch is made harmless by a unique key on (batch_id, row key) in
+    the database.  Needs the database's JDBC driver on the classpath."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .write.mode("append").jdbc(url, table, properties=properties))
+    return write
+
+
 def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                 fmt: str | None = None, path: str | None = None, output_mode: str = "append",
                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
