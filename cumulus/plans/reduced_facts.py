@@ -44,6 +44,8 @@ USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
 MONTHLY_HITS_COLUMNS = ["user_id", "month_start", "hit_array", "first_found_date", "date_partition"]
 SITE_HITS = "site_hits"
+METRIC_SCHEMA = "user_id bigint, month_start date, metric_name string, metric_array array<float>"
+HOST_REDUCED_SCHEMA = "host string, month_start date, hit_array array<bigint>, unique_visitors array<bigint>"
 
 
 def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.d
                     metric: str = SITE_HITS) -> None:
     """Upsert one day of a named per-user metric (row count) into its month."""
     month = _month_dir(target, day)
-    current = read_latest_version(spark, month)
+    current = read_latest_version(spark, month, METRIC_SCHEMA)
     day_values = (drop_null_keys(hits.where(in_period(F.col("event_time"), day, day)), USER)
                   .groupBy(*USER).agg(F.count(F.lit(1)).alias("value")))
     merged = upsert_day_arrays(current, day_values, USER, day, {"metric_array": "value"}, "float",
@@ -193,9 +195,10 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
     day = first
     while day <= last:
         month = _month_dir(f"{target}/table", day)
-        current = read_latest_version(spark, month)
+        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA)
         if day.isoformat() in loaded:
-            values = read_partition(spark, staged, "day", day).select("host", "hits", "visitors")
+            values = read_partition(spark, staged, "day", day,
+                                    "host string, hits bigint, visitors bigint, day date")
         else:
             values = spark.createDataFrame([], "host string, hits bigint, visitors bigint")
         merged = upsert_day_arrays(current, values, ["host"], day,

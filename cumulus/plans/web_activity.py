@@ -41,6 +41,7 @@ USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
 
 USERS_CUMULATED_COLUMNS = ["user_id", "date", "dates_active"]
+USERS_CUMULATED_SCHEMA = "user_id bigint, dates_active array<date>, date date"
 GROWTH_COLUMNS = ["user_id", "date", "first_active_date", "last_active_date",
                   "daily_active_state", "weekly_active_state", "dates_active"]
 
@@ -112,10 +113,15 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
         write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", start, end),
                          staged, ["day"])
     done = [dt.date.fromisoformat(v) for v in list_partition_values(spark, snapshots, "date")]
+    staged_days = set(list_partition_values(spark, staged, "day"))
     day = max(done) + ONE_DAY if done else start
     while day <= end and (stop_after is None or day <= stop_after):
-        prev = read_partition(spark, snapshots, "date", day - ONE_DAY) if day > start else None
-        today = read_partition(spark, staged, "day", day).select(*USER)
+        prev = (read_partition(spark, snapshots, "date", day - ONE_DAY, USERS_CUMULATED_SCHEMA)
+                if day > start else None)
+        if day.isoformat() in staged_days:
+            today = read_partition(spark, staged, "day", day, "user_id bigint, day date").select(*USER)
+        else:
+            today = spark.createDataFrame([], "user_id bigint")
         write_partitions(datelist_step(prev, today, USER, day).select(*USERS_CUMULATED_COLUMNS),
                          snapshots, ["date"])
         day += ONE_DAY

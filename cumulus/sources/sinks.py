@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def files_per_partition(spark: SparkSession, partitions: int) -> int:
@@ -83,11 +84,14 @@ def write_version(spark: SparkSession, df: DataFrame, root: str,
     return path
 
 
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+def read_latest_version(spark: SparkSession, root: str,
+                        schema: StructType | str | None = None) -> DataFrame | None:
+    """The newest complete version under ``root`` (None when there is none)."""
     version = latest_version(spark, root)
     if version is None:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v={version}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/v={version}")
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int = 16,

@@ -35,12 +35,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_partition(spark: SparkSession, path: str, column: str,
-                   value: dt.date | int | str) -> DataFrame:
+                   value: dt.date | int | str, schema: StructType | str | None = None) -> DataFrame:
     """Scan one partition of a partitioned table.
 
     The partition folder is read directly (with the table as base path), so
-    only that folder is listed however many partitions the table has.
+    only that folder is listed however many partitions the table has.  A
+    known ``schema`` (including the partition column) skips reading footers
+    to infer it, which matters in day-by-day loops.
     """
     base = path.rstrip("/")
-    return (spark.read.option("basePath", base)
-            .parquet(f"{base}/{column}={value}"))
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{base}/{column}={value}")
