@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, over views
+"""Expected-result SQL (DuckDB dialect) stating what each job returns, over views
 named after the raw tables.  Tests run these and compare with the Spark jobs."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Readers and writers: warehouse tables, CSV references, partitioned snapshots,
+"""Readers and writers: warehouse tables, CSV lookup files, partitioned snapshots,
 versioned tables and physical layouts."""
 
 from cumulus.sources.tables import read_csv, read_partition, read_table, table_path

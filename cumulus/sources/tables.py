@@ -1,4 +1,4 @@
-"""Scans of the warehouse's raw tables and reference files."""
+"""Scans of the warehouse's raw tables and CSV lookup files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with its reference SQL run on DuckDB."""
+"""Compare a Spark job's rows with its expected-result SQL run on DuckDB."""
 
 from __future__ import annotations
 

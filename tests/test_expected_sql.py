@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same rows as the SQL run on DuckDB,
+"""Every job with expected-result SQL returns the same rows as the SQL run on DuckDB,
 on the small scale and on the table copy with NULLs and repeated rows."""
 
 import os
 
 import pytest
 
-from cumulus.plans import sql as reference_sql
+from cumulus.plans import sql as expected_sql
 from cumulus.plans.catalog import JOBS
 from oracle import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
@@ -14,20 +14,20 @@ SCALES = ["sf0.001", "odd"]
 
 def _cases():
     for scale in SCALES:
-        for name in reference_sql.available():
+        for name in expected_sql.available():
             yield pytest.param(scale, name, id=f"{scale}-{name}")
 
 
 @pytest.mark.parametrize("scale,name", list(_cases()))
-def test_job_matches_reference_sql(spark, scale, name):
+def test_job_matches_expected_sql(spark, scale, name):
     base = data_dir(scale)
     if not os.path.isdir(base):
         pytest.skip(f"no {scale} tables")
     actual = rows_of_spark(JOBS[name](spark, base))
-    expected = rows_of_duck(duck(base), reference_sql.load(name))
+    expected = rows_of_duck(duck(base), expected_sql.load(name))
     problem = diff(actual, expected)
     assert problem is None, problem
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(expected_sql.available()) <= set(JOBS)
