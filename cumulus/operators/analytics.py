@@ -97,3 +97,28 @@ def row_frame_sums(df: DataFrame, keys: Sequence[str], order: str, value: str,
 def share_of(value: str, keys: Sequence[Column | str]) -> Column:
     """``value`` over its total within ``keys`` (a whole-partition window)."""
     return F.col(value) / F.sum(value).over(Window.partitionBy(*keys))
+
+
+def best_stretch(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                 n: int, out: str) -> DataFrame:
+    """Per key, the largest sum of ``value`` over ``n`` consecutive rows in
+    ``order`` (shorter stretches at the start count)."""
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
+    sums = df.select(*keys, F.sum(value).over(w).alias("_s"))
+    return sums.groupBy(*keys).agg(F.max("_s").alias(out))
+
+
+def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[str], passes: Column,
+                   out: str) -> DataFrame:
+    """Per key, the longest run of consecutive rows (in ``order``) for which
+    ``passes`` holds; NULL ends a run, and keys without a passing row get 0.
+
+    A running count of failing rows numbers the runs; the run length is the
+    number of passing rows sharing a number.  The window and both
+    aggregations are partitioned by the key, so the plan shuffles once.
+    """
+    ok = F.coalesce(passes, F.lit(False))
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    runs = df.select(*keys, ok.alias("_ok"), F.sum(F.when(ok, 0).otherwise(1)).over(w).alias("_run"))
+    lengths = runs.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"))
+    return lengths.groupBy(*keys).agg(F.max("_len").cast("int").alias(out))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.text import minutes_to_seconds
+from cumulus.operators.analytics import best_stretch, longest_streak
 from cumulus.session import new_run_dir
 from cumulus.sources.tables import read_table
 
@@ -92,28 +93,16 @@ def game_stats_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_best_stretch(spark: SparkSession, base_dir: str, n: int = 90) -> DataFrame:
     """Most wins of each team over any ``n`` consecutive games (shorter at the start)."""
-    tg = team_games(played_games(spark, base_dir))
-    w = Window.partitionBy("team_id").orderBy("game_date_est", "game_id").rowsBetween(1 - n, 0)
-    wins = tg.select("team_id", F.sum(F.col("won").cast("bigint")).over(w).alias("_wins"))
-    return wins.groupBy("team_id").agg(F.max("_wins").cast("bigint").alias("max_wins_90"))
+    tg = team_games(played_games(spark, base_dir)).withColumn("_won", F.col("won").cast("bigint"))
+    return best_stretch(tg, ["team_id"], ["game_date_est", "game_id"], "_won", n, "max_wins_90")
 
 
 def player_longest_scoring_streak(spark: SparkSession, base_dir: str, threshold: float = 10) -> DataFrame:
-    """Longest run of consecutive games with more than ``threshold`` points.
-
-    A running count of failing games numbers the runs; the run length is the
-    number of passing games sharing a number.  Window and both aggregations
-    are partitioned by player, so the plan shuffles once.
-    """
+    """Longest run of consecutive games with more than ``threshold`` points."""
     rows = box_scores(spark, base_dir).join(
         games(spark, base_dir).select("game_id", "game_date_est"), "game_id")
-    scored = F.coalesce(F.col("pts") > F.lit(threshold), F.lit(False))
-    w = (Window.partitionBy("player_id").orderBy("game_date_est", "game_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    runs = rows.select("player_id", scored.alias("_ok"),
-                       F.sum(F.when(scored, 0).otherwise(1)).over(w).alias("_run"))
-    lengths = runs.groupBy("player_id", "_run").agg(F.count_if("_ok").alias("_len"))
-    return lengths.groupBy("player_id").agg(F.max("_len").cast("int").alias("longest_streak"))
+    return longest_streak(rows, ["player_id"], ["game_date_est", "game_id"],
+                          F.col("pts") > F.lit(threshold), "longest_streak")
 
 
 def player_minutes_played(spark: SparkSession, base_dir: str) -> DataFrame:
