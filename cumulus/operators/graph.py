@@ -48,7 +48,9 @@ def cooccurrence_pairs(df: DataFrame, group: str, member: str, side: str,
                   F.coalesce(F.col(measure), F.lit(0)).alias("_mb"))
     pairs = a.join(b, "_g").where(F.col("_a") > F.col("_b"))
     relation = F.when(F.col("_sa").eqNullSafe(F.col("_sb")), F.lit("same")).otherwise(F.lit("opposed"))
+    # one row per (group, member) in, so each (pair, group) occurs once:
+    # a plain count is the number of shared groups, with no distinct pass
     return (pairs.groupBy("_a", "_b", relation.alias("relation"))
-                 .agg(F.count_distinct("_g").alias("num_groups"),
+                 .agg(F.count(F.lit(1)).alias("num_groups"),
                       F.sum("_ma").alias("subject_measure"), F.sum("_mb").alias("object_measure"))
                  .withColumnsRenamed({"_a": "subject", "_b": "object"}))

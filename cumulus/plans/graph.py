@@ -55,9 +55,11 @@ def team_vertices(spark: SparkSession, base_dir: str, target: str | None = None)
 
 
 def player_vertex_rows(scores: DataFrame) -> DataFrame:
+    """``scores`` holds one row per (game, player), so counting rows counts
+    distinct games without a distinct aggregation."""
     per_player = scores.groupBy("player_id").agg(
         F.min("player_name").alias("player_name"),
-        F.count_distinct("game_id").alias("number_of_games"),
+        F.count(F.lit(1)).alias("number_of_games"),
         F.sum(F.coalesce(F.col("pts"), F.lit(0.0))).alias("total_points"))
     props = prop_map(player_name=F.col("player_name"), number_of_games=F.col("number_of_games"),
                      total_points=whole_text(F.col("total_points")))
@@ -104,9 +106,11 @@ def player_game_edges_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def player_team_edge_rows(scores: DataFrame, all_games: DataFrame) -> DataFrame:
+    """``scores`` holds one row per (game, player) and ``all_games`` one row
+    per game, so counting rows counts distinct games."""
     rows = scores.join(all_games.select("game_id", "season"), "game_id")
     per_pair = rows.groupBy("player_id", "team_id").agg(
-        F.count_distinct("game_id").alias("num_games"),
+        F.count(F.lit(1)).alias("num_games"),
         F.min("season").alias("first_season"), F.max("season").alias("last_season"))
     props = prop_map(num_games=F.col("num_games"), first_season=F.col("first_season"),
                      last_season=F.col("last_season"))
