@@ -42,7 +42,8 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
        .parquet(path))
 
 
-def _version_dirs(spark: SparkSession, root: str) -> list[int]:
+def _version_dirs(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under ``root``; complete ones carry a ``_SUCCESS`` marker."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(root)
@@ -52,9 +53,11 @@ def _version_dirs(spark: SparkSession, root: str) -> list[int]:
     versions = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
+        if not (status.isDirectory() and name.startswith("v=")):
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        versions.append(int(name[2:]))
     return sorted(versions)
 
 
@@ -65,8 +68,10 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
-    current = latest_version(spark, root)
-    return f"{root.rstrip('/')}/v={0 if current is None else current + 1}"
+    """A version number never used before, also skipping versions a failed
+    run left incomplete (those are never read)."""
+    used = _version_dirs(spark, root, complete_only=False)
+    return f"{root.rstrip('/')}/v={used[-1] + 1 if used else 0}"
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str,
