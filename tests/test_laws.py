@@ -117,3 +117,28 @@ def test_only_user_functions_run_python(spark, base):
         plan = _plan(job(spark, base) if job is not players.players_backfill
                      else players.players_snapshots(read_table(spark, base, "player_seasons"), 2022))
         assert "EvalPython" not in plan
+
+
+def test_actor_history_incremental_equals_backfill(spark, base):
+    from cumulus.operators.dimensions import scd2_backfill, scd2_incremental
+    films_df = read_table(spark, base, "actor_films")
+    tracked = ["quality_class", "is_active"]
+
+    def history(end):
+        return scd2_backfill(films.actor_yearly_states(films_df, end), ["actorid"], "current_year", tracked,
+                             "start_year", "end_year", "current_year", end)
+    snapshot = films.actor_yearly_states(films_df, 2022).where(F.col("current_year") == 2022)
+    step = scd2_incremental(history(2021), snapshot, ["actorid"], 2022, tracked,
+                            "start_year", "end_year", "current_year")
+    same(step.select(*films.SCD_COLUMNS), history(2022).select(*films.SCD_COLUMNS))
+
+
+def test_replaying_a_stored_day_again_changes_nothing(spark, base):
+    target = tempfile.mkdtemp(prefix="uc-day-")
+    hits = read_table(spark, base, "web_events")
+    for day in (D(2023, 1, 1), D(2023, 1, 2), D(2023, 1, 3)):
+        web_activity.users_cumulated_day(spark, hits, target, day)
+    before = rows_of_spark(spark.read.parquet(target))
+    web_activity.users_cumulated_day(spark, hits, target, D(2023, 1, 2))
+    web_activity.users_cumulated_day(spark, hits, target, D(2023, 1, 3))
+    assert diff(rows_of_spark(spark.read.parquet(target)), before) is None
