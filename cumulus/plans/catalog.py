@@ -111,4 +111,5 @@ JOBS: dict[str, Job] = {
     "user_function_enrich": hit_stream.user_function_enrich,
     "grouping_set_leaders": games.grouping_set_leaders,
     "retention_by_cohort": web_activity.retention_by_cohort,
+    "players_scd_replay": players.players_scd_replay,
 }

@@ -25,6 +25,7 @@ from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     files_per_partition,
     partition_exists,
+    read_latest_version,
     write_partitions,
     write_version,
 )
@@ -40,6 +41,8 @@ SNAPSHOT_COLUMNS = ["player_name", *STATIC, "seasons", "scoring_class",
 SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end_season",
                "current_season"]
 TRACKED = ["scoring_class", "is_active"]
+SCD_SCHEMA = ("player_name string, scoring_class string, is_active boolean, start_season int, "
+              "end_season int, current_season int")
 
 
 def _seasons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def players_step(prev: DataFrame | None, facts: DataFrame, season: int) -> DataF
 
 
 def players_season_job(spark: SparkSession, facts: DataFrame, target: str, season: int,
-                       first: int = FIRST_SEASON) -> None:
+                       first: int = FIRST_SEASON, schema=None) -> None:
     """Seasonal job: read the previous season's partition and write season ``season``.
 
     A missing previous partition (a table started mid-history) is seeded with
@@ -74,7 +77,7 @@ def players_season_job(spark: SparkSession, facts: DataFrame, target: str, seaso
         if not partition_exists(spark, target, "current_season", season - 1):
             seed = players_snapshots(facts, season - 1, emit=[season - 1])
             write_partitions(seed, target, ["current_season"])
-        prev = read_partition(spark, target, "current_season", season - 1)
+        prev = read_partition(spark, target, "current_season", season - 1, schema)
     write_partitions(players_step(prev, facts, season), target, ["current_season"])
 
 
@@ -150,3 +153,26 @@ def season_top_scorers(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     rows = _seasons(spark, base_dir).where(F.col("pts").isNotNull()).select("season", "player_name", "pts")
     ranked = top_k(rows, ["season"], [F.col("pts").desc(), F.col("player_name").asc()], k)
     return ranked.select("season", F.col("rank").cast("int"), "player_name", "pts")
+
+
+def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SEASON,
+                       last: int = LAST_SEASON, target: str | None = None) -> DataFrame:
+    """The seasonal pipeline run season by season: each season writes its
+    players partition from the previous one, then advances the type-2
+    history from the history's latest stored version.  Returns the final
+    history, which equals the one-pass ``players_scd_backfill``."""
+    target = target or new_run_dir(spark, "players_pipeline")
+    snapshots, history_root = f"{target}/players", f"{target}/players_scd"
+    facts = _seasons(spark, base_dir)
+    snapshot_schema = players_snapshots(facts, first, emit=[first]).schema
+    for season in range(first, last + 1):
+        players_season_job(spark, facts, snapshots, season, first, snapshot_schema)
+        snapshot = read_partition(spark, snapshots, "current_season", season, snapshot_schema)
+        history = read_latest_version(spark, history_root, SCD_SCHEMA)
+        if history is None:
+            advanced = players_scd(snapshot, season)
+        else:
+            advanced = scd2_incremental(history, snapshot, ["player_name"], season, TRACKED,
+                                        "start_season", "end_season", "current_season")
+        write_version(spark, advanced.select(*SCD_COLUMNS), history_root)
+    return read_latest_version(spark, history_root, SCD_SCHEMA)
