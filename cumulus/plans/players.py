@@ -77,7 +77,8 @@ def players_season_job(spark: SparkSession, facts: DataFrame, target: str, seaso
         if not partition_exists(spark, target, "current_season", season - 1):
             seed = players_snapshots(facts, season - 1, emit=[season - 1])
             write_partitions(seed, target, ["current_season"])
-        prev = read_partition(spark, target, "current_season", season - 1, schema)
+        if partition_exists(spark, target, "current_season", season - 1):
+            prev = read_partition(spark, target, "current_season", season - 1, schema)
     write_partitions(players_step(prev, facts, season), target, ["current_season"])
 
 

@@ -71,7 +71,8 @@ def users_cumulated_day(spark: SparkSession, hits: DataFrame, target: str, day:
         if not partition_exists(spark, target, "date", yesterday):
             seed = datelist_snapshot(hits, USER, "event_time", start, yesterday)
             write_partitions(seed.select(*USERS_CUMULATED_COLUMNS), target, ["date"])
-        prev = read_partition(spark, target, "date", yesterday)
+        if partition_exists(spark, target, "date", yesterday):  # absent when nobody was active yet
+            prev = read_partition(spark, target, "date", yesterday, USERS_CUMULATED_SCHEMA)
     today = active_days(hits, USER, "event_time", day, day)
     step = datelist_step(prev, today, USER, day)
     write_partitions(step.select(*USERS_CUMULATED_COLUMNS), target, ["date"])
@@ -116,8 +117,10 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     staged_days = set(list_partition_values(spark, staged, "day"))
     day = max(done) + ONE_DAY if done else start
     while day <= end and (stop_after is None or day <= stop_after):
-        prev = (read_partition(spark, snapshots, "date", day - ONE_DAY, USERS_CUMULATED_SCHEMA)
-                if day > start else None)
+        # an empty snapshot (nobody active yet) writes no partition folder
+        yesterday = day - ONE_DAY
+        prev = (read_partition(spark, snapshots, "date", yesterday, USERS_CUMULATED_SCHEMA)
+                if day > start and partition_exists(spark, snapshots, "date", yesterday) else None)
         if day.isoformat() in staged_days:
             today = read_partition(spark, staged, "day", day, "user_id bigint, day date").select(*USER)
         else:
@@ -221,7 +224,8 @@ def growth_accounting_day(spark: SparkSession, hits: DataFrame, target: str, day
         if not partition_exists(spark, target, "date", yesterday):
             seed = growth_backfill(hits, USER, "event_time", start, yesterday, emit=[yesterday])
             write_partitions(seed.select(*GROWTH_COLUMNS), target, ["date"])
-        prev = read_partition(spark, target, "date", yesterday)
+        if partition_exists(spark, target, "date", yesterday):  # absent when nobody was active yet
+            prev = read_partition(spark, target, "date", yesterday)
     today = active_days(hits, USER, "event_time", day, day)
     write_partitions(growth_step(prev, today, USER, day).select(*GROWTH_COLUMNS), target, ["date"])
 
