@@ -116,13 +116,14 @@ def stream_json_publish(spark: SparkSession, base_dir: str, target: str | None =
     return spark.read.text(f"{target}/messages")
 
 
-def _decoded_batch(spark: SparkSession, base_dir: str, keep_received: bool = False) -> DataFrame:
+def decoded_batch(spark: SparkSession, base_dir: str, keep_received: bool = False) -> DataFrame:
+    """Decodable messages of the stored dump, read as a batch."""
     return decode_hits(read_raw_hits(spark, _raw_path(base_dir)), keep_received)
 
 
 def ip_geolocate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country, region and city of every distinct client IP."""
-    ips = _decoded_batch(spark, base_dir).where(F.col("ip").isNotNull()).select("ip").distinct()
+    ips = decoded_batch(spark, base_dir).where(F.col("ip").isNotNull()).select("ip").distinct()
     located = ip_range_lookup(ips, "ip", _ranges(spark, base_dir),
                               attrs=["country_code", "region_name", "city_name"])
     matched = F.col("country_code").isNotNull()
@@ -135,7 +136,7 @@ def ip_geolocate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate arrival-lag percentiles per host (rank error 1/accuracy)."""
-    rows = _decoded_batch(spark, base_dir, keep_received=True).where(F.col("event_timestamp").isNotNull())
+    rows = decoded_batch(spark, base_dir, keep_received=True).where(F.col("event_timestamp").isNotNull())
     lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
            - F.unix_micros(F.col("event_timestamp").cast("timestamp"))) / F.lit(1e6)
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
@@ -150,7 +151,7 @@ def user_function_enrich(spark: SparkSession, base_dir: str, name: str = "browse
     """Apply a user's scalar function to the decoded user agents, through the
     DataFrame API and by name from SQL in the same plan."""
     udf = register_function(spark, name, browser_family)
-    decoded = _decoded_batch(spark, base_dir)
+    decoded = decoded_batch(spark, base_dir)
     with_api = decoded.select("topic_partition", "msg_offset", "user_agent",
                               udf(F.col("user_agent")).alias("browser_family"))
     return with_api.selectExpr("*", f"{name}(user_agent) = browser_family AS same_by_sql")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.udfs import browser_family
 from cumulus.plans import graph, hit_stream, layouts, matches, web_analytics
-from cumulus.plans.hit_stream import _decoded_batch
+from cumulus.plans.hit_stream import decoded_batch
 from cumulus.streaming.jobs import sessions, window_counts
 from oracle import data_dir, duck
 
@@ -25,17 +25,17 @@ def base():
 
 def test_window_counts_never_exceed_exact_and_miss_only_the_tail(spark, base):
     got = hit_stream.stream_host_window_counts(spark, base, target=tempfile.mkdtemp(prefix="w-"))
-    exact = window_counts(_decoded_batch(spark, base), ["host"]).withColumnRenamed("num_hits", "exact")
+    exact = window_counts(decoded_batch(spark, base), ["host"]).withColumnRenamed("num_hits", "exact")
     joined = exact.join(got, ["window_start", "window_end", "host"], "left")
     assert joined.where(F.col("num_hits") > F.col("exact")).count() == 0
-    final_mark = _decoded_batch(spark, base).agg(F.max("event_timestamp")).first()[0]
+    final_mark = decoded_batch(spark, base).agg(F.max("event_timestamp")).first()[0]
     missing = joined.where(F.col("num_hits").isNull()).agg(F.min("window_end")).first()[0]
     assert missing is None or missing > final_mark - pd.Timedelta(seconds=15)
 
 
 def test_sessions_match_batch_sessions_before_the_final_watermark(spark, base):
     got = hit_stream.stream_ip_sessions(spark, base, target=tempfile.mkdtemp(prefix="s-"))
-    decoded = _decoded_batch(spark, base).where(F.col("ip").isNotNull())
+    decoded = decoded_batch(spark, base).where(F.col("ip").isNotNull())
     exact = sessions(decoded, ["ip", "host"], lateness=None)
     assert got.subtract(exact).count() == 0
     final_mark = decoded.agg(F.max("event_timestamp")).first()[0] - pd.Timedelta(seconds=15)
@@ -44,7 +44,7 @@ def test_sessions_match_batch_sessions_before_the_final_watermark(spark, base):
 
 def test_lag_quantiles_are_within_one_percent_of_rank(spark, base):
     got = {r.host: r for r in hit_stream.stream_arrival_lag_quantiles(spark, base).collect()}
-    rows = _decoded_batch(spark, base, keep_received=True).where(F.col("event_timestamp").isNotNull())
+    rows = decoded_batch(spark, base, keep_received=True).where(F.col("event_timestamp").isNotNull())
     pdf = rows.select("host", "received_at", "event_timestamp").toPandas()
     pdf["lag"] = (pdf.received_at - pdf.event_timestamp).dt.total_seconds()
     for host, lags in pdf.groupby("host")["lag"]:
