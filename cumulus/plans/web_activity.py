@@ -10,6 +10,7 @@ replaces that day only.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from cumulus.operators.activity import (
 from cumulus.operators.growth import growth_backfill, growth_step, retention_curve
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
+    create_table,
     files_per_partition,
     list_partition_values,
+    overwrite_table,
     partition_exists,
     write_partitions,
 )
@@ -98,18 +101,25 @@ def users_cumulated_backfill(spark: SparkSession, base_dir: str, start: dt.date
 
 def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
                            end: dt.date = PERIOD_END, target: str | None = None,
-                           stop_after: dt.date | None = None) -> DataFrame:
+                           stop_after: dt.date | None = None, buckets: int | None = None) -> DataFrame:
     """Run the daily step for every day in order, each reading the stored
     snapshot of the day before.
 
-    Resumes after the last day already written in ``target``; ``stop_after``
-    ends the run early (the next call resumes).  The distinct active
-    (user, day) pairs are staged once, partitioned by day, so each daily
-    step reads one small partition instead of the hit log.
+    The snapshot table is partitioned by day and hash-bucketed on user_id
+    (``buckets`` defaults to the session's shuffle partitions, so the planner
+    keeps the bucketed layout): each day's full outer join reads the previous
+    day's buckets in place and shuffles only that day's active users, and the
+    new day is written back in the same buckets.  The distinct active
+    (user, day) pairs are staged once, partitioned by day.  Resumes after the
+    last day already written in ``target``; ``stop_after`` ends the run early.
     """
     target = target or new_run_dir(spark, "users_cumulated_replay")
     staged = f"{target}/_active_days"
     snapshots = f"{target}/users_cumulated"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "users_cumulated_" + hashlib.sha1(snapshots.encode()).hexdigest()[:16]
+    create_table(spark, table, "user_id bigint, dates_active array<date>, date date", snapshots,
+                 partition_by=["date"], bucket_by="user_id", buckets=buckets)
     if not list_partition_values(spark, staged, "day"):
         write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", start, end),
                          staged, ["day"])
@@ -119,17 +129,17 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     while day <= end and (stop_after is None or day <= stop_after):
         # an empty snapshot (nobody active yet) writes no partition folder
         yesterday = day - ONE_DAY
-        prev = (read_partition(spark, snapshots, "date", yesterday, USERS_CUMULATED_SCHEMA)
+        prev = (spark.table(table).where(F.col("date") == F.lit(yesterday))
                 if day > start and partition_exists(spark, snapshots, "date", yesterday) else None)
         if day.isoformat() in staged_days:
             today = read_partition(spark, staged, "day", day, "user_id bigint, day date").select(*USER)
         else:
             today = spark.createDataFrame([], "user_id bigint")
-        write_partitions(datelist_step(prev, today, USER, day).select(*USERS_CUMULATED_COLUMNS),
-                         snapshots, ["date"])
+        step = datelist_step(prev, today, USER, day).select("user_id", "dates_active", "date")
+        overwrite_table(spark, step, table)
         day += ONE_DAY
     last = min(end, stop_after) if stop_after else end
-    return read_partition(spark, snapshots, "date", last).select(*USERS_CUMULATED_COLUMNS)
+    return spark.table(table).where(F.col("date") == F.lit(last)).select(*USERS_CUMULATED_COLUMNS)
 
 
 # ---------------------------------------------------------------- bitmaps and metrics

@@ -180,15 +180,22 @@ def rename_path(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, schema: str, path: str,
-                 partition_by: Sequence[str] = (), replace: bool = False) -> None:
-    """Create a typed external Parquet table at ``path`` (its database first);
+                 partition_by: Sequence[str] = (), replace: bool = False,
+                 bucket_by: str | None = None, buckets: int | None = None) -> None:
+    """Create a typed external Parquet table at ``path`` (its database first),
+    optionally hash-bucketed, and register partitions already on storage;
     ``replace`` drops an existing definition (the files stay)."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{parts} LOCATION '{path}'")
+    clustered = f" CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{parts}{clustered} "
+              f"LOCATION '{path}'")
+    fs, location = _fs_path(spark, path)
+    if partition_by and fs.exists(location):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def save_as_table(df: DataFrame, name: str, path: str) -> None:

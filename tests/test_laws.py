@@ -142,3 +142,18 @@ def test_replaying_a_stored_day_again_changes_nothing(spark, base):
     web_activity.users_cumulated_day(spark, hits, target, D(2023, 1, 2))
     web_activity.users_cumulated_day(spark, hits, target, D(2023, 1, 3))
     assert diff(rows_of_spark(spark.read.parquet(target)), before) is None
+
+
+def test_replay_reads_yesterday_in_place(spark, base):
+    import hashlib
+
+    from cumulus.operators.activity import datelist_step
+    target = tempfile.mkdtemp(prefix="replay-plan-")
+    web_activity.users_cumulated_replay(spark, base, end=D(2023, 1, 3), target=target)
+    snapshots = f"{target}/users_cumulated"
+    table = "users_cumulated_" + hashlib.sha1(snapshots.encode()).hexdigest()[:16]
+    prev = spark.table(table).where(F.col("date") == F.lit(D(2023, 1, 3)))
+    today = spark.createDataFrame([(1,)], "user_id bigint")
+    plan = _plan(datelist_step(prev, today, ["user_id"], D(2023, 1, 4)))
+    assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
+    assert plan.count("Exchange") == 1  # only the day's active users move
