@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from cumulus.functions.classify import quality_class
 from cumulus.operators.dimensions import scd2_backfill
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import partition_exists, write_partitions
-from cumulus.sources.tables import read_partition, read_table
+from cumulus.sources.sinks import open_snapshot_table, overwrite_table, period_exists, read_period
+from cumulus.sources.tables import read_table
 
 LAST_YEAR = 2022
 FILMS_TYPE = "array<struct<film:string,votes:int,rating:float,filmid:string>>"
 SNAPSHOT_COLUMNS = ["actorid", "actor", "films", "quality_class", "is_active", "current_year"]
+SNAPSHOT_DDL = ("actorid string, actor string, films " + FILMS_TYPE + ", quality_class string, "
+                "is_active boolean, current_year int")
 SCD_COLUMNS = ["actorid", "quality_class", "is_active", "start_year", "end_year", "current_year"]
 
 
@@ -73,15 +75,17 @@ def actors_step(prev: DataFrame | None, films: DataFrame, year: int) -> DataFram
 
 def actors_year_snapshot(spark: SparkSession, base_dir: str, year: int = 2000,
                          target: str | None = None) -> DataFrame:
-    """Yearly job: read the previous year's partition, write ``year``'s partition."""
+    """Yearly job: read the previous year's partition of the actors table
+    (partitioned by year, bucketed on actorid) and write ``year``'s partition."""
     target = target or new_run_dir(spark, "actors")
     films = _films(spark, base_dir)
-    if not partition_exists(spark, target, "current_year", year - 1):
-        write_partitions(actors_snapshot(films, year - 1), target, ["current_year"])
-    prev = (read_partition(spark, target, "current_year", year - 1)
-            if partition_exists(spark, target, "current_year", year - 1) else None)
-    write_partitions(actors_step(prev, films, year), target, ["current_year"])
-    return read_partition(spark, target, "current_year", year).select(*SNAPSHOT_COLUMNS)
+    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_year", "actorid", prefix="actors")
+    if not period_exists(spark, table, "current_year", year - 1):
+        overwrite_table(spark, actors_snapshot(films, year - 1), table)
+    prev = (read_period(spark, table, "current_year", year - 1)
+            if period_exists(spark, table, "current_year", year - 1) else None)
+    overwrite_table(spark, actors_step(prev, films, year), table)
+    return read_period(spark, table, "current_year", year).select(*SNAPSHOT_COLUMNS)
 
 
 def actor_yearly_states(films: DataFrame, end: int) -> DataFrame:

@@ -24,8 +24,11 @@ from cumulus.operators.dimensions import (
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     files_per_partition,
-    partition_exists,
+    open_snapshot_table,
+    overwrite_table,
+    period_exists,
     read_latest_version,
+    read_period,
     write_partitions,
     write_version,
 )
@@ -38,6 +41,9 @@ HISTORY = ["season", "pts", "ast", "reb", "weight"]
 SEASONS_TYPE = "array<struct<season:int,pts:float,ast:float,reb:float,weight:int>>"
 SNAPSHOT_COLUMNS = ["player_name", *STATIC, "seasons", "scoring_class",
                     "years_since_last_active", "is_active", "current_season"]
+SNAPSHOT_DDL = ("player_name string, height string, college string, country string, draft_year string, "
+                "draft_round string, draft_number string, seasons " + SEASONS_TYPE + ", scoring_class string, "
+                "years_since_last_active int, is_active boolean, current_season int")
 SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end_season",
                "current_season"]
 TRACKED = ["scoring_class", "is_active"]
@@ -66,20 +72,24 @@ def players_step(prev: DataFrame | None, facts: DataFrame, season: int) -> DataF
 
 
 def players_season_job(spark: SparkSession, facts: DataFrame, target: str, season: int,
-                       first: int = FIRST_SEASON, schema=None) -> None:
-    """Seasonal job: read the previous season's partition and write season ``season``.
-
-    A missing previous partition (a table started mid-history) is seeded with
-    the one-pass backfill, which equals the chain of steps.
+                       first: int = FIRST_SEASON) -> str:
+    """Seasonal job: read the previous season's partition of the players table
+    at ``target`` and write season ``season``; returns the table name.
+
+    The table is partitioned by season and bucketed on player_name, so the
+    merge reads last season in place.  A missing previous partition (a table
+    started mid-history) is seeded with the one-pass backfill, which equals
+    the chain of steps.
     """
+    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_season", "player_name", prefix="players")
     prev = None
     if season > first:
-        if not partition_exists(spark, target, "current_season", season - 1):
-            seed = players_snapshots(facts, season - 1, emit=[season - 1])
-            write_partitions(seed, target, ["current_season"])
-        if partition_exists(spark, target, "current_season", season - 1):
-            prev = read_partition(spark, target, "current_season", season - 1, schema)
-    write_partitions(players_step(prev, facts, season), target, ["current_season"])
+        if not period_exists(spark, table, "current_season", season - 1):
+            overwrite_table(spark, players_snapshots(facts, season - 1, emit=[season - 1]), table)
+        if period_exists(spark, table, "current_season", season - 1):
+            prev = read_period(spark, table, "current_season", season - 1)
+    overwrite_table(spark, players_step(prev, facts, season), table)
+    return table
 
 
 def players_season_snapshot(spark: SparkSession, base_dir: str, season: int = 2010,
@@ -165,10 +175,9 @@ def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SE
     target = target or new_run_dir(spark, "players_pipeline")
     snapshots, history_root = f"{target}/players", f"{target}/players_scd"
     facts = _seasons(spark, base_dir)
-    snapshot_schema = players_snapshots(facts, first, emit=[first]).schema
     for season in range(first, last + 1):
-        players_season_job(spark, facts, snapshots, season, first, snapshot_schema)
-        snapshot = read_partition(spark, snapshots, "current_season", season, snapshot_schema)
+        table = players_season_job(spark, facts, snapshots, season, first)
+        snapshot = read_period(spark, table, "current_season", season)
         history = read_latest_version(spark, history_root, SCD_SCHEMA)
         if history is None:
             advanced = players_scd(snapshot, season)

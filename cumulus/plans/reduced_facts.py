@@ -33,8 +33,11 @@ from cumulus.operators.checks import check_array_lengths
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     list_partition_values,
-    partition_exists,
+    open_snapshot_table,
+    overwrite_table,
+    period_exists,
     read_latest_version,
+    read_period,
     write_partitions,
     write_version,
 )
@@ -43,6 +46,8 @@ from cumulus.sources.tables import read_partition, read_table
 USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
 MONTHLY_HITS_COLUMNS = ["user_id", "month_start", "hit_array", "first_found_date", "date_partition"]
+MONTHLY_HITS_DDL = ("user_id bigint, month_start date, hit_array array<bigint>, first_found_date date, "
+                    "date_partition date")
 SITE_HITS = "site_hits"
 METRIC_SCHEMA = "user_id bigint, month_start date, metric_name string, metric_array array<float>"
 HOST_REDUCED_SCHEMA = "host string, month_start date, hit_array array<bigint>, unique_visitors array<bigint>"
@@ -55,17 +60,19 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly user site hits
 
 def monthly_site_hits_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date) -> None:
-    """Daily job: read the D-1 snapshot (none on a month's first day) and write
-    partition D.  A missing D-1 within the month is seeded in one pass."""
+    """Daily job: read the D-1 snapshot (none on a month's first day) of the
+    table at ``target`` -- partitioned by day, bucketed on user_id -- and
+    write partition D.  A missing D-1 within the month is seeded in one pass."""
+    table = open_snapshot_table(spark, target, MONTHLY_HITS_DDL, "date_partition", "user_id",
+                                prefix="monthly_user_site_hits")
     prev = None
     if day != month_start(day):
         yesterday = day - ONE_DAY
-        if not partition_exists(spark, target, "date_partition", yesterday):
-            write_partitions(hit_array_snapshot(hits, USER, "event_time", yesterday),
-                             target, ["date_partition"])
-        if partition_exists(spark, target, "date_partition", yesterday):
-            prev = read_partition(spark, target, "date_partition", yesterday)
-    write_partitions(hit_array_step(prev, hits, USER, "event_time", day), target, ["date_partition"])
+        if not period_exists(spark, table, "date_partition", yesterday):
+            overwrite_table(spark, hit_array_snapshot(hits, USER, "event_time", yesterday), table)
+        if period_exists(spark, table, "date_partition", yesterday):
+            prev = read_period(spark, table, "date_partition", yesterday)
+    overwrite_table(spark, hit_array_step(prev, hits, USER, "event_time", day), table)
 
 
 def monthly_site_hits_step(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2023, 2, 10),

@@ -10,7 +10,6 @@ replaces that day only.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +28,13 @@ from cumulus.operators.activity import (
 from cumulus.operators.growth import growth_backfill, growth_step, retention_curve
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
-    create_table,
     files_per_partition,
     list_partition_values,
+    open_snapshot_table,
     overwrite_table,
     partition_exists,
+    period_exists,
+    read_period,
     write_partitions,
 )
 from cumulus.sources.tables import read_partition, read_table
@@ -44,7 +45,9 @@ USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
 
 USERS_CUMULATED_COLUMNS = ["user_id", "date", "dates_active"]
-USERS_CUMULATED_SCHEMA = "user_id bigint, dates_active array<date>, date date"
+USERS_CUMULATED_DDL = "user_id bigint, dates_active array<date>, date date"
+GROWTH_DDL = ("user_id bigint, first_active_date date, last_active_date date, daily_active_state string, "
+              "weekly_active_state string, dates_active array<date>, date date")
 GROWTH_COLUMNS = ["user_id", "date", "first_active_date", "last_active_date",
                   "daily_active_state", "weekly_active_state", "dates_active"]
 
@@ -62,23 +65,25 @@ def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def users_cumulated_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
                         start: dt.date = PERIOD_START) -> None:
-    """Daily job: read the D-1 snapshot of ``target`` and write partition D.
-
-    On the first day of the chain there is no previous snapshot.  When D-1 is
-    missing (a table that starts mid-period), it is seeded from the hits with
-    the one-pass snapshot, which equals the chain of steps up to D-1.
+    """Daily job: read the D-1 snapshot of the table at ``target`` and write
+    partition D.
+
+    The table is partitioned by day and bucketed on user_id, so the join
+    reads yesterday's buckets in place.  On the first day of the chain there
+    is no previous snapshot; when D-1 is missing (a table that starts
+    mid-period) it is seeded with the one-pass snapshot, which equals the
+    chain of steps up to D-1.
     """
+    table = open_snapshot_table(spark, target, USERS_CUMULATED_DDL, "date", "user_id", prefix="users_cumulated")
     prev = None
     if day > start:
         yesterday = day - ONE_DAY
-        if not partition_exists(spark, target, "date", yesterday):
-            seed = datelist_snapshot(hits, USER, "event_time", start, yesterday)
-            write_partitions(seed.select(*USERS_CUMULATED_COLUMNS), target, ["date"])
-        if partition_exists(spark, target, "date", yesterday):  # absent when nobody was active yet
-            prev = read_partition(spark, target, "date", yesterday, USERS_CUMULATED_SCHEMA)
+        if not period_exists(spark, table, "date", yesterday):
+            overwrite_table(spark, datelist_snapshot(hits, USER, "event_time", start, yesterday), table)
+        if period_exists(spark, table, "date", yesterday):  # absent when nobody was active yet
+            prev = read_period(spark, table, "date", yesterday)
     today = active_days(hits, USER, "event_time", day, day)
-    step = datelist_step(prev, today, USER, day)
-    write_partitions(step.select(*USERS_CUMULATED_COLUMNS), target, ["date"])
+    overwrite_table(spark, datelist_step(prev, today, USER, day), table)
 
 
 def users_cumulated_step(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2023, 1, 31),
@@ -116,10 +121,8 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     target = target or new_run_dir(spark, "users_cumulated_replay")
     staged = f"{target}/_active_days"
     snapshots = f"{target}/users_cumulated"
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = "users_cumulated_" + hashlib.sha1(snapshots.encode()).hexdigest()[:16]
-    create_table(spark, table, "user_id bigint, dates_active array<date>, date date", snapshots,
-                 partition_by=["date"], bucket_by="user_id", buckets=buckets)
+    table = open_snapshot_table(spark, snapshots, USERS_CUMULATED_DDL, "date", "user_id", buckets,
+                                prefix="users_cumulated")
     if not list_partition_values(spark, staged, "day"):
         write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", start, end),
                          staged, ["day"])
@@ -129,17 +132,16 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     while day <= end and (stop_after is None or day <= stop_after):
         # an empty snapshot (nobody active yet) writes no partition folder
         yesterday = day - ONE_DAY
-        prev = (spark.table(table).where(F.col("date") == F.lit(yesterday))
+        prev = (read_period(spark, table, "date", yesterday)
                 if day > start and partition_exists(spark, snapshots, "date", yesterday) else None)
         if day.isoformat() in staged_days:
             today = read_partition(spark, staged, "day", day, "user_id bigint, day date").select(*USER)
         else:
             today = spark.createDataFrame([], "user_id bigint")
-        step = datelist_step(prev, today, USER, day).select("user_id", "dates_active", "date")
-        overwrite_table(spark, step, table)
+        overwrite_table(spark, datelist_step(prev, today, USER, day), table)
         day += ONE_DAY
     last = min(end, stop_after) if stop_after else end
-    return spark.table(table).where(F.col("date") == F.lit(last)).select(*USERS_CUMULATED_COLUMNS)
+    return read_period(spark, table, "date", last).select(*USERS_CUMULATED_COLUMNS)
 
 
 # ---------------------------------------------------------------- bitmaps and metrics
@@ -226,18 +228,20 @@ def host_cumulated(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END
 
 def growth_accounting_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
                           start: dt.date = PERIOD_START) -> None:
-    """Daily job: read the D-1 state of ``target`` and write partition D
-    (seeding D-1 in one pass when the table starts mid-period)."""
+    """Daily job: read the D-1 state of the table at ``target`` (partitioned by
+    day, bucketed on user_id) and write partition D, seeding D-1 in one pass
+    when the table starts mid-period."""
+    table = open_snapshot_table(spark, target, GROWTH_DDL, "date", "user_id", prefix="users_growth")
     prev = None
     if day > start:
         yesterday = day - ONE_DAY
-        if not partition_exists(spark, target, "date", yesterday):
-            seed = growth_backfill(hits, USER, "event_time", start, yesterday, emit=[yesterday])
-            write_partitions(seed.select(*GROWTH_COLUMNS), target, ["date"])
-        if partition_exists(spark, target, "date", yesterday):  # absent when nobody was active yet
-            prev = read_partition(spark, target, "date", yesterday)
+        if not period_exists(spark, table, "date", yesterday):
+            overwrite_table(spark, growth_backfill(hits, USER, "event_time", start, yesterday,
+                                                   emit=[yesterday]), table)
+        if period_exists(spark, table, "date", yesterday):  # absent when nobody was active yet
+            prev = read_period(spark, table, "date", yesterday)
     today = active_days(hits, USER, "event_time", day, day)
-    write_partitions(growth_step(prev, today, USER, day).select(*GROWTH_COLUMNS), target, ["date"])
+    overwrite_table(spark, growth_step(prev, today, USER, day), table)
 
 
 def growth_accounting_step(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2023, 2, 15),

@@ -8,6 +8,7 @@ version folder instead of over the version being read.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,3 +233,32 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "day"
 def partition_sort(df: DataFrame, partitions: int, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Hash-repartition on ``by`` and sort inside each partition (no global order)."""
     return df.repartition(partitions, *by).sortWithinPartitions(*cols)
+
+
+def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col: str,
+                        key: str, buckets: int | None = None, prefix: str = "snapshot") -> str:
+    """Register (or re-register after a restart) a snapshot table at ``path``:
+    partitioned by ``period_col`` and hash-bucketed on ``key``.
+
+    Daily jobs join the previous period's snapshot with new facts on ``key``;
+    with the snapshot bucketed on it, that join reads the snapshot's buckets
+    in place and shuffles only the new facts.  ``buckets`` defaults to the
+    session's shuffle partitions so the planner keeps the bucketed layout.
+    The table name is derived from the path, so every session finds the same
+    table.  Returns the table name.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    create_table(spark, name, schema, path, partition_by=[period_col], bucket_by=key, buckets=buckets)
+    return name
+
+
+def read_period(spark: SparkSession, table: str, period_col: str, value) -> DataFrame:
+    """One period of a snapshot table (partition pruning through the catalog)."""
+    return spark.table(table).where(F.col(period_col) == F.lit(value))
+
+
+def period_exists(spark: SparkSession, table: str, period_col: str, value) -> bool:
+    """Whether the table has a partition for ``value`` (catalog metadata only)."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return f"{period_col}={value}" in {r[0] for r in rows}
