@@ -8,8 +8,10 @@ replayed after a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Sequence
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,7 +90,14 @@ def require_utc(spark: SparkSession) -> None:
     """Event times are stored without a zone and read as UTC; windows, watermarks
     and lags convert them through the session zone, which must therefore be UTC."""
     zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+    if zone in ("Z", "+00:00", "+00", "-00:00"):
+        return
+    try:
+        tz = ZoneInfo(zone)
+        offsets = {tz.utcoffset(dt.datetime(2023, m, 1)) for m in (1, 7)}
+    except (ZoneInfoNotFoundError, ValueError):
+        offsets = {None}
+    if offsets != {dt.timedelta(0)}:
         raise ValueError(f"event-time jobs need spark.sql.session.timeZone=UTC, not {zone}")
 
 
