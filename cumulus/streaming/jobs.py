@@ -172,10 +172,15 @@ def ingest_writer(decoded_path: str, quarantine_path: str,
     bad_sink = batch_keyed_writer(quarantine_path)
 
     def write(raw_batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(raw_batch)
-        good = decoded_hits(parsed)
-        good_sink(transform(good) if transform else good, batch_id)
-        bad_sink(quarantined(parsed), batch_id)
+        # two sinks read the same micro-batch: decode it once (the cache holds
+        # one micro-batch and is released before the next one)
+        parsed = parse_messages(raw_batch).persist()
+        try:
+            good = decoded_hits(parsed)
+            good_sink(transform(good) if transform else good, batch_id)
+            bad_sink(quarantined(parsed), batch_id)
+        finally:
+            parsed.unpersist()
     return write
 
 
