@@ -32,6 +32,7 @@ from cumulus.streaming.jobs import (
     run_to_completion,
     session_stats,
     sessions,
+    split_sessions,
     window_counts,
 )
 
@@ -102,9 +103,10 @@ def stream_ip_sessions(spark: SparkSession, base_dir: str, target: str | None =
 
 
 def session_stats_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean events per session by host (batch, nothing dropped as late)."""
+    """Mean events per session by host (batch, nothing dropped as late); the
+    sessions are built in two phases so the scanner IP is not one task."""
     decoded = decode_hits(read_raw_hits(spark, _raw_path(base_dir))).where(F.col("ip").isNotNull())
-    return session_stats(sessions(decoded, ["ip", "host"], lateness=None), "host")
+    return session_stats(split_sessions(decoded, ["ip", "host"]), "host")
 
 
 def stream_json_publish(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -132,6 +132,34 @@ def sessions(decoded: DataFrame, keys: Sequence[str], gap: str = SESSION_GAP,
         F.col("_s.end").cast("timestamp_ntz").alias("session_end"), "num_events")
 
 
+def split_sessions(decoded: DataFrame, keys: Sequence[str], gap: str = SESSION_GAP,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """Batch sessions (same rule as ``sessions``) computed in two phases so a
+    hot key is not sessionized in one task.
+
+    Phase one sessionizes each key within fixed time buckets, so a key's
+    events spread over as many tasks as it has buckets.  Phase two merges
+    consecutive partial sessions of a key when one starts before the
+    previous one ends (its first event is within ``gap`` of the previous
+    last event); it sorts partial sessions, not events -- for a continuously
+    active key about one per bucket.
+    """
+    require_utc(decoded.sparkSession)
+    timed = decoded.where(F.col("event_timestamp").isNotNull()).withColumn("_et", event_time(decoded))
+    bucket = F.floor(F.unix_micros("_et") / F.lit(bucket_seconds * 1_000_000)).alias("_b")
+    partial = (timed.groupBy(F.session_window("_et", gap).alias("_s"), *keys, bucket)
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .select(*keys, F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), "_n"))
+    order = Window.partitionBy(*keys).orderBy("_start", "_end")
+    reach = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = partial.withColumn("_new", F.when(F.col("_start") <= reach, 0).otherwise(1))
+    numbered = starts.withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy(*keys, "_sid").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("num_events"))
+    return merged.select(*keys, F.col("_start").cast("timestamp_ntz").alias("session_start"),
+                         F.col("_end").cast("timestamp_ntz").alias("session_end"), "num_events")
+
+
 def session_stats(sessions_df: DataFrame, by: str) -> DataFrame:
     """Sessions and mean events per session per ``by`` value, plus an all-values
     row where ``by`` is NULL."""

@@ -85,3 +85,16 @@ def test_geolocation_of_unknown_ipv6_and_missing_region(spark):
     assert got["1.2.3.4"] == '{"country":"AA","state":"","city":""}'
     assert got["1.2.4.0"] == '{"country":"BB","state":"R","city":"C"}'
     assert got["9.9.9.9"] == got["::1"] == got[None] == got["1.2.3.999"] == "{}"
+
+
+def test_split_sessions_equal_direct_sessions(spark):
+    from cumulus.streaming.jobs import split_sessions
+    # made-up events: one key active across bucket edges, another with a gap
+    times = ["2023-01-01T00:58:00.000Z", "2023-01-01T01:01:00.000Z", "2023-01-01T01:05:59.000Z",
+             "2023-01-01T01:59:30.000Z", "2023-01-01T02:03:00.000Z", "2023-01-01T02:20:00.000Z"]
+    rows = [_msg(i, t) for i, t in enumerate(times)] + [_msg(10, "2023-01-01T00:59:00.000Z", ip="5.6.7.8")]
+    decoded = decode_hits(spark.createDataFrame(rows, RAW_HIT_SCHEMA))
+    direct = sessions(decoded, ["ip", "host"], lateness=None)
+    split = split_sessions(decoded, ["ip", "host"], bucket_seconds=3600)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, direct.select(*split.columns).collect()))
+    assert split.count() == 4
