@@ -2,7 +2,7 @@
 
 The actors snapshot keeps every film so far, the quality class from the mean
 rating of the latest year with films, and whether the actor has a film in the
-current year.
+current year.  It is partitioned by year and bucketed on ``actorid``.
 """
 
 from __future__ import annotations

@@ -1,8 +1,10 @@
 """Cumulative player dimension, its type-2 history and season reports.
 
 ``players`` holds one row per player and season with every season so far in
-an array; it is partitioned by ``current_season``.  ``players_scd`` collapses
-the yearly snapshots into runs of unchanged scoring class and activity.
+an array; it is partitioned by ``current_season`` and bucketed on
+``player_name`` so the seasonal merge reads last season in place.
+``players_scd`` collapses the yearly snapshots into runs of unchanged scoring
+class and activity; its incremental form writes each season as a new version.
 """
 
 from __future__ import annotations

@@ -4,7 +4,9 @@ The daily pipeline: hits -> daily activity fact -> cumulative date lists
 (users, hosts, users per browser) -> 32-day bitmaps -> activity metrics, and
 growth accounting -> retention.  Snapshot tables are partitioned by their
 as-of day and written with dynamic partition overwrite, so a rerun of a day
-replaces that day only.
+replaces that day only.  The tables the daily steps read back (users
+cumulated, growth accounting) are also bucketed on user_id, so each step
+joins yesterday's snapshot without shuffling it.
 """
 
 from __future__ import annotations
