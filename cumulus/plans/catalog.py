@@ -112,4 +112,5 @@ JOBS: dict[str, Job] = {
     "grouping_set_leaders": games.grouping_set_leaders,
     "retention_by_cohort": web_activity.retention_by_cohort,
     "players_scd_replay": players.players_scd_replay,
+    "growth_state_counts": web_activity.growth_state_counts,
 }

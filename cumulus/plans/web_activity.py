@@ -289,3 +289,13 @@ def retention_by_cohort(spark: SparkSession, base_dir: str, start: dt.date = PER
     cohort = F.date_trunc("week", F.col("first_active_date")).cast("date").alias("cohort_week")
     return retention_curve(states.withColumn("cohort_week", cohort), by=["cohort_week"]).select(
         "cohort_week", F.col("days_since_first_active").cast("int"), "num_users", "pct_active")
+
+
+def growth_state_counts(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
+                        end: dt.date = PERIOD_END) -> DataFrame:
+    """The growth-accounting chart: users per day in each daily lifecycle state
+    (New, Retained, Resurrected, Churned, Stale).  Catalyst prunes the date
+    lists of the backfill, which the counts do not need."""
+    states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
+    return (states.groupBy("date", "daily_active_state")
+                  .agg(F.count(F.lit(1)).alias("num_users")))
