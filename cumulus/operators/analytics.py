@@ -99,26 +99,69 @@ def share_of(value: str, keys: Sequence[Column | str]) -> Column:
     return F.col(value) / F.sum(value).over(Window.partitionBy(*keys))
 
 
+def _chunk_offsets(chunks: DataFrame, keys: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Per (keys, chunk): totals of the chunks before it, in chunk order.  One
+    row per chunk, so the window sorts chunks, not rows."""
+    before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.select(*keys, "_c", *chunks.columns[len(keys) + 1:],
+                         *[F.coalesce(F.sum(col).over(before), F.lit(0)).alias(out)
+                           for out, col in sums.items()])
+
+
 def best_stretch(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                 n: int, out: str) -> DataFrame:
+                 n: int, out: str, chunk: Column | None = None) -> DataFrame:
     """Per key, the largest sum of ``value`` over ``n`` consecutive rows in
-    ``order`` (shorter stretches at the start count)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    sums = df.select(*keys, F.sum(value).over(w).alias("_s"))
-    return sums.groupBy(*keys).agg(F.max("_s").alias(out))
+    ``order`` (shorter stretches at the start count).
+
+    With ``chunk`` (an expression that grows with ``order``, e.g. the month)
+    no key is sorted in one task: rows get a global position from per-chunk
+    row numbers plus the sizes of earlier chunks, prefix sums likewise, and
+    each stretch is prefix[i] - prefix[i - n], joined on (key, position).
+    Without it, one window per key.
+    """
+    val = F.coalesce(F.col(value), F.lit(0))
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
+        sums = df.select(*keys, F.sum(val).over(w).alias("_s"))
+        return sums.groupBy(*keys).agg(F.max("_s").alias(out))
+    rows = df.select(*keys, *order, val.alias("_v"), chunk.alias("_c"))
+    local_w = Window.partitionBy(*keys, "_c").orderBy(*order)
+    local = rows.select(*keys, "_c", F.row_number().over(local_w).alias("_rn"),
+                        F.sum("_v").over(local_w.rowsBetween(Window.unboundedPreceding, 0)).alias("_ps"))
+    chunks = rows.groupBy(*keys, "_c").agg(F.count(F.lit(1)).alias("_cnt"), F.sum("_v").alias("_tot"))
+    offsets = _chunk_offsets(chunks, keys, {"_roff": "_cnt", "_soff": "_tot"})
+    prefix = local.join(offsets.select(*keys, "_c", "_roff", "_soff"), [*keys, "_c"]).select(
+        *keys, (F.col("_roff") + F.col("_rn")).alias("_i"), (F.col("_soff") + F.col("_ps")).alias("_p"))
+    earlier = prefix.select(*keys, (F.col("_i") + n).alias("_i"), F.col("_p").alias("_p0"))
+    stretch = prefix.join(earlier, [*keys, "_i"], "left").select(
+        *keys, (F.col("_p") - F.coalesce("_p0", F.lit(0))).alias("_s"))
+    return stretch.groupBy(*keys).agg(F.max("_s").alias(out))
 
 
 def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[str], passes: Column,
-                   out: str) -> DataFrame:
+                   out: str, chunk: Column | None = None) -> DataFrame:
     """Per key, the longest run of consecutive rows (in ``order``) for which
     ``passes`` holds; NULL ends a run, and keys without a passing row get 0.
 
-    A running count of failing rows numbers the runs; the run length is the
-    number of passing rows sharing a number.  The window and both
-    aggregations are partitioned by the key, so the plan shuffles once.
+    A row's streak is its position minus the position of the last failing
+    row at or before it.  With ``chunk`` (an expression that grows with
+    ``order``) positions and last failures are computed per chunk and carried
+    across chunks through a one-row-per-chunk table, so no key is sorted in
+    one task; without it, one window per key.
     """
     ok = F.coalesce(passes, F.lit(False))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    runs = df.select(*keys, ok.alias("_ok"), F.sum(F.when(ok, 0).otherwise(1)).over(w).alias("_run"))
-    lengths = runs.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"))
-    return lengths.groupBy(*keys).agg(F.max("_len").cast("int").alias(out))
+    rows = df.select(*keys, *order, ok.alias("_ok"),
+                     (chunk if chunk is not None else F.lit(0)).alias("_c"))
+    local_w = Window.partitionBy(*keys, "_c").orderBy(*order)
+    running = local_w.rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select(*keys, "_c", "_ok", F.row_number().over(local_w).alias("_rn"), *order)
+    local = local.withColumn("_lf", F.max(F.when(~F.col("_ok"), F.col("_rn"))).over(running)).drop(*order)
+    chunks = local.groupBy(*keys, "_c").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.max(F.when(~F.col("_ok"), F.col("_rn"))).alias("_clf"))
+    offsets = _chunk_offsets(chunks, keys, {"_roff": "_cnt"})
+    before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = offsets.withColumn("_prev_fail", F.max(F.col("_roff") + F.col("_clf")).over(before))
+    glob = local.join(offsets.select(*keys, "_c", "_roff", "_prev_fail"), [*keys, "_c"])
+    last_fail = F.coalesce(F.col("_roff") + F.col("_lf"), F.col("_prev_fail"), F.lit(0))
+    streak = glob.select(*keys, (F.col("_roff") + F.col("_rn") - last_fail).alias("_len"))
+    return streak.groupBy(*keys).agg(F.max("_len").cast("int").alias(out))

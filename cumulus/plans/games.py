@@ -92,17 +92,22 @@ def game_stats_grouping_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def team_best_stretch(spark: SparkSession, base_dir: str, n: int = 90) -> DataFrame:
-    """Most wins of each team over any ``n`` consecutive games (shorter at the start)."""
+    """Most wins of each team over any ``n`` consecutive games (shorter at the
+    start).  Positions are computed per team-month, so a team with a large
+    share of the games is not sorted in one task."""
     tg = team_games(played_games(spark, base_dir)).withColumn("_won", F.col("won").cast("bigint"))
-    return best_stretch(tg, ["team_id"], ["game_date_est", "game_id"], "_won", n, "max_wins_90")
+    return best_stretch(tg, ["team_id"], ["game_date_est", "game_id"], "_won", n, "max_wins_90",
+                        chunk=F.trunc("game_date_est", "month"))
 
 
 def player_longest_scoring_streak(spark: SparkSession, base_dir: str, threshold: float = 10) -> DataFrame:
-    """Longest run of consecutive games with more than ``threshold`` points."""
+    """Longest run of consecutive games with more than ``threshold`` points,
+    computed per player-month and carried across months."""
     rows = box_scores(spark, base_dir).join(
         games(spark, base_dir).select("game_id", "game_date_est"), "game_id")
     return longest_streak(rows, ["player_id"], ["game_date_est", "game_id"],
-                          F.col("pts") > F.lit(threshold), "longest_streak")
+                          F.col("pts") > F.lit(threshold), "longest_streak",
+                          chunk=F.trunc("game_date_est", "month"))
 
 
 def player_minutes_played(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def test_longest_streak_equals_scan(spark, points):
     rows = [("p", i, float(p) if p is not None else None) for i, p in enumerate(points)]
     df = spark.createDataFrame(rows, "k string, i int, pts double")
     got = longest_streak(df, ["k"], ["i"], F.col("pts") > 10, "n").first().n
+    chunked = longest_streak(df, ["k"], ["i"], F.col("pts") > 10, "n", chunk=F.floor(F.col("i") / 3)).first().n
     best = run = 0
     for p in points:
         run = run + 1 if p is not None and p > 10 else 0
         best = max(best, run)
-    assert got == best
+    assert got == chunked == best
 
 
 @SETTINGS
@@ -42,7 +43,8 @@ def test_longest_streak_equals_scan(spark, points):
 def test_best_stretch_equals_scan(spark, wins, n):
     df = spark.createDataFrame([("t", i, w) for i, w in enumerate(wins)], "k string, i int, w bigint")
     got = best_stretch(df, ["k"], ["i"], "w", n, "m").first().m
-    assert got == max(sum(wins[max(0, j - n + 1): j + 1]) for j in range(len(wins)))
+    chunked = best_stretch(df, ["k"], ["i"], "w", n, "m", chunk=F.floor(F.col("i") / 4)).first().m
+    assert got == chunked == max(sum(wins[max(0, j - n + 1): j + 1]) for j in range(len(wins)))
 
 
 @SETTINGS
