@@ -247,12 +247,34 @@ def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col:
     The table name is derived from the path, so every session finds the same
     table.  Returns the table name.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _table_buckets(spark, path, buckets)
     name = f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
     create_table(spark, name, schema, path, partition_by=[period_col], bucket_by=key, buckets=buckets)
     return name
 
 
+def _table_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
+    """The bucket count of the table at ``path``: fixed when the table is
+    first opened and kept in a hidden ``_buckets`` file beside its data, so a
+    later session with other shuffle settings reads the files correctly."""
+    jvm = spark.sparkContext._jvm
+    fs, root = _fs_path(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(root, "_buckets")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+        finally:
+            stream.close()
+    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = fs.create(marker, False)
+    try:
+        out.writeBytes(str(buckets))
+    finally:
+        out.close()
+    return buckets
+
+
 def read_period(spark: SparkSession, table: str, period_col: str, value) -> DataFrame:
     """One period of a snapshot table (partition pruning through the catalog)."""
     return spark.table(table).where(F.col(period_col) == F.lit(value))

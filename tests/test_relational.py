@@ -80,3 +80,14 @@ def test_time_partitioned_write_and_file_stats(spark):
     write_time_partitioned(df, path, "ts", "month")
     stats = file_stats(spark, path).first()
     assert stats.num_rows == 2 and stats.num_files == 2 and stats.total_bytes > 0
+
+
+def test_snapshot_table_keeps_its_bucket_count(spark):
+    from cumulus.sources.sinks import open_snapshot_table
+
+    path = tempfile.mkdtemp(prefix="snap-") + "/t"
+    name = open_snapshot_table(spark, path, "k bigint, v string, d date", "d", "k", buckets=3)
+    again = open_snapshot_table(spark, path, "k bigint, v string, d date", "d", "k", buckets=7)
+    assert name == again
+    info = {str(r[0]).strip(): str(r[1]).strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert info["Num Buckets"] == "3"
