@@ -9,7 +9,8 @@
 
 Upserted tables are stored per month as numbered versions; each load reads
 the month's latest version and writes the next one, so a load never
-overwrites the data it reads and other months are never rewritten.
+overwrites the data it reads and other months are never rewritten.  Versions
+are bucketed on the row key, so a load shuffles only the day's values.
 """
 
 from __future__ import annotations
@@ -126,7 +127,7 @@ def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.d
                     metric: str = SITE_HITS) -> None:
     """Upsert one day of a named per-user metric (row count) into its month."""
     month = _month_dir(target, day)
-    current = read_latest_version(spark, month, METRIC_SCHEMA)
+    current = read_latest_version(spark, month, METRIC_SCHEMA, bucket_by="user_id")
     day_values = (drop_null_keys(hits.where(in_period(F.col("event_time"), day, day)), USER)
                   .groupBy(*USER).agg(F.count(F.lit(1)).alias("value")))
     merged = upsert_day_arrays(current, day_values, USER, day, {"metric_array": "value"}, "float",
@@ -134,7 +135,8 @@ def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.d
     if current is not None:
         others = current.where(F.col("metric_name") != F.lit(metric))
         merged = others.unionByName(merged.select(*current.columns))
-    write_version(spark, merged.select("user_id", "month_start", "metric_name", "metric_array"), month)
+    write_version(spark, merged.select("user_id", "month_start", "metric_name", "metric_array"), month,
+                  bucket_by="user_id")
 
 
 ARRAY_METRIC_LOADS = ([dt.date(2023, 1, d) for d in range(1, 13)] + [dt.date(2023, 1, 5)]
@@ -202,7 +204,7 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
     day = first
     while day <= last:
         month = _month_dir(f"{target}/table", day)
-        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA)
+        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
         if day.isoformat() in loaded:
             values = read_partition(spark, staged, "day", day,
                                     "host string, hits bigint, visitors bigint, day date")
@@ -211,6 +213,7 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
         merged = upsert_day_arrays(current, values, ["host"], day,
                                    {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
                                    full_month=True)
-        write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month)
+        write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
+                      bucket_by="host")
         day += ONE_DAY
     return read_monthly_table(spark, f"{target}/table")

@@ -76,13 +76,21 @@ def next_version_path(spark: SparkSession, root: str) -> str:
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str,
-                  partition_cols: Sequence[str] = ()) -> str:
+                  partition_cols: Sequence[str] = (), bucket_by: str | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path.
 
     A version is complete once its ``_SUCCESS`` marker exists, so readers never
     see a half-written version and the version being read is never touched.
+    With ``bucket_by`` the version is a catalog table bucketed on that key
+    (the same bucket count for every version of ``root``), so the next load
+    joins it on the key without shuffling it.
     """
     path = next_version_path(spark, root)
+    if bucket_by:
+        buckets = _table_buckets(spark, root, None)
+        (df.write.mode("errorifexists").format("parquet").option("path", path)
+           .bucketBy(buckets, bucket_by).saveAsTable(_version_table(path)))
+        return path
     writer = df.write.mode("errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -90,14 +98,30 @@ def write_version(spark: SparkSession, df: DataFrame, root: str,
     return path
 
 
-def read_latest_version(spark: SparkSession, root: str,
-                        schema: StructType | str | None = None) -> DataFrame | None:
-    """The newest complete version under ``root`` (None when there is none)."""
+def _version_table(path: str) -> str:
+    return f"version_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+
+def read_latest_version(spark: SparkSession, root: str, schema: StructType | str | None = None,
+                        bucket_by: str | None = None) -> DataFrame | None:
+    """The newest complete version under ``root`` (None when there is none).
+
+    Versions written with ``bucket_by`` are read through their catalog table
+    (registered again from storage in a new session; ``schema`` must then be
+    a DDL string), so joins on the key keep the bucketed layout.
+    """
     version = latest_version(spark, root)
     if version is None:
         return None
+    path = f"{root.rstrip('/')}/v={version}"
+    if bucket_by:
+        name = _version_table(path)
+        if not spark.catalog.tableExists(name):
+            create_table(spark, name, schema, path, bucket_by=bucket_by,
+                         buckets=_table_buckets(spark, root, None))
+        return spark.table(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/v={version}")
+    return reader.parquet(path)
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int = 16,

@@ -157,3 +157,19 @@ def test_replay_reads_yesterday_in_place(spark, base):
     plan = _plan(datelist_step(prev, today, ["user_id"], D(2023, 1, 4)))
     assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
     assert plan.count("Exchange") == 1  # only the day's active users move
+
+
+def test_upsert_reads_the_stored_month_in_place(spark, base):
+    from cumulus.operators.arrays import upsert_day_arrays
+    from cumulus.sources.sinks import read_latest_version
+
+    target = tempfile.mkdtemp(prefix="am-plan-")
+    reduced_facts.array_metrics_upsert(spark, base, loads=[D(2023, 1, 1), D(2023, 1, 2)], target=target)
+    month = f"{target}/month=2023-01-01"
+    current = read_latest_version(spark, month, reduced_facts.METRIC_SCHEMA, bucket_by="user_id")
+    day_values = (read_table(spark, base, "web_events").where(F.col("user_id").isNotNull())
+                  .where(F.to_date("event_time") == F.lit(D(2023, 1, 3)))
+                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("value")))
+    plan = _plan(upsert_day_arrays(current, day_values, ["user_id"], D(2023, 1, 3),
+                                   {"metric_array": "value"}, "float", match={"metric_name": "site_hits"}))
+    assert plan.count("Exchange") == 1  # the day's values only; the stored month is read in place
