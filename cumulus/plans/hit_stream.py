@@ -2,7 +2,8 @@
 windowed counts, sessions, publishing, and the batch reports that tune them.
 
 Streaming jobs read the stored topic dump ``raw_hits`` through the file
-stream source (a Kafka topic plugs in through ``hit_kafka_stream``), keep
+stream source, or any raw message stream passed as ``source`` (a Kafka topic
+through ``hit_kafka_stream``, a landing folder through ``hit_file_stream``); they keep
 their checkpoints and sinks under a fresh run folder of the shared workspace,
 and return what their sink received.
 """
@@ -49,52 +50,60 @@ def _ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ip_ranges")
 
 
-def raw_hits_decode(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the topic dump, decode each message, quarantine undecodable ones."""
+def raw_hits_decode(spark: SparkSession, base_dir: str, target: str | None = None,
+                    source: DataFrame | None = None) -> DataFrame:
+    """Stream the topic dump (or ``source``, e.g. ``hit_kafka_stream``), decode
+    each message, quarantine undecodable ones."""
     target = target or new_run_dir(spark, "raw_hits_decode")
-    stream = hit_file_stream(spark, _raw_path(base_dir))
+    stream = source if source is not None else hit_file_stream(spark, _raw_path(base_dir))
     run_to_completion(stream, f"{target}/_checkpoint",
                       sink=ingest_writer(f"{target}/decoded", f"{target}/quarantine"))
     return read_sink(spark, f"{target}/decoded", DECODED_COLUMNS, DECODED_SCHEMA)
 
 
-def stream_enrich_geolocate(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """The ingest job: decode, add location JSON, append processed events."""
+def stream_enrich_geolocate(spark: SparkSession, base_dir: str, target: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
+    """The ingest job: decode, add location JSON, append processed events
+    (from the topic dump or a raw message stream ``source``)."""
     target = target or new_run_dir(spark, "processed_events")
     ranges = _ranges(spark, base_dir)
-    stream = hit_file_stream(spark, _raw_path(base_dir))
+    stream = source if source is not None else hit_file_stream(spark, _raw_path(base_dir))
     run_to_completion(stream, f"{target}/_checkpoint",
                       sink=ingest_writer(f"{target}/processed_events", f"{target}/quarantine",
                                          transform=lambda good: processed_events(good, ranges)))
     return read_sink(spark, f"{target}/processed_events", PROCESSED_COLUMNS)
 
 
-def _decoded_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    return decode_hits(hit_file_stream(spark, _raw_path(base_dir), max_files))
+def _decoded_stream(spark: SparkSession, base_dir: str, source: DataFrame | None = None) -> DataFrame:
+    raw = source if source is not None else hit_file_stream(spark, _raw_path(base_dir))
+    return decode_hits(raw)
 
 
-def stream_host_window_counts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def stream_host_window_counts(spark: SparkSession, base_dir: str, target: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Hits per host in 5-minute event-time windows, 15 s lateness, closed windows appended."""
     target = target or new_run_dir(spark, "host_window_counts")
-    counts = window_counts(_decoded_stream(spark, base_dir), ["host"])
+    counts = window_counts(_decoded_stream(spark, base_dir, source), ["host"])
     run_to_completion(counts, f"{target}/_checkpoint", sink=batch_keyed_writer(f"{target}/sink"))
     return read_sink(spark, f"{target}/sink", ["window_start", "window_end", "host", "num_hits"], WINDOW_SCHEMA)
 
 
 def stream_host_referrer_window_counts(spark: SparkSession, base_dir: str,
-                                       target: str | None = None) -> DataFrame:
+                                       target: str | None = None,
+                                       source: DataFrame | None = None) -> DataFrame:
     """Hits per host and referrer in 5-minute windows, with its own checkpoint."""
     target = target or new_run_dir(spark, "host_referrer_window_counts")
-    counts = window_counts(_decoded_stream(spark, base_dir), ["host", "referrer"])
+    counts = window_counts(_decoded_stream(spark, base_dir, source), ["host", "referrer"])
     run_to_completion(counts, f"{target}/_checkpoint", sink=batch_keyed_writer(f"{target}/sink"))
     return read_sink(spark, f"{target}/sink", ["window_start", "window_end", "host", "referrer", "num_hits"],
                      WINDOW_SCHEMA.replace("host string,", "host string, referrer string,"))
 
 
-def stream_ip_sessions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def stream_ip_sessions(spark: SparkSession, base_dir: str, target: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Sessions per IP and host with a 5-minute inactivity gap, closed ones appended."""
     target = target or new_run_dir(spark, "ip_sessions")
-    decoded = _decoded_stream(spark, base_dir).where(F.col("ip").isNotNull())
+    decoded = _decoded_stream(spark, base_dir, source).where(F.col("ip").isNotNull())
     run_to_completion(sessions(decoded, ["ip", "host"]), f"{target}/_checkpoint",
                       sink=batch_keyed_writer(f"{target}/sink"))
     return read_sink(spark, f"{target}/sink", ["ip", "host", "session_start", "session_end", "num_events"],
@@ -109,11 +118,12 @@ def session_stats_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_stats(split_sessions(decoded, ["ip", "host"]), "host")
 
 
-def stream_json_publish(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def stream_json_publish(spark: SparkSession, base_dir: str, target: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Processed events published as JSON messages to a folder (exactly-once file sink)."""
     target = target or new_run_dir(spark, "published_events")
     ranges = _ranges(spark, base_dir)
-    messages = publish_messages(processed_events(_decoded_stream(spark, base_dir), ranges))
+    messages = publish_messages(processed_events(_decoded_stream(spark, base_dir, source), ranges))
     run_to_completion(messages, f"{target}/_checkpoint", fmt="text", path=f"{target}/messages")
     return spark.read.text(f"{target}/messages")
 
