@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from cumulus.functions.classify import quality_class
 from cumulus.operators.dimensions import scd2_backfill
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import open_snapshot_table, overwrite_table, period_exists, read_period
-from cumulus.sources.tables import read_table
+from cumulus.sources.sinks import (
+    open_snapshot_table,
+    overwrite_table,
+    period_exists,
+    read_period,
+    size_based_buckets,
+)
+from cumulus.sources.tables import read_table, table_path
 
 LAST_YEAR = 2022
 FILMS_TYPE = "array<struct<film:string,votes:int,rating:float,filmid:string>>"
@@ -79,7 +85,8 @@ def actors_year_snapshot(spark: SparkSession, base_dir: str, year: int = 2000,
     (partitioned by year, bucketed on actorid) and write ``year``'s partition."""
     target = target or new_run_dir(spark, "actors")
     films = _films(spark, base_dir)
-    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_year", "actorid", prefix="actors")
+    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_year", "actorid",
+                                size_based_buckets(spark, table_path(base_dir, "actor_films")), prefix="actors")
     if not period_exists(spark, table, "current_year", year - 1):
         overwrite_table(spark, actors_snapshot(films, year - 1), table)
     prev = (read_period(spark, table, "current_year", year - 1)

@@ -31,10 +31,11 @@ from cumulus.sources.sinks import (
     period_exists,
     read_latest_version,
     read_period,
+    size_based_buckets,
     write_partitions,
     write_version,
 )
-from cumulus.sources.tables import read_partition, read_table
+from cumulus.sources.tables import read_partition, read_table, table_path
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -74,7 +75,7 @@ def players_step(prev: DataFrame | None, facts: DataFrame, season: int) -> DataF
 
 
 def players_season_job(spark: SparkSession, facts: DataFrame, target: str, season: int,
-                       first: int = FIRST_SEASON) -> str:
+                       first: int = FIRST_SEASON, buckets: int | None = None) -> str:
     """Seasonal job: read the previous season's partition of the players table
     at ``target`` and write season ``season``; returns the table name.
 
@@ -83,7 +84,8 @@ def players_season_job(spark: SparkSession, facts: DataFrame, target: str, seaso
     started mid-history) is seeded with the one-pass backfill, which equals
     the chain of steps.
     """
-    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_season", "player_name", prefix="players")
+    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_season", "player_name", buckets,
+                                prefix="players")
     prev = None
     if season > first:
         if not period_exists(spark, table, "current_season", season - 1):
@@ -98,7 +100,8 @@ def players_season_snapshot(spark: SparkSession, base_dir: str, season: int = 20
                             target: str | None = None) -> DataFrame:
     """The players snapshot for ``season``, stored as that season's partition."""
     target = target or new_run_dir(spark, "players")
-    players_season_job(spark, _seasons(spark, base_dir), target, season)
+    players_season_job(spark, _seasons(spark, base_dir), target, season,
+                       buckets=size_based_buckets(spark, table_path(base_dir, "player_seasons")))
     return read_partition(spark, target, "current_season", season).select(*SNAPSHOT_COLUMNS)
 
 
@@ -177,8 +180,9 @@ def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SE
     target = target or new_run_dir(spark, "players_pipeline")
     snapshots, history_root = f"{target}/players", f"{target}/players_scd"
     facts = _seasons(spark, base_dir)
+    buckets = size_based_buckets(spark, table_path(base_dir, "player_seasons"))
     for season in range(first, last + 1):
-        table = players_season_job(spark, facts, snapshots, season, first)
+        table = players_season_job(spark, facts, snapshots, season, first, buckets)
         snapshot = read_period(spark, table, "current_season", season)
         history = read_latest_version(spark, history_root, SCD_SCHEMA)
         if history is None:

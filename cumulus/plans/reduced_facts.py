@@ -39,10 +39,11 @@ from cumulus.sources.sinks import (
     period_exists,
     read_latest_version,
     read_period,
+    size_based_buckets,
     write_partitions,
     write_version,
 )
-from cumulus.sources.tables import read_partition, read_table
+from cumulus.sources.tables import read_partition, read_table, table_path
 
 USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
@@ -58,13 +59,19 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "web_events")
 
 
+def _buckets(spark: SparkSession, base_dir: str) -> int:
+    """Bucket count of the stored state tables, sized from the hit log."""
+    return size_based_buckets(spark, table_path(base_dir, "web_events"))
+
+
 # ---------------------------------------------------------------- monthly user site hits
 
-def monthly_site_hits_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date) -> None:
+def monthly_site_hits_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
+                          buckets: int | None = None) -> None:
     """Daily job: read the D-1 snapshot (none on a month's first day) of the
     table at ``target`` -- partitioned by day, bucketed on user_id -- and
     write partition D.  A missing D-1 within the month is seeded in one pass."""
-    table = open_snapshot_table(spark, target, MONTHLY_HITS_DDL, "date_partition", "user_id",
+    table = open_snapshot_table(spark, target, MONTHLY_HITS_DDL, "date_partition", "user_id", buckets,
                                 prefix="monthly_user_site_hits")
     prev = None
     if day != month_start(day):
@@ -80,7 +87,7 @@ def monthly_site_hits_step(spark: SparkSession, base_dir: str, day: dt.date = dt
                            target: str | None = None) -> DataFrame:
     """The month-to-date hit arrays as of ``day``, stored as that day's partition."""
     target = target or new_run_dir(spark, "monthly_user_site_hits")
-    monthly_site_hits_day(spark, _hits(spark, base_dir), target, day)
+    monthly_site_hits_day(spark, _hits(spark, base_dir), target, day, _buckets(spark, base_dir))
     return read_partition(spark, target, "date_partition", day).select(*MONTHLY_HITS_COLUMNS)
 
 
@@ -124,10 +131,10 @@ def read_monthly_table(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
-                    metric: str = SITE_HITS) -> None:
+                    metric: str = SITE_HITS, buckets: int | None = None) -> None:
     """Upsert one day of a named per-user metric (row count) into its month."""
     month = _month_dir(target, day)
-    current = read_latest_version(spark, month, METRIC_SCHEMA, bucket_by="user_id")
+    current = read_latest_version(spark, month, METRIC_SCHEMA, bucket_by="user_id", buckets=buckets)
     day_values = (drop_null_keys(hits.where(in_period(F.col("event_time"), day, day)), USER)
                   .groupBy(*USER).agg(F.count(F.lit(1)).alias("value")))
     merged = upsert_day_arrays(current, day_values, USER, day, {"metric_array": "value"}, "float",
@@ -136,7 +143,7 @@ def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.d
         others = current.where(F.col("metric_name") != F.lit(metric))
         merged = others.unionByName(merged.select(*current.columns))
     write_version(spark, merged.select("user_id", "month_start", "metric_name", "metric_array"), month,
-                  bucket_by="user_id")
+                  bucket_by="user_id", buckets=buckets)
 
 
 ARRAY_METRIC_LOADS = ([dt.date(2023, 1, d) for d in range(1, 13)] + [dt.date(2023, 1, 5)]
@@ -145,12 +152,13 @@ ARRAY_METRIC_LOADS = ([dt.date(2023, 1, d) for d in range(1, 13)] + [dt.date(202
 
 
 def array_metrics_upsert(spark: SparkSession, base_dir: str, loads: list[dt.date] | None = None,
-                         target: str | None = None) -> DataFrame:
+                         target: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load days one by one (some again) into the site_hits metric arrays."""
     target = target or new_run_dir(spark, "array_metrics")
     hits = _hits(spark, base_dir)
+    buckets = buckets or _buckets(spark, base_dir)
     for day in loads or ARRAY_METRIC_LOADS:
-        load_metric_day(spark, hits, target, day)
+        load_metric_day(spark, hits, target, day, buckets=buckets)
     return read_monthly_table(spark, target)
 
 
@@ -201,10 +209,11 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
     staged = f"{target}/_daily"
     write_partitions(host_daily_values(_hits(spark, base_dir), first, last), staged, ["day"])
     loaded = set(list_partition_values(spark, staged, "day"))
+    buckets = _buckets(spark, base_dir)
     day = first
     while day <= last:
         month = _month_dir(f"{target}/table", day)
-        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
+        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host", buckets=buckets)
         if day.isoformat() in loaded:
             values = read_partition(spark, staged, "day", day,
                                     "host string, hits bigint, visitors bigint, day date")
@@ -214,6 +223,6 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
                                    {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
                                    full_month=True)
         write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
-                      bucket_by="host")
+                      bucket_by="host", buckets=buckets)
         day += ONE_DAY
     return read_monthly_table(spark, f"{target}/table")

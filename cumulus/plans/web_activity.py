@@ -37,9 +37,10 @@ from cumulus.sources.sinks import (
     partition_exists,
     period_exists,
     read_period,
+    size_based_buckets,
     write_partitions,
 )
-from cumulus.sources.tables import read_partition, read_table
+from cumulus.sources.tables import read_partition, read_table, table_path
 
 PERIOD_START = dt.date(2023, 1, 1)
 PERIOD_END = dt.date(2023, 3, 31)
@@ -58,6 +59,11 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "web_events")
 
 
+def _buckets(spark: SparkSession, base_dir: str) -> int:
+    """Bucket count of the snapshot tables, sized from the hit log."""
+    return size_based_buckets(spark, table_path(base_dir, "web_events"))
+
+
 def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits per user and calendar day: the fact every cumulative job starts from."""
     return daily_activity(_hits(spark, base_dir), USER, "event_time")
@@ -66,7 +72,7 @@ def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- users_cumulated
 
 def users_cumulated_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
-                        start: dt.date = PERIOD_START) -> None:
+                        start: dt.date = PERIOD_START, buckets: int | None = None) -> None:
     """Daily job: read the D-1 snapshot of the table at ``target`` and write
     partition D.
 
@@ -76,7 +82,8 @@ def users_cumulated_day(spark: SparkSession, hits: DataFrame, target: str, day:
     mid-period) it is seeded with the one-pass snapshot, which equals the
     chain of steps up to D-1.
     """
-    table = open_snapshot_table(spark, target, USERS_CUMULATED_DDL, "date", "user_id", prefix="users_cumulated")
+    table = open_snapshot_table(spark, target, USERS_CUMULATED_DDL, "date", "user_id", buckets,
+                                prefix="users_cumulated")
     prev = None
     if day > start:
         yesterday = day - ONE_DAY
@@ -92,7 +99,7 @@ def users_cumulated_step(spark: SparkSession, base_dir: str, day: dt.date = dt.d
                          start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
     """Advance the cumulative users table to ``day`` and return that snapshot."""
     target = target or new_run_dir(spark, "users_cumulated")
-    users_cumulated_day(spark, _hits(spark, base_dir), target, day, start)
+    users_cumulated_day(spark, _hits(spark, base_dir), target, day, start, _buckets(spark, base_dir))
     return read_partition(spark, target, "date", day).select(*USERS_CUMULATED_COLUMNS)
 
 
@@ -123,8 +130,8 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     target = target or new_run_dir(spark, "users_cumulated_replay")
     staged = f"{target}/_active_days"
     snapshots = f"{target}/users_cumulated"
-    table = open_snapshot_table(spark, snapshots, USERS_CUMULATED_DDL, "date", "user_id", buckets,
-                                prefix="users_cumulated")
+    table = open_snapshot_table(spark, snapshots, USERS_CUMULATED_DDL, "date", "user_id",
+                                buckets or _buckets(spark, base_dir), prefix="users_cumulated")
     if not list_partition_values(spark, staged, "day"):
         write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", start, end),
                          staged, ["day"])
@@ -181,7 +188,7 @@ def daily_user_activity_run(spark: SparkSession, base_dir: str, day: dt.date = P
     target = target or new_run_dir(spark, "daily_user_activity")
     users, bits_path, metrics_path = (f"{target}/users_cumulated", f"{target}/user_datelist_int",
                                       f"{target}/user_activity_metrics")
-    users_cumulated_day(spark, _hits(spark, base_dir), users, day, start)
+    users_cumulated_day(spark, _hits(spark, base_dir), users, day, start, _buckets(spark, base_dir))
     bits = datelist_bits(read_partition(spark, users, "date", day), day)
     write_partitions(bits, bits_path, ["date"])
     metrics = bits_to_metrics(read_partition(spark, bits_path, "date", day)).withColumn("date", F.lit(day))
@@ -229,11 +236,11 @@ def host_cumulated(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END
 # ---------------------------------------------------------------- growth accounting
 
 def growth_accounting_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
-                          start: dt.date = PERIOD_START) -> None:
+                          start: dt.date = PERIOD_START, buckets: int | None = None) -> None:
     """Daily job: read the D-1 state of the table at ``target`` (partitioned by
     day, bucketed on user_id) and write partition D, seeding D-1 in one pass
     when the table starts mid-period."""
-    table = open_snapshot_table(spark, target, GROWTH_DDL, "date", "user_id", prefix="users_growth")
+    table = open_snapshot_table(spark, target, GROWTH_DDL, "date", "user_id", buckets, prefix="users_growth")
     prev = None
     if day > start:
         yesterday = day - ONE_DAY
@@ -250,7 +257,7 @@ def growth_accounting_step(spark: SparkSession, base_dir: str, day: dt.date = dt
                            start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
     """Advance the growth-accounting table to ``day`` and return that day's states."""
     target = target or new_run_dir(spark, "users_growth_accounting")
-    growth_accounting_day(spark, _hits(spark, base_dir), target, day, start)
+    growth_accounting_day(spark, _hits(spark, base_dir), target, day, start, _buckets(spark, base_dir))
     return read_partition(spark, target, "date", day).select(*GROWTH_COLUMNS)
 
 

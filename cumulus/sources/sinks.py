@@ -76,7 +76,8 @@ def next_version_path(spark: SparkSession, root: str) -> str:
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str,
-                  partition_cols: Sequence[str] = (), bucket_by: str | None = None) -> str:
+                  partition_cols: Sequence[str] = (), bucket_by: str | None = None,
+                  buckets: int | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path.
 
     A version is complete once its ``_SUCCESS`` marker exists, so readers never
@@ -87,7 +88,7 @@ def write_version(spark: SparkSession, df: DataFrame, root: str,
     """
     path = next_version_path(spark, root)
     if bucket_by:
-        buckets = _table_buckets(spark, root, None)
+        buckets = _table_buckets(spark, root, buckets)
         (df.write.mode("errorifexists").format("parquet").option("path", path)
            .bucketBy(buckets, bucket_by).saveAsTable(_version_table(path)))
         return path
@@ -103,7 +104,7 @@ def _version_table(path: str) -> str:
 
 
 def read_latest_version(spark: SparkSession, root: str, schema: StructType | str | None = None,
-                        bucket_by: str | None = None) -> DataFrame | None:
+                        bucket_by: str | None = None, buckets: int | None = None) -> DataFrame | None:
     """The newest complete version under ``root`` (None when there is none).
 
     Versions written with ``bucket_by`` are read through their catalog table
@@ -118,7 +119,7 @@ def read_latest_version(spark: SparkSession, root: str, schema: StructType | str
         name = _version_table(path)
         if not spark.catalog.tableExists(name):
             create_table(spark, name, schema, path, bucket_by=bucket_by,
-                         buckets=_table_buckets(spark, root, None))
+                         buckets=_table_buckets(spark, root, buckets))
         return spark.table(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
@@ -277,6 +278,22 @@ def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col:
     return name
 
 
+BYTES_PER_BUCKET = 64 * 1024 * 1024
+
+
+def size_based_buckets(spark: SparkSession, input_path: str,
+                       bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """A bucket count for a table derived from ``input_path``: one bucket per
+    ``bytes_per_bucket`` of input, at most the session's shuffle partitions
+    (the planner keeps a bucketed layout only when it has at least that many
+    buckets, which large inputs reach).  Small inputs get few buckets and few
+    files instead of one file per shuffle partition."""
+    fs, path = _fs_path(spark, input_path)
+    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, -(-size // bytes_per_bucket)))
+
+
 def _table_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
     """The bucket count of the table at ``path``: fixed when the table is
     first opened and kept in a hidden ``_buckets`` file beside its data, so a

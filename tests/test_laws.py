@@ -149,7 +149,7 @@ def test_replay_reads_yesterday_in_place(spark, base):
 
     from cumulus.operators.activity import datelist_step
     target = tempfile.mkdtemp(prefix="replay-plan-")
-    web_activity.users_cumulated_replay(spark, base, end=D(2023, 1, 3), target=target)
+    web_activity.users_cumulated_replay(spark, base, end=D(2023, 1, 3), target=target, buckets=8)
     snapshots = f"{target}/users_cumulated"
     table = "users_cumulated_" + hashlib.sha1(snapshots.encode()).hexdigest()[:16]
     prev = spark.table(table).where(F.col("date") == F.lit(D(2023, 1, 3)))
@@ -164,7 +164,8 @@ def test_upsert_reads_the_stored_month_in_place(spark, base):
     from cumulus.sources.sinks import read_latest_version
 
     target = tempfile.mkdtemp(prefix="am-plan-")
-    reduced_facts.array_metrics_upsert(spark, base, loads=[D(2023, 1, 1), D(2023, 1, 2)], target=target)
+    reduced_facts.array_metrics_upsert(spark, base, loads=[D(2023, 1, 1), D(2023, 1, 2)], target=target,
+                                       buckets=8)
     month = f"{target}/month=2023-01-01"
     current = read_latest_version(spark, month, reduced_facts.METRIC_SCHEMA, bucket_by="user_id")
     day_values = (read_table(spark, base, "web_events").where(F.col("user_id").isNotNull())
