@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         raise ValueError(f"length must be at least {WINDOW + GRAM}")
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks, buckets = 4 * tasks, 2 * tasks
+    chunks, buckets = 2 * tasks, tasks
     others = [c for c in docs.columns if c not in (text, spans)]
     chunk_col = "_chunk"
     while chunk_col in docs.columns:
