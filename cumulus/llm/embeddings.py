@@ -59,26 +59,36 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks"))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("id")
+        part = part.sort_values(["pair", "id"], ignore_index=True)
         ids, copies, own = (part[c].to_numpy(np.int64) for c in ("id", "copies", "own"))
-        table, crossed = int(part["hash_table"].iloc[0]), part["low"].iloc[0] != part["high"].iloc[0]
-        unit = np.stack(part["vector"].to_numpy())
-        unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-        unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
-        earlier = np.stack(part["buckets"].to_numpy())[:, :table]
         roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for start in range(0, len(ids), 64):
-            a, b = np.nonzero(unit[start:start + 64] @ unit[start:].T >= min_cosine)
-            a, b = a[b > a] + start, b[b > a] + start
-            # A pair counts in the first table it shares a bucket of, and in one pair of blocks.
-            new = ~(earlier[a] == earlier[b]).any(axis=1) & ((own[a] != own[b]) | (not crossed))
-            a, b = a[new], b[new]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            merge_links(roots, a, b)
-        return pd.DataFrame({"id": ids, "links": links, "root": ids[find_roots(roots, roots)]})[links > 0]
+        bounds = np.flatnonzero(np.diff(part["pair"].to_numpy(), prepend=part["pair"].iloc[0] - 1, append=part["pair"].iloc[-1] + 1))
+        for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
+            if end - first < 2:
+                continue
+            same = part.iloc[first:end]
+            table, crossed = same["hash_table"].iat[0], same["low"].iat[0] != same["high"].iat[0]
+            unit = np.stack(same["vector"].to_numpy())
+            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+            unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+            earlier = np.stack(same["buckets"].to_numpy())[:, :table]
+            for start in range(0, end - first, 64):
+                a, b = np.nonzero(unit[start:start + 64] @ unit[start:].T >= min_cosine)
+                a, b = a[b > a] + start, b[b > a] + start
+                # A pair counts in the first table it shares a bucket of, and in one pair of blocks.
+                new = ~(earlier[a] == earlier[b]).any(axis=1)
+                a, b = a[new] + first, b[new] + first
+                if crossed:
+                    a, b = a[own[a] != own[b]], b[own[a] != own[b]]
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                merge_links(roots, a, b)
+        return pd.DataFrame({"id": ids, "links": links, "root": ids[find_roots(roots, np.arange(len(ids)))]})[links > 0]
 
-    found = dealt.groupBy(*key, "low", "high").applyInPandas(compare, "id long, links long, root long").checkpoint()
+    # Many small buckets share a call; ``pair`` tells them apart.
+    tasks = 8 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (dealt.withColumn("pair", F.xxhash64(*key, "low", "high")).withColumn("task", F.pmod("pair", F.lit(tasks)))
+             .groupBy("task").applyInPandas(compare, "id long, links long, root long").checkpoint())
     components = connected_components(found, "id", "root")
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = (classes.join(counted, "id", "left").join(components, F.col("id") == F.col("node"), "left")

@@ -62,21 +62,25 @@ def _hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Colum
     """
     least, most = F.greatest(F.lit(0), drawn + marked - total), F.least(drawn, marked)
     mode = F.least(most, F.greatest(least, F.floor((drawn + 1) * (marked + 1) / (total + 2))))
-    up = F.when(most > mode, F.sequence(mode, most - 1)).otherwise(F.array().cast("array<bigint>"))
-    down = F.when(least < mode, F.sequence(mode, least + 1)).otherwise(F.array().cast("array<bigint>"))
+    none = F.array().cast("array<bigint>")
+    counts = F.concat(F.when(most > mode, F.sequence(mode + 1, most)).otherwise(none),
+                      F.when(least < mode, F.sequence(mode - 1, least)).otherwise(none))
 
-    def higher(k):
+    def ratio(k):
+        """Probability of k + 1 hits over that of k."""
         return (marked - k) * (drawn - k) / ((k + 1) * (total - marked - drawn + k + 1)).cast("double")
 
     def walk(aim):
-        start = F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), mode.alias("found"))
+        # The state holds what every step needs, so nothing is worked out again for each.
+        start = F.struct(F.lit(1.0).alias("p"), F.lit(1.0).alias("sum"), mode.alias("found"), mode.alias("mode"), aim.alias("aim"))
 
-        def step(a, p, k):
-            return F.struct(p.alias("p"), (a["sum"] + p).alias("sum"), F.when(a["sum"] < aim, k).otherwise(a["found"]).alias("found"))
+        def step(a, k):
+            p = F.when(k > a["mode"], a["p"] * ratio(k - 1)).otherwise(F.when(k == a["mode"] - 1, F.lit(1.0)).otherwise(a["p"]) / ratio(k))
+            return F.element_at(F.transform(F.array(p), lambda p: F.struct(
+                p.alias("p"), (a["sum"] + p).alias("sum"), F.when(a["sum"] < a["aim"], k).otherwise(a["found"]).alias("found"),
+                a["mode"].alias("mode"), a["aim"].alias("aim"))), 1)
 
-        top = F.aggregate(up, start, lambda a, k: step(a, a["p"] * higher(k), k + 1))
-        again = F.struct(F.lit(1.0).alias("p"), top["sum"].alias("sum"), top["found"].alias("found"))
-        return F.aggregate(down, again, lambda a, k: step(a, a["p"] / higher(k - 1), k - 1))
+        return F.aggregate(counts, start, step)
 
     return walk(uniform * walk(F.lit(0.0))["sum"])["found"]
 
