@@ -145,8 +145,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
         d["shard"].alias("shard"), F.xxhash64(F.lit(seed), d["shard"], d["pass"], F.col(names[id_col])).alias("place"),
         F.round(d["share"] * F.col("size")).cast("long").alias("words")))
     return (rows.join(plan, ["source_key", "block"])
-            .select(*[F.col(n).alias(c) for c, n in names.items()],
-                    F.struct("size", "source_size", "target", F.filter(taken, lambda d: d["words"] > 0).alias("draws")).alias("mix")))
+            .select(*names.values(), F.struct("size", "source_size", "target", F.filter(taken, lambda d: d["words"] > 0).alias("draws")).alias("mix"))
+            .select(*[F.col(n).alias(c) for c, n in names.items()], "mix"))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
