@@ -111,6 +111,7 @@ def upsert_day_arrays(table: DataFrame | None, day_values: DataFrame, keys: Sequ
     pos = (day - first).days + 1
     match = match or {}
     cur = day_values.select(*keys, *[F.col(v).alias(f"_v_{a}") for a, v in arrays.items()])
+    pos_last = pos
     if table is None:
         merged = cur
         for a in arrays:
@@ -119,12 +120,16 @@ def upsert_day_arrays(table: DataFrame | None, day_values: DataFrame, keys: Sequ
         cond = F.col("month_start") == F.lit(first)
         for k, v in match.items():
             cond = cond & (F.col(k) == F.lit(v))
-        merged = table.where(cond).select(*keys, *arrays).join(cur, list(keys), "full")
+        month = table.where(cond)
+        # A key first seen on a reloaded earlier day still gets an element for every day loaded.
+        loaded = month.agg(*[F.max(F.size(a)) for a in arrays]).first()
+        pos_last = max([pos, *(n for n in loaded if n)])
+        merged = month.select(*keys, *arrays).join(cur, list(keys), "full")
     zero = F.lit(0).cast(element_type)
     out = []
     for a in arrays:
         old = F.coalesce(F.col(a), F.array().cast(f"array<{element_type}>"))
-        length = F.lit((month_end(day) - first).days + 1) if full_month else F.greatest(F.size(old), F.lit(pos))
+        length = F.lit((month_end(day) - first).days + 1) if full_month else F.lit(pos_last)
         new_value = F.coalesce(F.col(f"_v_{a}").cast(element_type), zero)
         out.append(F.transform(F.sequence(F.lit(1), length), _put(old, new_value, pos, zero)).alias(a))
     return merged.select(*keys, F.lit(first).alias("month_start"),

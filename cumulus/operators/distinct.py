@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                    rsd: float = 0.02, exact_below: int = 100, margin: float = 2.0) -> DataFrame:
+                    rsd: float = 0.01, exact_below: int = 100, margin: float = 2.0) -> DataFrame:
     """Distinct ``value`` per group: a HyperLogLog++ estimate (relative standard
     deviation ``rsd``), replaced by the exact count for small groups.
 

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.classify import quality_class
-from cumulus.operators.dimensions import scd2_backfill
+from cumulus.operators.dimensions import scd2_backfill, scd2_incremental
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     open_snapshot_table,
     overwrite_table,
     period_exists,
+    read_latest_version,
     read_period,
-    size_based_buckets,
+    write_version,
 )
-from cumulus.sources.tables import read_table, table_path
+from cumulus.sources.tables import read_table
 
 LAST_YEAR = 2022
 FILMS_TYPE = "array<struct<film:string,votes:int,rating:float,filmid:string>>"
@@ -85,8 +86,7 @@ def actors_year_snapshot(spark: SparkSession, base_dir: str, year: int = 2000,
     (partitioned by year, bucketed on actorid) and write ``year``'s partition."""
     target = target or new_run_dir(spark, "actors")
     films = _films(spark, base_dir)
-    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_year", "actorid",
-                                size_based_buckets(spark, table_path(base_dir, "actor_films")), prefix="actors")
+    table = open_snapshot_table(spark, target, SNAPSHOT_DDL, "current_year", "actorid", prefix="actors")
     if not period_exists(spark, table, "current_year", year - 1):
         overwrite_table(spark, actors_snapshot(films, year - 1), table)
     prev = (read_period(spark, table, "current_year", year - 1)
@@ -120,3 +120,20 @@ def actors_history_scd(spark: SparkSession, base_dir: str, end: int = LAST_YEAR,
                             "start_year", "end_year", "current_year", end).select(*SCD_COLUMNS)
     history.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def actors_history_incremental(spark: SparkSession, base_dir: str, year: int = 2022, target: str | None = None) -> DataFrame:
+    """Yearly job: advance the last stored version of the actors' history by ``year``'s snapshot.
+
+    A table without a version yet is started with the one-pass history up to
+    the year before.
+    """
+    target, films = target or new_run_dir(spark, "actors_history"), _films(spark, base_dir)
+    tracked, names = ["quality_class", "is_active"], ("start_year", "end_year", "current_year")
+    if read_latest_version(spark, target) is None:
+        before = actor_yearly_states(films, year - 1)
+        write_version(spark, scd2_backfill(before, ["actorid"], "current_year", tracked, *names, year - 1).select(*SCD_COLUMNS), target)
+    snapshot = actors_snapshot(films, year).select("actorid", *tracked)
+    advanced = scd2_incremental(read_latest_version(spark, target), snapshot, ["actorid"], year, tracked, *names)
+    write_version(spark, advanced.select(*SCD_COLUMNS), target)
+    return read_latest_version(spark, target)

@@ -26,7 +26,7 @@ from cumulus.operators.graph import (
 )
 from cumulus.plans.games import box_scores, games, played_games
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import rename_path, write_partitions
+from cumulus.sources.sinks import latest_version, publish_version, write_partitions
 from cumulus.sources.tables import read_partition, read_table
 
 VERTEX_TYPES = ["team", "player", "game"]
@@ -149,7 +149,7 @@ def graph_violations(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def graph_build(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the whole graph: stage both tables, verify keys and domains on the
-    staged files, then publish them by renaming the staging folder.
+    staged files, then publish them as the next version of the graph.
 
     Nothing is published when a check fails, and the checks read the staged
     files rather than recomputing the graph.
@@ -171,11 +171,10 @@ def graph_build(spark: SparkSession, base_dir: str, target: str | None = None) -
     problems = graph_violations(staged_v, staged_e).limit(10).collect()
     if problems:
         raise ValueError(f"graph not published, checks failed: {problems}")
-    published = f"{target}/published"
-    rename_path(spark, staging, published)
+    published = publish_version(spark, staging, target)
     return spark.read.parquet(f"{published}/vertices").select(*VERTEX_COLUMNS)
 
 
 def graph_edges(spark: SparkSession, graph_root: str) -> DataFrame:
-    """The published edges table of a graph built by ``graph_build``."""
-    return spark.read.parquet(f"{graph_root}/published/edges").select(*EDGE_COLUMNS)
+    """The latest edges table of a graph built by ``graph_build``."""
+    return spark.read.parquet(f"{graph_root}/v={latest_version(spark, graph_root)}/edges").select(*EDGE_COLUMNS)

@@ -17,17 +17,18 @@ WEB_EVENT_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_t
 
 
 def write_events_by_date(events: DataFrame, target: str,
-                         dates: Sequence[dt.date] | None = None) -> None:
+                         dates: Sequence[dt.date] | None = None, files_per_date: int = 4) -> None:
     """Store hits partitioned by event date.
 
     With ``dates`` only those days are (re)written; every other date folder
-    stays untouched (dynamic partition overwrite).  No shuffle: each task
-    writes the dates it holds, and day-bounded readers prune to their folders.
+    stays untouched (dynamic partition overwrite).  Rows are dealt by date
+    and a hash first, so a date has at most ``files_per_date`` files however many
+    tasks read the log, and day-bounded readers prune to their folders.
     """
     df = events.withColumn("event_date", F.to_date("event_time"))
     if dates is not None:
         df = df.where(F.col("event_date").isin(list(dates)))
-    write_partitions(df, target, ["event_date"])
+    write_partitions(df, target, ["event_date"], files_per_date)
 
 
 def events_date_partitioned_write(spark: SparkSession, base_dir: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.analytics import top_one
 from cumulus.session import new_run_dir
-from cumulus.sources.sinks import file_stats, write_bucketed, write_sorted
+from cumulus.sources.sinks import file_stats, save_as_table, write_bucketed, write_sorted
 from cumulus.sources.tables import read_table
 
 BUCKETS = 16
@@ -180,3 +180,24 @@ def sorted_layout_comparison(spark: SparkSession, base_dir: str, target: str | N
     """
     target = target or new_run_dir(spark, "layout_comparison")
     return compare_layouts(spark, player_rows(spark, base_dir), target, LAYOUTS)
+
+
+def match_monthly_dashboard(spark: SparkSession, base_dir: str, target: str | None = None,
+                            table: str = "match_dashboard") -> DataFrame:
+    """Matches, mean length, active and new players per month and game mode, saved as a dashboard table."""
+    parts = [F.split("match_duration", ":")[i].cast("double") for i in range(3)]
+    done = (read_table(spark, base_dir, "matches").where("completion_date IS NOT NULL")
+            .select("match_id", F.trunc("completion_date", "month").alias("month_start"), (parts[0] * 60 + parts[1] + parts[2] / 60).alias("minutes"),
+                    F.explode(F.array(F.coalesce("game_mode", F.lit("unknown")), F.lit("(overall)"))).alias("game_mode")).distinct())
+    key = ["month_start", "game_mode"]
+    lengths = done.groupBy(*key).agg(F.count_distinct("match_id").alias("num_matches"), F.avg("minutes").alias("avg_minutes"))
+    players = (_trim_tag(read_table(spark, base_dir, "match_details")).select("match_id", "player_gamertag").distinct()
+               .join(done, "match_id").select(*key, "player_gamertag").distinct())
+    active = players.groupBy(*key).agg(F.count("*").alias("active_players"))
+    new = (players.groupBy("game_mode", "player_gamertag").agg(F.min("month_start").alias("month_start"))
+           .groupBy(*key).agg(F.count("*").alias("new_players")))
+    none = F.lit(0).cast("bigint")
+    report = (lengths.join(active, key, "left").join(new, key, "left")
+              .withColumns({c: F.coalesce(c, none) for c in ("active_players", "new_players")}))
+    save_as_table(report, table, target or new_run_dir(spark, "match_dashboard"))
+    return spark.table(table)

@@ -25,17 +25,15 @@ from cumulus.operators.dimensions import (
 )
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
-    files_per_partition,
+    backfill_snapshot_table,
     open_snapshot_table,
     overwrite_table,
     period_exists,
     read_latest_version,
     read_period,
-    size_based_buckets,
-    write_partitions,
     write_version,
 )
-from cumulus.sources.tables import read_partition, read_table, table_path
+from cumulus.sources.tables import read_partition, read_table
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -100,18 +98,17 @@ def players_season_snapshot(spark: SparkSession, base_dir: str, season: int = 20
                             target: str | None = None) -> DataFrame:
     """The players snapshot for ``season``, stored as that season's partition."""
     target = target or new_run_dir(spark, "players")
-    players_season_job(spark, _seasons(spark, base_dir), target, season,
-                       buckets=size_based_buckets(spark, table_path(base_dir, "player_seasons")))
+    players_season_job(spark, _seasons(spark, base_dir), target, season)
     return read_partition(spark, target, "current_season", season).select(*SNAPSHOT_COLUMNS)
 
 
 def players_backfill(spark: SparkSession, base_dir: str, end: int = LAST_SEASON,
-                     target: str | None = None) -> DataFrame:
+                     target: str | None = None, buckets: int | None = None) -> DataFrame:
     """Every season's snapshot in one pass, one partition per season."""
     target = target or new_run_dir(spark, "players")
-    write_partitions(players_snapshots(_seasons(spark, base_dir), end), target, ["current_season"],
-                     files_per_partition(spark, end - FIRST_SEASON + 1))
-    return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
+    table = backfill_snapshot_table(spark, players_snapshots(_seasons(spark, base_dir), end), target, SNAPSHOT_DDL,
+                                    "current_season", "player_name", buckets, prefix="players")
+    return spark.table(table).where(F.col("current_season") <= end).select(*SNAPSHOT_COLUMNS)
 
 
 def players_scd(snapshots: DataFrame, current: int) -> DataFrame:
@@ -180,9 +177,8 @@ def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SE
     target = target or new_run_dir(spark, "players_pipeline")
     snapshots, history_root = f"{target}/players", f"{target}/players_scd"
     facts = _seasons(spark, base_dir)
-    buckets = size_based_buckets(spark, table_path(base_dir, "player_seasons"))
     for season in range(first, last + 1):
-        table = players_season_job(spark, facts, snapshots, season, first, buckets)
+        table = players_season_job(spark, facts, snapshots, season, first)
         snapshot = read_period(spark, table, "current_season", season)
         history = read_latest_version(spark, history_root, SCD_SCHEMA)
         if history is None:
@@ -192,3 +188,22 @@ def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SE
                                         "start_season", "end_season", "current_season")
         write_version(spark, advanced.select(*SCD_COLUMNS), history_root)
     return read_latest_version(spark, history_root, SCD_SCHEMA)
+
+
+def points_by_class_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-score points per season and the scoring class each player held in that season.
+
+    The type-2 history has a few rows a player and at most one for a season,
+    so the join on name and season range neither drops nor doubles a box score.
+    """
+    history = (players_scd(players_snapshots(_seasons(spark, base_dir), LAST_SEASON), LAST_SEASON)
+               .select("player_name", "scoring_class", "start_season", "end_season"))
+    seasons = read_table(spark, base_dir, "games").select("game_id", "season").distinct()
+    scores = (read_table(spark, base_dir, "game_details").distinct().where(F.col("pts").isNotNull())
+              .select("game_id", "player_id", "player_name", "pts").join(seasons, "game_id"))
+    in_force = ((scores["player_name"] == history["player_name"])
+                & F.col("season").between(F.col("start_season"), F.col("end_season")))
+    return (scores.join(history, in_force, "left").groupBy("season", "scoring_class")
+            .agg(F.count_distinct("player_id").alias("num_players"), F.count("*").alias("appearances"),
+                 F.sum("pts").cast("double").alias("total_points"))
+            .withColumn("points_per_game", F.col("total_points") / F.col("appearances")))

@@ -39,11 +39,10 @@ from cumulus.sources.sinks import (
     period_exists,
     read_latest_version,
     read_period,
-    size_based_buckets,
     write_partitions,
     write_version,
 )
-from cumulus.sources.tables import read_partition, read_table, table_path
+from cumulus.sources.tables import read_partition, read_table
 
 USER = ["user_id"]
 ONE_DAY = dt.timedelta(days=1)
@@ -59,12 +58,6 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "web_events")
 
 
-def _buckets(spark: SparkSession, base_dir: str) -> int:
-    """Bucket count of the stored state tables, sized from the hit log."""
-    return size_based_buckets(spark, table_path(base_dir, "web_events"))
-
-
-# ---------------------------------------------------------------- monthly user site hits
 
 def monthly_site_hits_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
                           buckets: int | None = None) -> None:
@@ -87,7 +80,7 @@ def monthly_site_hits_step(spark: SparkSession, base_dir: str, day: dt.date = dt
                            target: str | None = None) -> DataFrame:
     """The month-to-date hit arrays as of ``day``, stored as that day's partition."""
     target = target or new_run_dir(spark, "monthly_user_site_hits")
-    monthly_site_hits_day(spark, _hits(spark, base_dir), target, day, _buckets(spark, base_dir))
+    monthly_site_hits_day(spark, _hits(spark, base_dir), target, day)
     return read_partition(spark, target, "date_partition", day).select(*MONTHLY_HITS_COLUMNS)
 
 
@@ -156,7 +149,6 @@ def array_metrics_upsert(spark: SparkSession, base_dir: str, loads: list[dt.date
     """Load days one by one (some again) into the site_hits metric arrays."""
     target = target or new_run_dir(spark, "array_metrics")
     hits = _hits(spark, base_dir)
-    buckets = buckets or _buckets(spark, base_dir)
     for day in loads or ARRAY_METRIC_LOADS:
         load_metric_day(spark, hits, target, day, buckets=buckets)
     return read_monthly_table(spark, target)
@@ -170,19 +162,25 @@ def metric_arrays(hits: DataFrame, first: dt.date, last: dt.date, metric: str =
                          F.lit(metric).alias("metric_name"), "metric_array")
 
 
-def array_metrics_daily(spark: SparkSession, base_dir: str,
-                        last: dt.date = dt.date(2023, 1, 20)) -> DataFrame:
-    """Per metric and calendar day, the sum over users of that day's position."""
-    table = metric_arrays(_hits(spark, base_dir), month_start(last), last)
-    return positional_sums(table, ["metric_name"], "metric_array", "month_start", "metric_date",
-                           "total", out_type="double")
+def stored_metric_arrays(spark: SparkSession, base_dir: str, target: str | None, last: dt.date) -> DataFrame:
+    """The upserted metric table at ``target``; without one, a new table filled in one pass up to ``last``."""
+    if target is None:
+        target = new_run_dir(spark, "array_metrics")
+        write_version(spark, metric_arrays(_hits(spark, base_dir), month_start(last), last), _month_dir(target, last), bucket_by="user_id")
+    return read_monthly_table(spark, target)
+
+
+def array_metrics_daily(spark: SparkSession, base_dir: str, last: dt.date = dt.date(2023, 1, 20),
+                        target: str | None = None) -> DataFrame:
+    """Per metric and calendar day, the sum over users of that day's position in the stored arrays."""
+    return positional_sums(stored_metric_arrays(spark, base_dir, target, last), ["metric_name"], "metric_array", "month_start",
+                           "metric_date", "total", out_type="double")
 
 
-def array_metric_lengths(spark: SparkSession, base_dir: str,
-                         last: dt.date = dt.date(2023, 1, 20)) -> DataFrame:
-    """Histogram of metric array lengths per metric."""
-    table = metric_arrays(_hits(spark, base_dir), month_start(last), last)
-    return check_array_lengths(table, ["metric_name"], "metric_array")
+def array_metric_lengths(spark: SparkSession, base_dir: str, last: dt.date = dt.date(2023, 1, 20),
+                         target: str | None = None) -> DataFrame:
+    """Histogram of stored metric array lengths per metric; more than one length means misaligned days."""
+    return check_array_lengths(stored_metric_arrays(spark, base_dir, target, last), ["metric_name"], "metric_array")
 
 
 # ---------------------------------------------------------------- host activity
@@ -209,11 +207,10 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
     staged = f"{target}/_daily"
     write_partitions(host_daily_values(_hits(spark, base_dir), first, last), staged, ["day"])
     loaded = set(list_partition_values(spark, staged, "day"))
-    buckets = _buckets(spark, base_dir)
     day = first
     while day <= last:
         month = _month_dir(f"{target}/table", day)
-        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host", buckets=buckets)
+        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
         if day.isoformat() in loaded:
             values = read_partition(spark, staged, "day", day,
                                     "host string, hits bigint, visitors bigint, day date")
@@ -223,6 +220,6 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
                                    {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
                                    full_month=True)
         write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
-                      bucket_by="host", buckets=buckets)
+                      bucket_by="host")
         day += ONE_DAY
     return read_monthly_table(spark, f"{target}/table")

@@ -12,6 +12,7 @@ joins yesterday's snapshot without shuffling it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from cumulus.operators.activity import (
     date_spine,
     datelist_backfill,
     datelist_map_snapshot,
+    datelist_map_step,
     datelist_snapshot,
     datelist_step,
     pair_active_days,
@@ -30,17 +32,16 @@ from cumulus.operators.activity import (
 from cumulus.operators.growth import growth_backfill, growth_step, retention_curve
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
-    files_per_partition,
+    backfill_snapshot_table,
     list_partition_values,
     open_snapshot_table,
     overwrite_table,
     partition_exists,
     period_exists,
     read_period,
-    size_based_buckets,
     write_partitions,
 )
-from cumulus.sources.tables import read_partition, read_table, table_path
+from cumulus.sources.tables import read_partition, read_table
 
 PERIOD_START = dt.date(2023, 1, 1)
 PERIOD_END = dt.date(2023, 3, 31)
@@ -59,11 +60,6 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "web_events")
 
 
-def _buckets(spark: SparkSession, base_dir: str) -> int:
-    """Bucket count of the snapshot tables, sized from the hit log."""
-    return size_based_buckets(spark, table_path(base_dir, "web_events"))
-
-
 def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits per user and calendar day: the fact every cumulative job starts from."""
     return daily_activity(_hits(spark, base_dir), USER, "event_time")
@@ -99,18 +95,17 @@ def users_cumulated_step(spark: SparkSession, base_dir: str, day: dt.date = dt.d
                          start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
     """Advance the cumulative users table to ``day`` and return that snapshot."""
     target = target or new_run_dir(spark, "users_cumulated")
-    users_cumulated_day(spark, _hits(spark, base_dir), target, day, start, _buckets(spark, base_dir))
+    users_cumulated_day(spark, _hits(spark, base_dir), target, day, start)
     return read_partition(spark, target, "date", day).select(*USERS_CUMULATED_COLUMNS)
 
 
 def users_cumulated_backfill(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
-                             end: dt.date = PERIOD_END, target: str | None = None) -> DataFrame:
+                             end: dt.date = PERIOD_END, target: str | None = None, buckets: int | None = None) -> DataFrame:
     """All daily snapshots of the period in one plan, one partition per date."""
     target = target or new_run_dir(spark, "users_cumulated")
     snaps = datelist_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    write_partitions(snaps.select(*USERS_CUMULATED_COLUMNS), target, ["date"],
-                     files_per_partition(spark, (end - start).days + 1))
-    return spark.read.parquet(target).select(*USERS_CUMULATED_COLUMNS)
+    table = backfill_snapshot_table(spark, snaps, target, USERS_CUMULATED_DDL, "date", "user_id", buckets, prefix="users_cumulated")
+    return spark.table(table).where(F.col("date").between(start, end)).select(*USERS_CUMULATED_COLUMNS)
 
 
 def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
@@ -119,26 +114,25 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     """Run the daily step for every day in order, each reading the stored
     snapshot of the day before.
 
-    The snapshot table is partitioned by day and hash-bucketed on user_id
-    (``buckets`` defaults to the session's shuffle partitions, so the planner
-    keeps the bucketed layout): each day's full outer join reads the previous
+    The snapshot table is partitioned by day and hash-bucketed on user_id: each day's full outer join reads the previous
     day's buckets in place and shuffles only that day's active users, and the
-    new day is written back in the same buckets.  The distinct active
-    (user, day) pairs are staged once, partitioned by day.  Resumes after the
-    last day already written in ``target``; ``stop_after`` ends the run early.
+    new day is written back in the same buckets.  Each run stages the
+    distinct active (user, day) pairs of the days it has to process in a folder
+    of its own, partitioned by day.  Resumes after the last day already written
+    in ``target``, also with a later ``end``; ``stop_after`` ends the run early.
     """
     target = target or new_run_dir(spark, "users_cumulated_replay")
-    staged = f"{target}/_active_days"
+    staged = f"{target}/_active_days/{uuid.uuid4().hex}"
     snapshots = f"{target}/users_cumulated"
     table = open_snapshot_table(spark, snapshots, USERS_CUMULATED_DDL, "date", "user_id",
-                                buckets or _buckets(spark, base_dir), prefix="users_cumulated")
-    if not list_partition_values(spark, staged, "day"):
-        write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", start, end),
-                         staged, ["day"])
+                                buckets, prefix="users_cumulated")
+    last = min(end, stop_after) if stop_after else end
     done = [dt.date.fromisoformat(v) for v in list_partition_values(spark, snapshots, "date")]
-    staged_days = set(list_partition_values(spark, staged, "day"))
     day = max(done) + ONE_DAY if done else start
-    while day <= end and (stop_after is None or day <= stop_after):
+    if day <= last:
+        write_partitions(active_days(_hits(spark, base_dir), USER, "event_time", day, last), staged, ["day"], 1)
+    staged_days = set(list_partition_values(spark, staged, "day"))
+    while day <= last:
         # an empty snapshot (nobody active yet) writes no partition folder
         yesterday = day - ONE_DAY
         prev = (read_period(spark, table, "date", yesterday)
@@ -149,7 +143,6 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
             today = spark.createDataFrame([], "user_id bigint")
         overwrite_table(spark, datelist_step(prev, today, USER, day), table)
         day += ONE_DAY
-    last = min(end, stop_after) if stop_after else end
     return read_period(spark, table, "date", last).select(*USERS_CUMULATED_COLUMNS)
 
 
@@ -188,7 +181,7 @@ def daily_user_activity_run(spark: SparkSession, base_dir: str, day: dt.date = P
     target = target or new_run_dir(spark, "daily_user_activity")
     users, bits_path, metrics_path = (f"{target}/users_cumulated", f"{target}/user_datelist_int",
                                       f"{target}/user_activity_metrics")
-    users_cumulated_day(spark, _hits(spark, base_dir), users, day, start, _buckets(spark, base_dir))
+    users_cumulated_day(spark, _hits(spark, base_dir), users, day, start)
     bits = datelist_bits(read_partition(spark, users, "date", day), day)
     write_partitions(bits, bits_path, ["date"])
     metrics = bits_to_metrics(read_partition(spark, bits_path, "date", day)).withColumn("date", F.lit(day))
@@ -233,6 +226,38 @@ def host_cumulated(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END
     return read_partition(spark, target, "date", day).select("host", "date", "host_activity_datelist")
 
 
+def _previous(spark: SparkSession, target: str, day: dt.date, start: dt.date, seed: DataFrame) -> DataFrame | None:
+    """The stored snapshot of the day before, written from ``seed`` where the table does not hold it yet."""
+    if day <= start:
+        return None
+    if not partition_exists(spark, target, "date", day - ONE_DAY):
+        write_partitions(seed, target, ["date"])
+    return read_partition(spark, target, "date", day - ONE_DAY) if partition_exists(spark, target, "date", day - ONE_DAY) else None
+
+
+def host_cumulated_step(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END,
+                        start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
+    """Daily job for hosts' activity dates: yesterday's stored lists plus the hits of ``day``."""
+    target, hits = target or new_run_dir(spark, "host_cumulated"), _hits(spark, base_dir)
+    seed = datelist_snapshot(hits, ["host"], "event_time", start, day - ONE_DAY, list_col="host_activity_datelist")
+    today = active_days(hits, ["host"], "event_time", day, day)
+    write_partitions(datelist_step(_previous(spark, target, day, start, seed), today, ["host"], day, "host_activity_datelist"),
+                     target, ["date"])
+    return read_partition(spark, target, "date", day).select("host", "date", "host_activity_datelist")
+
+
+def user_devices_cumulated_step(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END,
+                                start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
+    """Daily job for users' browser dates: yesterday's stored map plus the hits of ``day``."""
+    target = target or new_run_dir(spark, "user_devices_cumulated")
+    seed = datelist_map_snapshot(_browser_days(spark, base_dir, start, day - ONE_DAY), USER, "browser_type",
+                                 day - ONE_DAY, "device_activity_datelist")
+    today = _browser_days(spark, base_dir, day, day)
+    write_partitions(datelist_map_step(_previous(spark, target, day, start, seed), today, USER, "browser_type", day,
+                                       "device_activity_datelist"), target, ["date"])
+    return read_partition(spark, target, "date", day).select("user_id", "date", "device_activity_datelist")
+
+
 # ---------------------------------------------------------------- growth accounting
 
 def growth_accounting_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
@@ -257,18 +282,17 @@ def growth_accounting_step(spark: SparkSession, base_dir: str, day: dt.date = dt
                            start: dt.date = PERIOD_START, target: str | None = None) -> DataFrame:
     """Advance the growth-accounting table to ``day`` and return that day's states."""
     target = target or new_run_dir(spark, "users_growth_accounting")
-    growth_accounting_day(spark, _hits(spark, base_dir), target, day, start, _buckets(spark, base_dir))
+    growth_accounting_day(spark, _hits(spark, base_dir), target, day, start)
     return read_partition(spark, target, "date", day).select(*GROWTH_COLUMNS)
 
 
 def growth_accounting_backfill(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
-                               end: dt.date = PERIOD_END, target: str | None = None) -> DataFrame:
+                               end: dt.date = PERIOD_END, target: str | None = None, buckets: int | None = None) -> DataFrame:
     """Every user's daily and weekly state for every day, one partition per date."""
     target = target or new_run_dir(spark, "users_growth_accounting")
     states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    write_partitions(states.select(*GROWTH_COLUMNS), target, ["date"],
-                     files_per_partition(spark, (end - start).days + 1))
-    return spark.read.parquet(target).select(*GROWTH_COLUMNS)
+    table = backfill_snapshot_table(spark, states, target, GROWTH_DDL, "date", "user_id", buckets, prefix="users_growth")
+    return spark.table(table).where(F.col("date").between(start, end)).select(*GROWTH_COLUMNS)
 
 
 def retention_curve_job(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,

@@ -26,6 +26,7 @@ from cumulus.operators.experiments import (
     unit_metrics,
 )
 from cumulus.session import new_run_dir
+from cumulus.sources.sinks import save_as_table
 from cumulus.sources.tables import read_table
 
 WEB_EVENT_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
@@ -49,7 +50,7 @@ def funnel_conversion_job(spark: SparkSession, base_dir: str, target: str = SIGN
 
 
 def device_dimension_rollup(spark: SparkSession, base_dir: str,
-                            target: str | None = None) -> DataFrame:
+                            target: str | None = None, table: str = "device_dashboard") -> DataFrame:
     """Hits by operating system, device and browser at four grouping levels.
 
     Hits are counted per device first, so the join to the device attributes
@@ -64,8 +65,8 @@ def device_dimension_rollup(spark: SparkSession, base_dir: str,
     rollup = dimension_rollup(joined, DEVICE_DIMS, sets,
                               {"number_of_hits": F.sum("_hits").cast("bigint")})
     target = target or new_run_dir(spark, "device_dashboard")
-    rollup.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    save_as_table(rollup, table, target)
+    return spark.table(table)
 
 
 def _channel_hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,14 +170,15 @@ def events_device_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_device_rollups(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Per user: hits, busiest device, device list and distinct hosts.
 
-    One (user, device) aggregate -- hits and the set of hosts, bounded by the
-    number of sites -- is written once and read by both the per-user and the
-    per-device summaries (written beside it).
+    One (user, device) aggregate is written once and read by both the per-user
+    and the per-device summaries (written beside it).  Hosts are counted from
+    distinct (user, host) pairs, so a user with very many devices gathers no
+    list of hosts.
     """
     target = target or new_run_dir(spark, "user_device_rollups")
     pair = (_hits(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
             .groupBy("user_id", "device_id")
-            .agg(F.count(F.lit(1)).alias("hits"), F.collect_set("host").alias("hosts")))
+            .agg(F.count(F.lit(1)).alias("hits")))
     pair.write.mode("overwrite").parquet(f"{target}/user_device_hits")
     stored = spark.read.parquet(f"{target}/user_device_hits")
     (stored.groupBy("device_id")
@@ -184,8 +186,10 @@ def user_device_rollups(spark: SparkSession, base_dir: str, target: str | None =
            .write.mode("overwrite").parquet(f"{target}/device_summary"))
     per_user = stored.groupBy("user_id").agg(
         F.sum("hits").alias("total_hits"), F.max("hits").alias("max_device_hits"),
-        F.sort_array(F.collect_list("device_id")).alias("devices"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("hosts")))).cast("bigint").alias("distinct_hosts"))
+        F.sort_array(F.collect_list("device_id")).alias("devices"))
+    hosts = (_hits(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+             .groupBy("user_id").agg(F.count_distinct("host").alias("distinct_hosts")))
+    per_user = per_user.join(hosts, "user_id")
     per_user.write.mode("overwrite").parquet(f"{target}/user_summary")
     return spark.read.parquet(f"{target}/user_summary")
 

@@ -245,19 +245,24 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def publish_version(spark: SparkSession, staging: str, root: str) -> str:
+    """Make a staged folder the next version under ``root`` and return its path.
+    Readers see it once its ``_SUCCESS`` marker exists; earlier versions stay."""
+    path = next_version_path(spark, root)
+    rename_path(spark, staging, path)
+    fs, _ = _fs_path(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
+    return path
+
+
 def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "day",
-                           column: str | None = None) -> None:
+                           column: str | None = None, files_per_period: int = 4) -> None:
     """Partition by the day, month or year of ``ts`` (a derived column), so
     period-bounded readers prune to their folders."""
     column = column or f"event_{grain}"
     derived = {"day": F.to_date(F.col(ts)), "month": F.trunc(F.col(ts), "month"),
                "year": F.year(F.col(ts))}[grain]
-    write_partitions(df.withColumn(column, derived), path, [column])
-
-
-def partition_sort(df: DataFrame, partitions: int, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Hash-repartition on ``by`` and sort inside each partition (no global order)."""
-    return df.repartition(partitions, *by).sortWithinPartitions(*cols)
+    write_partitions(df.withColumn(column, derived), path, [column], files_per_period)
 
 
 def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col: str,
@@ -267,8 +272,9 @@ def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col:
 
     Daily jobs join the previous period's snapshot with new facts on ``key``;
     with the snapshot bucketed on it, that join reads the snapshot's buckets
-    in place and shuffles only the new facts.  ``buckets`` defaults to the
-    session's shuffle partitions so the planner keeps the bucketed layout.
+    in place and shuffles only the new facts, as long as the table has no
+    fewer buckets than the session has shuffle partitions.  ``buckets`` counts
+    only when the table is created; size it for the table's full growth.
     The table name is derived from the path, so every session finds the same
     table.  Returns the table name.
     """
@@ -278,20 +284,22 @@ def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col:
     return name
 
 
-BYTES_PER_BUCKET = 64 * 1024 * 1024
+#: Buckets of a state table unless the job that creates it names another count.
+DEFAULT_BUCKETS = 8
 
 
-def size_based_buckets(spark: SparkSession, input_path: str,
-                       bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
-    """A bucket count for a table derived from ``input_path``: one bucket per
-    ``bytes_per_bucket`` of input, at most the session's shuffle partitions
-    (the planner keeps a bucketed layout only when it has at least that many
-    buckets, which large inputs reach).  Small inputs get few buckets and few
-    files instead of one file per shuffle partition."""
-    fs, path = _fs_path(spark, input_path)
-    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, -(-size // bytes_per_bucket)))
+def backfill_snapshot_table(spark: SparkSession, df: DataFrame, path: str, schema: str, period_col: str,
+                            key: str, buckets: int | None = None, prefix: str = "snapshot") -> str:
+    """Write many periods of the snapshot table at ``path`` in one pass.
+
+    The table is the one that ``open_snapshot_table`` gives to the daily step,
+    so a step can follow a backfill.  Rows are dealt by period and bucket
+    first: every period gets one file a bucket.  Returns the table name.
+    """
+    table = open_snapshot_table(spark, path, schema, period_col, key, buckets, prefix)
+    bucket = F.pmod(F.hash(key), F.lit(_table_buckets(spark, path, buckets)))
+    overwrite_table(spark, df.repartition(F.col(period_col), bucket), table)
+    return table
 
 
 def _table_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
@@ -307,7 +315,7 @@ def _table_buckets(spark: SparkSession, path: str, requested: int | None) -> int
             return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
         finally:
             stream.close()
-    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = requested or DEFAULT_BUCKETS
     out = fs.create(marker, False)
     try:
         out.writeBytes(str(buckets))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -25,22 +26,26 @@ RAW_HIT_SCHEMA = StructType([StructField("topic_partition", IntegerType()),
                              StructField("received_at", TimestampNTZType()),
                              StructField("value", StringType())])
 HIT_FIELDS = ["url", "referrer", "user_agent", "host", "ip", "headers", "event_time"]
-CORRUPT = "_corrupt_record"
-MESSAGE_SCHEMA = StructType([StructField(f, StringType()) for f in HIT_FIELDS]
-                            + [StructField(CORRUPT, StringType())])
+MESSAGE_SCHEMA = ArrayType(StructType([StructField(f, StringType()) for f in HIT_FIELDS]))
 DECODED_COLUMNS = ["topic_partition", "msg_offset", *HIT_FIELDS, "event_timestamp"]
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
-    """Raw messages with their JSON decoded; ``_valid`` marks decodable ones."""
-    msg = F.from_json("value", MESSAGE_SCHEMA, {"mode": "PERMISSIVE",
-                                                 "columnNameOfCorruptRecord": CORRUPT})
-    parsed = raw.select("topic_partition", "msg_offset", "received_at", "value", msg.alias("_m"))
+    """Raw messages with their JSON decoded; ``_valid`` marks decodable ones.
+
+    The value is read as the only element of an array: text after the object,
+    a second object, single quotes and NaN all break the array, where a lone
+    object would be accepted up to its closing brace.
+    """
+    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), MESSAGE_SCHEMA,
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    single = F.when((F.size(found) == 1) & F.ltrim("value").startswith("{"), F.try_element_at(found, F.lit(1)))
+    parsed = raw.select("topic_partition", "msg_offset", "received_at", "value", single.alias("_m"))
     return parsed.select(
         "topic_partition", "msg_offset", "received_at", "value",
         *[F.col("_m")[f].alias(f) for f in HIT_FIELDS],
         parse_iso_utc_millis(F.col("_m")["event_time"]).alias("event_timestamp"),
-        (F.col("_m").isNotNull() & F.col("_m")[CORRUPT].isNull()).alias("_valid"))
+        F.col("_m").isNotNull().alias("_valid"))
 
 
 def decoded_hits(parsed: DataFrame, keep_received: bool = False) -> DataFrame:

@@ -39,9 +39,9 @@ def batch_keyed_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[
 
 def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to a database
-    table with its ``batch_id``.  Spark's JDBC writer cannot delete, so a
-    replayed batch is made harmless by a unique key on (batch_id, row key) in
-    the database.  Needs the database's JDBC driver on the classpath."""
+    table with its ``batch_id``.  Delivery is at least once: a batch replayed
+    after a failure is appended again under the same ``batch_id``, so readers
+    take distinct rows of a batch, and the table must not forbid repeats.  Needs the database's JDBC driver on the classpath."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
               .write.mode("append").jdbc(url, table, properties=properties))
@@ -50,9 +50,11 @@ def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Calla
 
 def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                 fmt: str | None = None, path: str | None = None, output_mode: str = "append",
-                available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                available_now: bool = True, name: str | None = None,
+                options: dict[str, str] | None = None) -> StreamingQuery:
     """Start a checkpointed query; ``available_now`` processes what has arrived
-    and stops, otherwise it triggers micro-batches back to back."""
+    and stops, otherwise it triggers micro-batches back to back.  ``options`` go
+    to the sink, such as a topic's name and servers."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
@@ -60,7 +62,8 @@ def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
     if sink is not None:
         writer = writer.foreachBatch(sink)
     else:
-        writer = writer.format(fmt).option("path", path)
+        writer = writer.format(fmt).options(**(options or {}))
+        writer = writer.option("path", path) if path else writer
     return writer.start()
 
 
@@ -71,14 +74,16 @@ def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> None:
 
 def run_batches(df: DataFrame, checkpoint: str, batches: int, timeout_s: float = 600, **kwargs) -> None:
     """Run until ``batches`` micro-batches with data have completed, then stop
-    (the next start resumes from the checkpoint)."""
+    (the next start resumes from the checkpoint).  A failed query and one that
+    is not through after ``timeout_s`` raise."""
     query = start_query(df, checkpoint, available_now=False, **kwargs)
     deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline and query.isActive:
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= batches:
-                break
+        while sum(p.get("numInputRows", 0) > 0 for p in query.recentProgress) < batches:
+            if query.exception() is not None:
+                raise query.exception()
+            if time.time() > deadline:
+                raise TimeoutError(f"fewer than {batches} micro-batches after {timeout_s} s")
             time.sleep(0.2)
     finally:
         query.stop()

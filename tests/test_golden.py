@@ -19,14 +19,15 @@ D = dt.date
 T = dt.datetime
 
 
-def test_scd_backfill_two_players(spark):
+def test_history_splits_at_null_states_and_keeps_keys_apart(spark):
     rows = spark.createDataFrame(
-        [("a", 2001, "Good"), ("a", 2002, "Good"), ("a", 2003, "Bad"), ("b", 2003, "Bad")],
-        "player_name string, current_season bigint, scoring_class string")
-    out = scd2_backfill(rows, ["player_name"], "current_season", ["scoring_class"],
-                        "start_date", "end_date", "as_of", 2003)
-    got = {(r.player_name, r.scoring_class, r.start_date, r.end_date) for r in out.collect()}
-    assert got == {("a", "Good", 2001, 2002), ("a", "Bad", 2003, 2003), ("b", "Bad", 2003, 2003)}
+        [("mast", 10, None, True), ("mast", 11, None, True), ("mast", 12, "high", True), ("mast", 13, "high", False),
+         ("mast", 14, None, True), ("keel", 12, "high", False), ("keel", 13, "high", False)],
+        "part string, week int, grade string, used boolean")
+    out = scd2_backfill(rows, ["part"], "week", ["grade", "used"], "from_week", "to_week", "as_of", 14)
+    got = {(r.part, r.from_week, r.to_week, r.grade, r.used, r.as_of) for r in out.collect()}
+    assert got == {("mast", 10, 11, None, True, 14), ("mast", 12, 12, "high", True, 14), ("mast", 13, 13, "high", False, 14),
+                   ("mast", 14, 14, None, True, 14), ("keel", 12, 13, "high", False, 14)}
 
 
 def test_scd_runs_with_nulls_and_gaps_and_incremental_law(spark):
@@ -83,14 +84,19 @@ def test_upsert_writes_positions_and_reload_is_idempotent(spark):
     assert t.first().a == [0, 0, 2, 0]
 
 
-def test_positional_sums_of_one_partition(spark):
-    df = spark.createDataFrame(
-        [("2023-03-01", [0, 1, 3], "2023-03-01"), ("2023-03-01", [1, 2, 3], "2023-03-01"),
-         ("2023-04-01", [], "2023-03-01"), ("2023-04-01", [5, 5, 5], "")],
-        "month_start string, hit_array array<bigint>, date_partition string")
-    out = sum_positions(df.where(F.col("date_partition") == "2023-03-01"), ["month_start"], "hit_array",
-                        {"d1": 1, "d2": 2, "d3": 3})
-    assert {tuple(r) for r in out.collect()} == {("2023-03-01", 1, 3, 6), ("2023-04-01", 0, 0, 0)}
+def test_position_totals_skip_null_elements_and_short_arrays(spark):
+    df = spark.createDataFrame([("north", [7, None, 2, 9]), ("north", [1]), ("north", None), ("south", [None, None])],
+                               "site string, counts array<bigint>")
+    out = sum_positions(df, ["site"], "counts", {"opening": 1, "third": 3, "ninth": 9})
+    assert {tuple(r) for r in out.collect()} == {("north", 8, 2, 0), ("south", 0, 0, 0)}
+
+
+def test_late_new_key_gets_every_loaded_day(spark):
+    def load(table, rows, day):
+        return upsert_day_arrays(table, spark.createDataFrame(rows, "user_id bigint, v bigint"), ["user_id"], D(2023, 5, day), {"a": "v"}, "bigint")
+    table = load(load(None, [(1, 4)], 2), [(1, 6)], 5)
+    table = load(table, [(1, 3), (8, 2)], 2)  # the second of May again, now with another user
+    assert {r.user_id: r.a for r in table.collect()} == {1: [0, 3, 0, 0, 6], 8: [0, 2, 0, 0, 0]}
 
 
 def test_growth_states_of_a_single_active_day(spark):
@@ -124,16 +130,13 @@ def test_rollup_labels_null_as_unknown(spark):
                    ("device_type", "(overall)", "x", 3)}
 
 
-def test_team_vertex_prefers_most_frequent_then_smallest_nickname(spark):
-    cols = "team_id bigint, league_id string, min_year int, max_year int, abbreviation string, " \
-           "nickname string, yearfounded int, city string, arena string, arenacapacity int"
-    teams = spark.createDataFrame(
-        [(1, "00", 1, 2, "AB", "Zeta", 1900, "C", "Ar", None), (1, "00", 1, 2, "AB", "Alpha", 1900, "C", "Ar", None)],
-        cols)
-    v = team_vertex_rows(teams).first()
-    assert v.identifier == "1" and v.type == "team"
-    assert v.properties == {"abbreviation": "AB", "nickname": "Alpha", "city": "C", "arena": "Ar",
-                            "year_founded": "1900"}
+def test_team_vertex_takes_the_usual_nickname_and_breaks_ties_by_name(spark):
+    def team(key, nickname, arena):
+        return (key, "L", 1950, 2020, "T%d" % key, nickname, 1948, "Port", arena, None)
+    rows = [team(4, "Gulls", "Dock"), team(4, "Terns", "Dock"), team(4, "Terns", "Dock"), team(9, "Owls", "Barn"), team(9, "Larks", "Barn")]
+    teams = spark.createDataFrame(rows, "team_id bigint, league_id string, min_year int, max_year int, abbreviation string, "
+                                        "nickname string, yearfounded int, city string, arena string, arenacapacity int")
+    assert {v.identifier: v.properties["nickname"] for v in team_vertex_rows(teams).collect()} == {"4": "Terns", "9": "Larks"}
 
 
 def test_snapshot_ignores_null_keys_and_repeats(spark):

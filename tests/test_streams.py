@@ -44,6 +44,28 @@ def test_decode_quarantines_bad_messages_and_parses_exact_times(spark):
     assert sorted(r.msg_offset for r in quarantined(parsed).collect()) == [4, 5]
 
 
+def test_only_one_valid_json_object_is_a_message(spark):
+    # Deliberately malformed messages, made up for the test.
+    values = ['{"url": "/ok"}', '  {"url": "/ok"} ', '{"url": "/a"} trailing', '{"url": "/a"}{"url": "/b"}', '{"url": "/a"},{"url": "/b"}',
+              "{'url': '/a'}", '{"url": NaN}', '5', 'null', '', None]
+    raw = spark.createDataFrame([(0, i, T(2023, 1, 1), v) for i, v in enumerate(values)], RAW_HIT_SCHEMA)
+    parsed = parse_messages(raw)
+    assert [r.url for r in decode_hits(raw).collect()] == ["/ok", "/ok"]
+    assert quarantined(parsed).count() == len(values) - 2
+
+
+def test_second_sixty_is_no_time(spark):
+    raw = spark.createDataFrame([_msg(1, "2023-01-01T00:00:60.000Z"), _msg(2, "2023-01-01T00:00:59.999Z")], RAW_HIT_SCHEMA)
+    assert {r.msg_offset: r.event_timestamp for r in decode_hits(raw).collect()} == {1: None, 2: T(2023, 1, 1, 0, 0, 59, 999000)}
+
+
+def test_hits_per_host_and_referrer_match_a_plain_count(spark):
+    rows = [("a", "r", 1), ("a", "r", 4), ("a", None, 2), ("a", "q", 2), ("b", "r", 5)]
+    hits = spark.createDataFrame([(h, r, T(2023, 1, 1, 0, m)) for h, r, m in rows], "host string, referrer string, event_timestamp timestamp_ntz")
+    got = {(r.window_start.minute, r.host, r.referrer): r.num_hits for r in window_counts(hits, ["host", "referrer"]).collect()}
+    assert got == {(0, "a", "r"): 2, (0, "a", None): 1, (0, "a", "q"): 1, (5, "b", "r"): 1}
+
+
 def test_window_edges_and_late_rows_across_batches(spark):
     # one message per micro-batch: 00:01, 00:10, 00:11, then a late 00:02
     times = ["2023-01-01T00:01:00.000Z", "2023-01-01T00:10:00.000Z", "2023-01-01T00:11:00.000Z",
