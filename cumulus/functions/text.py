@@ -47,7 +47,7 @@ def parse_iso_utc_millis(text: Column) -> Column:
     """
     part = [F.regexp_extract(text, ISO_MILLIS_UTC, i) for i in range(1, 7)]
     return F.when(
-        text.rlike(ISO_MILLIS_UTC) & (part[5].cast("decimal(8,6)") < 60),
+        text.rlike(ISO_MILLIS_UTC) & (part[5] < "60"),
         F.try_make_timestamp_ntz(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
                                  part[3].cast("int"), part[4].cast("int"),
                                  part[5].cast("decimal(8,6)")))
