@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 #: Distinct stretches between white space whose encoding a worker keeps.
-CHUNKS_CACHED = 700_000
+CHUNKS_CACHED = 600_000
 WORD_END = "</w>"
 # White space by the Unicode property; Python's \s also takes U+001C to U+001F.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -54,13 +53,20 @@ class WordPieceMerges:
             raise ValueError("only tokenizer files with word ends and no decoder are supported")
         self.vocab: dict[str, int] = model["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {self.vocab[a] << 32 | self.vocab[b]: i for i, (a, b) in enumerate(pairs)}
-        self.merged = [self.vocab[a + b] for a, b in pairs]
+        keys = np.array([self.vocab[a] << 32 | self.vocab[b] for a, b in pairs], np.int64)
+        self.ranks = np.argsort(keys)
+        self.keys, self.merged = keys[self.ranks], np.array([self.vocab[a + b] for a, b in pairs], np.int64)
+        # Token of each byte's symbol, inside a word and at its end.
+        self.inner, self.final = np.zeros(512, np.int64), np.zeros(512, np.int64)
+        for symbol in _byte_symbols():
+            self.inner[ord(symbol)], self.final[ord(symbol)] = self.vocab[symbol], self.vocab[symbol + WORD_END]
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-        # Length of the longest token that begins with the same two symbols.
+        # Length of the longest token that begins with the same three symbols.
         self.reach: dict[str, int] = {}
-        for size, start in ((len(t), t[:2]) for t in map(lambda t: t.removesuffix(WORD_END), self.vocab)):
-            self.reach[start] = max(size, self.reach.get(start, 0))
+        for token in self.vocab:
+            size, start = len(token.removesuffix(WORD_END)), token.removesuffix(WORD_END)[:3]
+            if size > 2:
+                self.reach[start] = max(size, self.reach.get(start, 0))
         self.strings = np.full(max([*self.vocab.values(), *self.special.values()]) + 1, "", dtype=object)
         for token, i in (self.vocab | self.special).items():
             self.strings[i] = token
@@ -75,7 +81,7 @@ class WordPieceMerges:
     # -- text to words ------------------------------------------------------
     def words(self, chunk: str) -> list[str]:
         """Words of a stretch without white space; special tokens written out in it stay whole."""
-        if self.special_split is None or not any(s in chunk for s in self.special):
+        if self.special_split is None or not self.special_split.search(chunk):
             return self._plain_words(chunk)
         out: list[str] = []
         for i, part in enumerate(self.special_split.split(chunk)):
@@ -83,6 +89,8 @@ class WordPieceMerges:
         return out
 
     def _plain_words(self, chunk: str) -> list[str]:
+        if chunk.isascii():
+            return self.word.findall(chunk.lower())
         # Lower-casing goes character by character, so a capital sigma never takes its final form.
         return self.word.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
 
@@ -108,10 +116,15 @@ class WordPieceMerges:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         inside = owner[:-1] == owner[1:]
         fits = self._compatible(tokens[:-1][inside], tokens[1:][inside])
-        failed = set(owner[:-1][inside][~fits].tolist())
-        for i, (word, proposal) in enumerate(proposals.items()):
-            ids = self._merge(self._symbols(word)) if i in failed else proposal
-            self.word_ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+        ends = np.cumsum(sizes) * 4
+        proposed, names = tokens.astype("<u4").tobytes(), list(proposals)
+        for word, begin, end in zip(names, (ends - sizes * 4).tolist(), ends.tolist()):
+            self.word_ids[word] = proposed[begin:end]
+        failed = [names[i] for i in np.unique(owner[:-1][inside][~fits]).tolist()]
+        ids, bounds = self._merge(list(map(self._symbols, failed)), np.ones(len(failed), bool))
+        merged, bounds = ids.astype("<u4").tobytes(), (bounds * 4).tolist()
+        for word, begin, end in zip(failed, bounds, bounds[1:]):
+            self.word_ids[word] = merged[begin:end]
 
     def _symbols(self, word: str) -> str:
         return word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.symbols)
@@ -120,11 +133,11 @@ class WordPieceMerges:
         ids, at, end = [], 0, len(symbols)
         token_of, reach = self.vocab.get, self.reach.get
         while at < end:
-            stop = at + reach(symbols[at:at + 2], 1)
+            stop = at + reach(symbols[at:at + 3], 2)
             if stop >= end:
                 if (token := token_of(symbols[at:] + WORD_END)) is not None:
                     return [*ids, token]
-                stop = end - 1
+                stop = max(end - 1, at + 1)
             while (token := token_of(symbols[at:stop])) is None:
                 stop -= 1
             ids.append(token)
@@ -136,33 +149,49 @@ class WordPieceMerges:
         keys = left * len(self.strings) + right
         new = np.setdiff1d(keys, self.pair_keys)
         if len(new):
-            fits = np.fromiter((self._stay_apart(*divmod(int(k), len(self.strings))) for k in new), bool, len(new))
+            first, second = np.divmod(new, len(self.strings))
+            texts = (self.strings[first] + self.strings[second]).tolist()
+            ids, bounds = self._merge([t.removesuffix(WORD_END) for t in texts], np.array([t.endswith(WORD_END) for t in texts]))
+            at = np.minimum(bounds[:-1], len(ids) - 2)
+            fits = (np.diff(bounds) == 2) & (ids[at] == first) & (ids[at + 1] == second)
             every = np.concatenate([self.pair_keys, new])
             order = np.argsort(every)
             self.pair_keys, self.pair_ok = every[order], np.concatenate([self.pair_ok, fits])[order]
         return self.pair_ok[np.searchsorted(self.pair_keys, keys)]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        text = self.strings[left] + self.strings[right]
-        ended = text.endswith(WORD_END)
-        return self._merge(text.removesuffix(WORD_END), ended) == [left, right]
-
-    def _merge(self, symbols: str, ended: bool = True) -> list[int]:
-        """Exact merging: the earliest learned merge first, leftmost among equals."""
-        ids = [self.vocab[c] for c in symbols]
-        if ended:
-            ids[-1] = self.vocab[symbols[-1] + WORD_END]
-        rank, never = self.ranks.get, len(self.merged)
-        ranks = [rank(a << 32 | b, never) for a, b in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            ids[at:at + 2] = [self.merged[best]]
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank(ids[at] << 32 | ids[at + 1], never)
-            if at:
-                ranks[at - 1] = rank(ids[at - 1] << 32 | ids[at], never)
-        return ids
+    def _merge(self, words: list[str], ended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact merging of many words at once: (ids of all words, where each word's begin).
+
+        Every round merges, in each word, all places of its earliest learned
+        pair from left to right; a word without a known pair is done.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        ids, owner, never = self.inner[codes], np.repeat(np.arange(len(words)), sizes), len(self.merged)
+        last = (np.cumsum(sizes) - 1)[ended]
+        ids[last] = self.final[codes[last]]
+        done_ids, done_owner = [ids[:0]], [owner[:0]]
+        while len(ids):
+            keys = ids[:-1] << 32 | ids[1:]
+            at = np.minimum(np.searchsorted(self.keys, keys), never - 1)
+            ranks = np.append(np.where((self.keys[at] == keys) & (owner[:-1] == owner[1:]), self.ranks[at], never), never)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
+            live = lowest < never
+            done_ids.append(ids[~live])
+            done_owner.append(owner[~live])
+            ids, owner, ranks = ids[live], owner[live], ranks[live]
+            at = np.flatnonzero(ranks == lowest[live])
+            # Of overlapping places (a a a) every second one merges.
+            places = np.arange(len(at))
+            run = places - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, places, 0))
+            at = at[run % 2 == 0]
+            ids[at] = self.merged[ranks[at]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids, owner = ids[kept], owner[kept]
+        ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
+        return ids[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(words)))]).astype(np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [_SPACES.split(t) if _CONTROL.search(t) else t.split() for t in texts]
