@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 #: Distinct stretches between white space whose encoding a worker keeps.
-CHUNKS_CACHED = 600_000
+CHUNKS_CACHED = 400_000
 WORD_END = "</w>"
 # White space by the Unicode property; Python's \s also takes U+001C to U+001F.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -231,8 +231,8 @@ class Tokenizer:
             for texts in batches:
                 texts = texts.fillna("").tolist()
                 part = np.cumsum([len(t) for t in texts]) // step
-                yield pd.Series([ids for _, same in groupby(zip(part, texts), key=itemgetter(0))
-                                 for ids in merges.encode([t for _, t in same])], dtype=object)
+                for _, same in groupby(zip(part, texts), key=itemgetter(0)):
+                    yield pd.Series(merges.encode([t for _, t in same]), dtype=object)
 
         # Its result is used more than once; this keeps the planner from evaluating it again for each use.
         return encode.asNondeterministic()(text)
