@@ -13,7 +13,6 @@ dropped, each word's last symbol marked, no decoder.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -26,10 +25,12 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-#: Distinct stretches between white space whose encoding a worker keeps.
-CHUNKS_CACHED = 400_000
+#: Distinct stretches between white space, and token pairs, whose encoding a worker keeps.
+CHUNKS_CACHED = 300_000
+PAIRS_CACHED = 4_000_000
+#: Characters encoded together; bounds the words held at once.
+SLICE = 2_000_000
 WORD_END = "</w>"
 # White space by the Unicode property; Python's \s also takes U+001C to U+001F.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -147,7 +148,11 @@ class WordPieceMerges:
     def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of neighbours, whether the merges keep them apart and whole."""
         keys = left * len(self.strings) + right
-        new = np.setdiff1d(keys, self.pair_keys)
+        if len(self.pair_keys) > PAIRS_CACHED:
+            self.pair_keys, self.pair_ok = self.pair_keys[:0], self.pair_ok[:0]
+        new = np.unique(keys)
+        if len(self.pair_keys):
+            new = new[self.pair_keys[np.minimum(np.searchsorted(self.pair_keys, new), len(self.pair_keys) - 1)] != new]
         if len(new):
             first, second = np.divmod(new, len(self.strings))
             texts = (self.strings[first] + self.strings[second]).tolist()
@@ -193,13 +198,14 @@ class WordPieceMerges:
         ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
         return ids[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(words)))]).astype(np.int64)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [_SPACES.split(t) if _CONTROL.search(t) else t.split() for t in texts]
         if len(self.encoded) > CHUNKS_CACHED:
             self.encoded.clear()
             self.word_ids.clear()
         self.learn(set().union(*split) - self.encoded.keys())
-        return [np.frombuffer(b"".join(map(self.encoded.__getitem__, chunks)), "<i4") for chunks in split]
+        return [b"".join(map(self.encoded.__getitem__, chunks)) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.strings[ids])
@@ -211,32 +217,48 @@ def _merges(definition: str) -> WordPieceMerges:
     return WordPieceMerges(json.loads(definition))
 
 
+def _slices(texts: pd.Series) -> Iterator[list[str]]:
+    texts = texts.fillna("").tolist()
+    part = np.cumsum([len(t) for t in texts]) // SLICE
+    for _, same in groupby(zip(part, texts), key=itemgetter(0)):
+        yield [t for _, t in same]
+
+
 class Tokenizer:
     """Column functions over one tokenizer file, read on the driver."""
 
-    #: Characters encoded together; bounds the words held at once.
-    SLICE = 2_000_000
-
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             self.definition = f.read()
 
+    # The results are used more than once; being marked as nondeterministic
+    # keeps the planner from evaluating a function again for each use.
+
     def encode(self, text: Column) -> Column:
         """Token ids (array<int>) of each whole text; null encodes as the empty text."""
-        definition, step = self.definition, self.SLICE
+        definition = self.definition
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             merges = _merges(definition)
-            for texts in batches:
-                texts = texts.fillna("").tolist()
-                part = np.cumsum([len(t) for t in texts]) // step
-                for _, same in groupby(zip(part, texts), key=itemgetter(0)):
-                    yield pd.Series(merges.encode([t for _, t in same]), dtype=object)
+            for part in (p for texts in batches for p in _slices(texts)):
+                yield pd.Series([np.frombuffer(ids, "<i4") for ids in merges.encode(part)], dtype=object)
 
-        # Its result is used more than once; this keeps the planner from evaluating it again for each use.
         return encode.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """struct(ids, text): the ids packed as little-endian unsigned 32-bit integers, and what they decode to."""
+        definition = self.definition
+
+        @F.pandas_udf("ids binary, text string")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            merges = _merges(definition)
+            for part in (p for texts in batches for p in _slices(texts)):
+                packed = merges.encode(part)
+                yield pd.DataFrame({"ids": packed, "text": [merges.decode(np.frombuffer(ids, "<u4")) for ids in packed]}, dtype=object)
+
+        return round_trip.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The tokens' text, joined as the tokenizer file says (no decoder: one space); null ids give null."""
         definition = self.definition
@@ -248,9 +270,3 @@ class Tokenizer:
                 yield pd.Series([None if ids is None else merges.decode(np.asarray(ids, dtype=np.int64)) for ids in rows], dtype=object)
 
         return decode(ids)
-
-
-@F.pandas_udf(StringType())
-def ids_sha256(rows: pd.Series) -> pd.Series:
-    """Digest of token ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([None if ids is None else hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest() for ids in rows], dtype=object)

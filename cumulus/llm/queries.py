@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.bpe import Tokenizer, ids_sha256
+from cumulus.llm.bpe import Tokenizer
 from cumulus.llm.embeddings import link_vectors
 from cumulus.llm.html_text import extract_text
 from cumulus.llm.language import fit_language_model, identify_language
@@ -99,9 +99,9 @@ def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     tokenizer = tokenizer or default_tokenizer()
-    return (_table(spark, base_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256(F.col("ids")).alias("ids_sha256"),
-                    F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256")))
+    return (_table(spark, base_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("tokens"))
+            .select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                    F.sha2("tokens.text", 256).alias("decoded_sha256")))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,8 +116,10 @@ def test_encoding_equals_the_tokenizers_library(spark):
     tokenizer = Tokenizer(path)
     df = odd_documents(spark, [*texts, None]).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     got = {r.doc_id: r for r in df.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("text")).collect()}
+    both = {r.doc_id: r.both for r in odd_documents(spark, [*texts, None]).select("doc_id", tokenizer.round_trip(F.col("text")).alias("both")).collect()}
     for n, expected in enumerate(library.encode_batch([*texts, ""], add_special_tokens=False)):
         assert got[n].ids == expected.ids and got[n].text == library.decode(expected.ids, skip_special_tokens=False)
+        assert np.frombuffer(both[n].ids, "<u4").tolist() == expected.ids and both[n].text == got[n].text
 
 
 def test_vector_links_equal_all_cosines(spark):
