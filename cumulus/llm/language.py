@@ -5,8 +5,8 @@ frequency of the word in that language.  A word the model has not seen is
 scored by its longest known character n-grams instead: the mean over all
 n-grams of the greatest length of which the model knows any.
 
-Fitting counts words with Spark on at most ``docs_per_language`` labelled
-documents a language (picked by a hash of the text) and keeps the
+Fitting counts words with Spark on about ``docs_per_language`` different texts
+a language (picked by a hash of the text) and keeps the
 ``max_words`` and ``max_grams`` most frequent entries, so the model that is
 sent to the executors has a fixed bound whatever the corpus holds.
 """
@@ -74,7 +74,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                        max_grams: int = 100_000) -> LanguageModel:
     """Fit on rows whose text and language are both set."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
@@ -82,9 +82,10 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     buckets = 1_000_000
     limit = F.lit(0)
     for name in languages:
-        share = min(buckets, docs_per_language * buckets // sizes[name])
+        share = min(buckets, docs_per_language * buckets // max(1, sizes[name]))
         limit = F.when(F.col("lang") == name, share).otherwise(limit)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit)
+    # Copies of a text share its hash; taken once, they cannot outgrow the bound.
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit).distinct()
 
     counts = (sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}[\\p{L}\\p{M}]*', 0)")).alias("entry"))
               .groupBy("lang", "entry").count().checkpoint())

@@ -6,8 +6,8 @@ text, so one insult weighs the same in a short and in a very long document.
 FTRL-proximal gives every slot its own learning rate, and its L1 term leaves
 most weights at exactly zero, so the fitted model is a short list of slots.
 
-The model is fitted on at most ``max_rows`` labelled texts (picked by a hash
-of the text), in one task whose input that bound limits.
+The model is fitted on about ``max_rows`` different labelled texts (picked by a
+hash of the text), in one task whose input that bound limits.
 """
 
 from __future__ import annotations
@@ -99,8 +99,9 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "to
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
     buckets = 1_000_000
-    share = min(buckets, max_rows * buckets // max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < share)
+    share = min(buckets, max_rows * buckets // max(1, rows.agg(F.approx_count_distinct("text")).first()[0]))
+    # Copies of a text share its hash; taken once, they cannot outgrow the bound.
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < share).distinct()
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
