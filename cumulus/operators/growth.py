@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.activity import active_days, empty_dates
@@ -91,10 +91,52 @@ def growth_step(prev: DataFrame | None, active_today: DataFrame, keys: Sequence[
                  F.when(active, F.array(d)).otherwise(empty_dates())).alias("dates_active"))
 
 
-def retention_curve(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Users and active share by days since first activity (the J-curve)."""
-    days_since = F.datediff("date", "first_active_date").alias("days_since_first_active")
-    active = F.col("daily_active_state").isin(*ACTIVE_DAILY_STATES)
-    return (states.groupBy(*by, days_since)
-                  .agg(F.count(F.lit(1)).alias("num_users"),
-                       F.avg(active.cast("double")).alias("pct_active")))
+def activity_by_first_day(events: DataFrame, keys: Sequence[str], ts: str, start: dt.date, end: dt.date) -> DataFrame:
+    """(first_active_date, date, users): how many users of each first day were
+    active on ``date``.  At most one row per pair of days."""
+    per_key = (active_days(events, keys, ts, start, end).groupBy(*keys)
+               .agg(F.min("day").alias("first_active_date"), F.collect_list("day").alias("_days")))
+    return (per_key.select("first_active_date", F.explode("_days").alias("date"))
+            .groupBy("first_active_date", "date").agg(F.count(F.lit(1)).alias("users")))
+
+
+def retention_curve(activity: DataFrame, end: dt.date, by: Sequence[Column] = ()) -> DataFrame:
+    """Users and active share by days since first activity (the J-curve), from
+    ``activity_by_first_day``; ``by`` may group the first days."""
+    none = F.lit(0).cast("bigint")
+    active = F.array(F.struct("date", none.alias("size"), F.col("users").alias("active")))
+    # The users of a first day count on every day from then on, active or not.
+    due = F.transform(F.sequence("first_active_date", F.lit(end)),
+                      lambda d: F.struct(d.alias("date"), F.col("users").alias("size"), none.alias("active")))
+    rows = activity.select("first_active_date", F.inline(
+        F.when(F.col("date") == F.col("first_active_date"), F.concat(active, due)).otherwise(active)))
+    return (rows.groupBy(*by, F.datediff("date", "first_active_date").alias("days_since_first_active"))
+            .agg(F.sum("size").alias("num_users"), (F.sum("active") / F.sum("size")).alias("pct_active")))
+
+
+def daily_state_counts(events: DataFrame, keys: Sequence[str], ts: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Users per day in each daily lifecycle state, where there are any.
+
+    Only active days and the days after them are counted; users known by a
+    day and in no other state on it are Stale.
+    """
+    per_key = active_days(events, keys, ts, start, end).groupBy(*keys).agg(F.array_sort(F.collect_list("day")).alias("_days"))
+    days = F.col("_days")
+
+    def active(d, i):
+        gap = F.datediff(d, F.get(days, i - 1))
+        return F.struct(d.alias("date"), F.when(i == 0, "New").when(gap == 1, "Retained").otherwise("Resurrected").alias("state"))
+
+    last_of_run = F.filter(days, lambda d, i: (d < F.lit(end)) & (F.coalesce(F.datediff(F.get(days, i + 1), d), F.lit(2)) > 1))
+    churned = F.transform(last_of_run, lambda d: F.struct(F.date_add(d, 1).alias("date"), F.lit("Churned").alias("state")))
+    counts = per_key.select(F.inline(F.concat(F.transform(days, active), churned))).groupBy("date", "state").agg(F.count(F.lit(1)).alias("n"))
+    every_day = events.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"),
+                                                    F.lit("Stale").alias("state"), F.lit(0).cast("bigint").alias("n"))
+    others = (*ACTIVE_DAILY_STATES, "Churned")
+    per_day = counts.unionByName(every_day).groupBy("date").agg(
+        *[F.sum(F.when(F.col("state") == s, F.col("n")).otherwise(0)).alias(s) for s in others])
+    # One row a day, so this window is small.
+    known = F.sum("New").over(Window.orderBy("date"))
+    per_day = per_day.withColumn("Stale", known - sum(F.col(s) for s in others))
+    return per_day.select("date", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("daily_active_state"), F.col(s).alias("num_users")) for s in (*others, "Stale")]))).where("num_users > 0")

@@ -14,40 +14,32 @@ from pyspark.sql import functions as F
 from cumulus.functions.text import ipv4_to_long
 
 BLOCK_BITS = 16
-BROADCAST_MAX_ROWS = 2_000_000
 
 
-def range_blocks(ranges: DataFrame, low: str, high: str) -> DataFrame:
-    """Each range once per /16 block it touches, with a ``_block`` key."""
-    return ranges.withColumn("_block", F.explode(F.sequence(
-        F.shiftright(F.col(low), BLOCK_BITS), F.shiftright(F.col(high), BLOCK_BITS))))
+def range_blocks(ranges: DataFrame, attrs: list[str], low: str = "ip_from", high: str = "ip_to") -> DataFrame:
+    """Each range once per /16 block it touches: the table that ``block_lookup`` joins."""
+    blocks = F.sequence(F.shiftright(F.col(low), BLOCK_BITS), F.shiftright(F.col(high), BLOCK_BITS))
+    return ranges.select(F.explode(blocks).alias("_block"), F.col(low).alias("_lo"), F.col(high).alias("_hi"),
+                         *[F.col(a).alias(f"_r_{a}") for a in attrs])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; larger sides
-    are left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def ip_range_lookup(df: DataFrame, ip: str, ranges: DataFrame, low: str = "ip_from",
-                    high: str = "ip_to", attrs: list[str] | None = None) -> DataFrame:
+def block_lookup(df: DataFrame, ip: str, blocks: DataFrame) -> DataFrame:
     """Left join of ``df`` to the range holding its dotted IPv4 ``ip``.
 
     Rows with NULL, IPv6 or malformed addresses, or no matching range, get
-    NULL attributes.  The block table of a fixed-size range list is small and
-    is broadcast after a size check.
+    NULL attributes.  Spark broadcasts the blocks where their size allows it.
     """
-    attrs = attrs or [c for c in ranges.columns if c not in (low, high)]
-    blocks = range_blocks(ranges.select(low, high, *attrs), low, high)
-    blocks = broadcast_if_small(blocks.select("_block", F.col(low).alias("_lo"), F.col(high).alias("_hi"),
-                                              *[F.col(a).alias(f"_r_{a}") for a in attrs]))
-    value = ipv4_to_long(F.col(ip))
-    keyed = df.withColumn("_ip_value", value).withColumn(
+    keyed = df.withColumn("_ip_value", ipv4_to_long(F.col(ip))).withColumn(
         "_ip_block", F.shiftright(F.col("_ip_value"), BLOCK_BITS))
     cond = ((keyed["_ip_block"] == blocks["_block"])
             & (keyed["_ip_value"] >= blocks["_lo"]) & (keyed["_ip_value"] <= blocks["_hi"]))
-    joined = keyed.join(blocks, cond, "left")
-    return joined.select(*df.columns, *[F.col(f"_r_{a}").alias(a) for a in attrs])
+    attrs = [c for c in blocks.columns if c.startswith("_r_")]
+    return keyed.join(blocks, cond, "left").select(*df.columns, *[F.col(c).alias(c[3:]) for c in attrs])
+
+
+def ip_range_lookup(df: DataFrame, ip: str, ranges: DataFrame, attrs: list[str]) -> DataFrame:
+    """``block_lookup`` straight from a range table."""
+    return block_lookup(df, ip, range_blocks(ranges, attrs))
 
 
 def location_json(country: Column, state: Column, city: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.udfs import browser_family, register_function
-from cumulus.operators.ranges import ip_range_lookup, location_json
+from cumulus.operators.ranges import ip_range_lookup, location_json, range_blocks
 from cumulus.session import new_run_dir
 from cumulus.sources.tables import read_table, table_path
 from cumulus.streaming.decode import (
@@ -37,6 +37,9 @@ from cumulus.streaming.jobs import (
     window_counts,
 )
 
+LOCATION = ["country_code", "region_name", "city_name"]
+#: Makes each task merge the events of a session before they are shuffled.
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 DECODED_SCHEMA = ("topic_partition int, msg_offset bigint, url string, referrer string, user_agent string, "
                   "host string, ip string, headers string, event_time string, event_timestamp timestamp_ntz")
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, host string, num_hits bigint"
@@ -50,6 +53,13 @@ def _ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ip_ranges")
 
 
+def _stored_blocks(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """The location lookup table, written once per job so that micro-batches only read it."""
+    path = f"{target}/ip_blocks"
+    range_blocks(_ranges(spark, base_dir), LOCATION).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_hits_decode(spark: SparkSession, base_dir: str, target: str | None = None,
                     source: DataFrame | None = None) -> DataFrame:
     """Stream the topic dump (or ``source``, e.g. ``hit_kafka_stream``), decode
@@ -66,11 +76,11 @@ def stream_enrich_geolocate(spark: SparkSession, base_dir: str, target: str | No
     """The ingest job: decode, add location JSON, append processed events
     (from the topic dump or a raw message stream ``source``)."""
     target = target or new_run_dir(spark, "processed_events")
-    ranges = _ranges(spark, base_dir)
+    blocks = _stored_blocks(spark, base_dir, target)
     stream = source if source is not None else hit_file_stream(spark, _raw_path(base_dir))
     run_to_completion(stream, f"{target}/_checkpoint",
                       sink=ingest_writer(f"{target}/processed_events", f"{target}/quarantine",
-                                         transform=lambda good: processed_events(good, ranges)))
+                                         transform=lambda good: processed_events(good, blocks)))
     return read_sink(spark, f"{target}/processed_events", PROCESSED_COLUMNS)
 
 
@@ -104,8 +114,13 @@ def stream_ip_sessions(spark: SparkSession, base_dir: str, target: str | None =
     """Sessions per IP and host with a 5-minute inactivity gap, closed ones appended."""
     target = target or new_run_dir(spark, "ip_sessions")
     decoded = _decoded_stream(spark, base_dir, source).where(F.col("ip").isNotNull())
-    run_to_completion(sessions(decoded, ["ip", "host"]), f"{target}/_checkpoint",
-                      sink=batch_keyed_writer(f"{target}/sink"))
+    before = spark.conf.get(MERGE_SESSIONS_EARLY)
+    spark.conf.set(MERGE_SESSIONS_EARLY, "true")
+    try:
+        run_to_completion(sessions(decoded, ["ip", "host"]), f"{target}/_checkpoint",
+                          sink=batch_keyed_writer(f"{target}/sink"))
+    finally:
+        spark.conf.set(MERGE_SESSIONS_EARLY, before)
     return read_sink(spark, f"{target}/sink", ["ip", "host", "session_start", "session_end", "num_events"],
                      "ip string, host string, session_start timestamp_ntz, session_end timestamp_ntz, "
                      "num_events bigint")
@@ -122,8 +137,8 @@ def stream_json_publish(spark: SparkSession, base_dir: str, target: str | None =
                         source: DataFrame | None = None) -> DataFrame:
     """Processed events published as JSON messages to a folder (exactly-once file sink)."""
     target = target or new_run_dir(spark, "published_events")
-    ranges = _ranges(spark, base_dir)
-    messages = publish_messages(processed_events(_decoded_stream(spark, base_dir, source), ranges))
+    blocks = _stored_blocks(spark, base_dir, target)
+    messages = publish_messages(processed_events(_decoded_stream(spark, base_dir, source), blocks))
     run_to_completion(messages, f"{target}/_checkpoint", fmt="text", path=f"{target}/messages")
     return spark.read.text(f"{target}/messages")
 
@@ -136,8 +151,7 @@ def decoded_batch(spark: SparkSession, base_dir: str, keep_received: bool = Fals
 def ip_geolocate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country, region and city of every distinct client IP."""
     ips = decoded_batch(spark, base_dir).where(F.col("ip").isNotNull()).select("ip").distinct()
-    located = ip_range_lookup(ips, "ip", _ranges(spark, base_dir),
-                              attrs=["country_code", "region_name", "city_name"])
+    located = ip_range_lookup(ips, "ip", _ranges(spark, base_dir), LOCATION)
     matched = F.col("country_code").isNotNull()
     return located.select(
         "ip", F.col("country_code").alias("country"),

@@ -16,6 +16,7 @@ are bucketed on the row key, so a load shuffles only the day's values.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,12 @@ from cumulus.operators.arrays import (
 from cumulus.operators.checks import check_array_lengths
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
+    drop_replaced_versions,
+    files_per_partition,
     list_partition_values,
     open_snapshot_table,
     overwrite_table,
+    partition_exists,
     period_exists,
     read_latest_version,
     read_period,
@@ -123,20 +127,31 @@ def read_monthly_table(spark: SparkSession, target: str) -> DataFrame | None:
     return out
 
 
-def load_metric_day(spark: SparkSession, hits: DataFrame, target: str, day: dt.date,
-                    metric: str = SITE_HITS, buckets: int | None = None) -> None:
-    """Upsert one day of a named per-user metric (row count) into its month."""
+def _staged_day(spark: SparkSession, staged: str, day: dt.date, schema: str) -> DataFrame:
+    """The staged values of one day (none when the day had no rows)."""
+    if partition_exists(spark, staged, "day", day):
+        return read_partition(spark, staged, "day", day, f"{schema}, day date").drop("day")
+    return spark.createDataFrame([], schema)
+
+
+def user_daily_values(hits: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows per known user and day."""
+    return (drop_null_keys(hits.where(in_period(F.col("event_time"), first, last)), USER)
+            .groupBy(*USER, F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("value")))
+
+
+def load_metric_day(spark: SparkSession, day_values: DataFrame, target: str, day: dt.date,
+                    metric: str = SITE_HITS, buckets: int | None = None) -> str:
+    """Upsert one day of a named per-user metric (user_id, value) into its month; returns the new version's path."""
     month = _month_dir(target, day)
     current = read_latest_version(spark, month, METRIC_SCHEMA, bucket_by="user_id", buckets=buckets)
-    day_values = (drop_null_keys(hits.where(in_period(F.col("event_time"), day, day)), USER)
-                  .groupBy(*USER).agg(F.count(F.lit(1)).alias("value")))
     merged = upsert_day_arrays(current, day_values, USER, day, {"metric_array": "value"}, "float",
                                match={"metric_name": metric})
     if current is not None:
         others = current.where(F.col("metric_name") != F.lit(metric))
         merged = others.unionByName(merged.select(*current.columns))
-    write_version(spark, merged.select("user_id", "month_start", "metric_name", "metric_array"), month,
-                  bucket_by="user_id", buckets=buckets)
+    return write_version(spark, merged.select("user_id", "month_start", "metric_name", "metric_array"), month,
+                         bucket_by="user_id", buckets=buckets)
 
 
 ARRAY_METRIC_LOADS = ([dt.date(2023, 1, d) for d in range(1, 13)] + [dt.date(2023, 1, 5)]
@@ -146,11 +161,22 @@ ARRAY_METRIC_LOADS = ([dt.date(2023, 1, d) for d in range(1, 13)] + [dt.date(202
 
 def array_metrics_upsert(spark: SparkSession, base_dir: str, loads: list[dt.date] | None = None,
                          target: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Load days one by one (some again) into the site_hits metric arrays."""
+    """Load days one by one (some again) into the site_hits metric arrays.
+
+    The hit log is scanned once: daily counts are staged by day, and every
+    load reads one of them.
+    """
     target = target or new_run_dir(spark, "array_metrics")
-    hits = _hits(spark, base_dir)
-    for day in loads or ARRAY_METRIC_LOADS:
-        load_metric_day(spark, hits, target, day, buckets=buckets)
+    days = loads or ARRAY_METRIC_LOADS
+    staged = f"{target}/_daily/{uuid.uuid4().hex}"
+    write_partitions(user_daily_values(_hits(spark, base_dir), min(days), max(days)), staged, ["day"],
+                     files_per_partition(spark, len(set(days))))
+    written: dict[dt.date, list[str]] = {}
+    for day in days:
+        versions = written.setdefault(month_start(day), [])
+        values = _staged_day(spark, staged, day, "user_id bigint, value bigint")
+        versions.append(load_metric_day(spark, values, target, day, buckets=buckets))
+        drop_replaced_versions(spark, versions)
     return read_monthly_table(spark, target)
 
 
@@ -206,20 +232,18 @@ def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = H
     target = target or new_run_dir(spark, "host_activity_reduced")
     staged = f"{target}/_daily"
     write_partitions(host_daily_values(_hits(spark, base_dir), first, last), staged, ["day"])
-    loaded = set(list_partition_values(spark, staged, "day"))
+    written: dict[dt.date, list[str]] = {}
     day = first
     while day <= last:
         month = _month_dir(f"{target}/table", day)
         current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
-        if day.isoformat() in loaded:
-            values = read_partition(spark, staged, "day", day,
-                                    "host string, hits bigint, visitors bigint, day date")
-        else:
-            values = spark.createDataFrame([], "host string, hits bigint, visitors bigint")
+        values = _staged_day(spark, staged, day, "host string, hits bigint, visitors bigint")
         merged = upsert_day_arrays(current, values, ["host"], day,
                                    {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
                                    full_month=True)
-        write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
-                      bucket_by="host")
+        versions = written.setdefault(month_start(day), [])
+        versions.append(write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
+                                      bucket_by="host"))
+        drop_replaced_versions(spark, versions)
         day += ONE_DAY
     return read_monthly_table(spark, f"{target}/table")

@@ -29,7 +29,7 @@ from cumulus.operators.activity import (
     datelist_step,
     pair_active_days,
 )
-from cumulus.operators.growth import growth_backfill, growth_step, retention_curve
+from cumulus.operators.growth import activity_by_first_day, daily_state_counts, growth_backfill, growth_step, retention_curve
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     backfill_snapshot_table,
@@ -297,13 +297,9 @@ def growth_accounting_backfill(spark: SparkSession, base_dir: str, start: dt.dat
 
 def retention_curve_job(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
                         end: dt.date = PERIOD_END) -> DataFrame:
-    """Share of users active n days after first activity.
-
-    Reads the backfill plan directly: the date lists are pruned away by
-    Catalyst because the curve only needs the state and the first day.
-    """
-    states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    return retention_curve(states).select(
+    """Share of users active n days after first activity."""
+    activity = activity_by_first_day(_hits(spark, base_dir), USER, "event_time", start, end)
+    return retention_curve(activity, end).select(
         F.col("days_since_first_active").cast("int"), "num_users", "pct_active")
 
 
@@ -316,17 +312,14 @@ def retention_by_cohort(spark: SparkSession, base_dir: str, start: dt.date = PER
                         end: dt.date = PERIOD_END) -> DataFrame:
     """The J-curve per weekly cohort of first activity (cohort = Monday of the
     week of the first active day)."""
-    states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
+    activity = activity_by_first_day(_hits(spark, base_dir), USER, "event_time", start, end)
     cohort = F.date_trunc("week", F.col("first_active_date")).cast("date").alias("cohort_week")
-    return retention_curve(states.withColumn("cohort_week", cohort), by=["cohort_week"]).select(
+    return retention_curve(activity, end, by=[cohort]).select(
         "cohort_week", F.col("days_since_first_active").cast("int"), "num_users", "pct_active")
 
 
 def growth_state_counts(spark: SparkSession, base_dir: str, start: dt.date = PERIOD_START,
                         end: dt.date = PERIOD_END) -> DataFrame:
     """The growth-accounting chart: users per day in each daily lifecycle state
-    (New, Retained, Resurrected, Churned, Stale).  Catalyst prunes the date
-    lists of the backfill, which the counts do not need."""
-    states = growth_backfill(_hits(spark, base_dir), USER, "event_time", start, end)
-    return (states.groupBy("date", "daily_active_state")
-                  .agg(F.count(F.lit(1)).alias("num_users")))
+    (New, Retained, Resurrected, Churned, Stale)."""
+    return daily_state_counts(_hits(spark, base_dir), USER, "event_time", start, end)

@@ -99,6 +99,19 @@ def write_version(spark: SparkSession, df: DataFrame, root: str,
     return path
 
 
+def drop_replaced_versions(spark: SparkSession, written: list[str], keep: int = 2) -> None:
+    """Delete all but the last ``keep`` versions of ``written``, with their catalog tables.
+
+    ``written`` lists, oldest first, what ``write_version`` returned to the
+    calling run; versions of other runs are never touched.
+    """
+    while len(written) > keep:
+        path = written.pop(0)
+        spark.sql(f"DROP TABLE IF EXISTS {_version_table(path)}")
+        fs, location = _fs_path(spark, path)
+        fs.delete(location, True)
+
+
 def _version_table(path: str) -> str:
     return f"version_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
 

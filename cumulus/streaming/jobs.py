@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cumulus.operators.ranges import ip_range_lookup, location_json
+from cumulus.operators.ranges import block_lookup, location_json
 from cumulus.streaming.decode import decoded_hits, parse_messages, quarantined
 
 WINDOW = "5 minutes"
@@ -172,17 +172,16 @@ def session_stats(sessions_df: DataFrame, by: str) -> DataFrame:
                                       F.avg("num_events").cast("double").alias("avg_events"))
 
 
-def geolocate(decoded: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Decoded hits with location attributes and the ``geodata`` JSON."""
-    located = ip_range_lookup(decoded, "ip", ranges,
-                              attrs=["country_code", "region_name", "city_name"])
+def geolocate(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Decoded hits with location attributes (from a ``range_blocks`` table) and the ``geodata`` JSON."""
+    located = block_lookup(decoded, "ip", blocks)
     return located.withColumn("geodata", location_json(F.col("country_code"), F.col("region_name"),
                                                        F.col("city_name")))
 
 
-def processed_events(decoded: DataFrame, ranges: DataFrame) -> DataFrame:
+def processed_events(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
     """The processed-event rows of the ingest job."""
-    return geolocate(decoded, ranges).select(*PROCESSED_COLUMNS)
+    return geolocate(decoded, blocks).select(*PROCESSED_COLUMNS)
 
 
 def publish_messages(processed: DataFrame) -> DataFrame:
