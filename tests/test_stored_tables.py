@@ -67,6 +67,17 @@ def test_a_refresh_replaces_the_graph(spark, base):
     assert graph.graph_edges(spark, target).count() > 0
 
 
+def test_loads_drop_only_the_versions_they_replaced_themselves(spark, base):
+    target, days = new_dir(), [D(2023, 1, d) for d in (1, 2, 3, 2)]
+
+    def versions():
+        return sorted(d for d in os.listdir(f"{target}/month=2023-01-01") if d.startswith("v="))
+    reduced_facts.array_metrics_upsert(spark, base, loads=days[:1], target=target)
+    table = reduced_facts.array_metrics_upsert(spark, base, loads=days[1:], target=target)
+    assert versions() == ["v=0", "v=2", "v=3"]
+    same(table, reduced_facts.metric_arrays(spark.read.parquet(f"{base}/web_events.parquet"), days[0], days[2]))
+
+
 def test_length_report_finds_a_short_array(spark, base):
     target = new_dir()
     rows = [(1, D(2023, 1, 1), "m", [1.0, 0.0, 2.0]), (2, D(2023, 1, 1), "m", [1.0])]

@@ -97,6 +97,15 @@ def test_sessions_keep_exact_gap_and_split_beyond(spark):
                    (T(2023, 1, 1, 0, 10, 1), T(2023, 1, 1, 0, 15, 1), 1)]
 
 
+def test_streamed_sessions_equal_batch_ones(spark):
+    from cumulus.plans.hit_stream import stream_ip_sessions
+    times = ["2023-01-01T00:00:00.000Z", "2023-01-01T00:04:00.000Z", "2023-01-01T00:03:00.000Z", "2023-01-01T00:30:00.000Z", "2023-01-01T02:00:00.000Z"]
+    folder = _feed(spark, [[_msg(i, t) for i, t in enumerate(times[:3])], [_msg(3, times[3])], [_msg(4, times[4])]])
+    got = stream_ip_sessions(spark, "", target=tempfile.mkdtemp(prefix="s-"), source=hit_file_stream(spark, folder, 1))
+    assert sorted((r.session_start, r.session_end, r.num_events) for r in got.collect()) == [
+        (T(2023, 1, 1), T(2023, 1, 1, 0, 9), 3), (T(2023, 1, 1, 0, 30), T(2023, 1, 1, 0, 35), 1)]
+
+
 def test_geolocation_of_unknown_ipv6_and_missing_region(spark):
     ranges = spark.createDataFrame([(16909056, 16909311, "AA", None, ""), (16909312, 16909567, "BB", "R", "C")],
                                    "ip_from bigint, ip_to bigint, country_code string, region_name string, city_name string")
