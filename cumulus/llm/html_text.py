@@ -2,17 +2,20 @@
 
 The density of a DOM node is its characters per tag, adjusted by how much of
 its text lies in links.  Content has dense nodes side by side, so the subtree
-with the largest sum of its children's densities holds the article.  The
-search goes down from the body and enters only nodes that are at least as
-dense as the thinnest node on the path from the body to the densest sum, which
-keeps it off thin side branches.  Elements that are never part of an article
-(menus, forms, adverts, ...) are left out before any density is computed.
+with the largest sum of its children's densities holds the article, or the
+largest part of one that is split over several blocks.  Blocks of prose beside
+that subtree belong to the article too.  They are told from menus and teasers
+by their share of link text and not by density, which grows with a block's
+length and would cost an article its short sections.  Elements that are never
+part of an article (menus, forms, adverts, ...) are left out before any density
+is computed.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -40,6 +43,11 @@ _ENDS = {
 }
 _PARAGRAPH_KEPT_OPEN_BY = frozenset({"button", "td", "th", "table", "html", "body"})
 _PARAGRAPH_ENDERS = BLOCKS - {"html", "body", "tbody", "td", "tfoot", "th", "thead", "tr", "li", "dd", "dt"} | {"li", "dd", "dt"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Prose has at most this share of its text in links, and so many characters or the end of a sentence.
+LINKED_SHARE = 0.25
+PROSE_CHARS = 80
+_SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u0964\u061f\u06d4][\"'\u201d\u2019\u00bb)\]]*(\s|\Z)")
 _NAME = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
@@ -99,8 +107,8 @@ class _Page(HTMLParser):
         return any(not DROPPED_NAMES.isdisjoint(_NAME.findall((attrs.get(k) or "").lower())) for k in ("class", "id"))
 
 
-def _content_node(page: _Page) -> int:
-    """The node whose subtree is the article."""
+def _content_nodes(page: _Page, block: list[int]) -> tuple[set[int], set[int]]:
+    """The nodes whose subtrees are the article, and those of which only the text outside inner blocks is."""
     n = len(page.tags)
     chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     for node, text in page.texts:
@@ -133,21 +141,10 @@ def _content_node(page: _Page) -> int:
         parent = page.parents[i]
         if sums[best[i]] > sums[best[parent]]:
             best[parent] = best[i]
-    at = best[body]
-    threshold = dense[at]
-    while at != body and at:
-        at = page.parents[at]
-        threshold = min(threshold, dense[at])
+    found = best[body]
     children: dict[int, list[int]] = {}
     for i in range(1, n):
         children.setdefault(page.parents[i], []).append(i)
-    waiting, found = [body], body
-    while waiting:
-        i = waiting.pop()
-        if dense[i] >= threshold:
-            found = best[i]
-            break
-        waiting += reversed(children.get(i, []))
     # A heading beside the densest part belongs to the same article.
     above = page.parents[found]
     if above not in (0, body) and any(page.tags[i] in ("h1", "h2") for i in children[above]):
@@ -157,7 +154,55 @@ def _content_node(page: _Page) -> int:
         if page.tags[above] in ("article", "main"):
             found = above
         above = page.parents[above]
-    return found
+    if found in (0, body) or page.tags[found] in ("article", "main"):
+        return {found}, set()
+    return _with_prose_beside(page, block, found, body, children, chars, link_chars)
+
+
+def _with_prose_beside(page: _Page, block: list[int], found: int, body: int, children: dict[int, list[int]],
+                       chars: list[int], link_chars: list[int]) -> tuple[set[int], set[int]]:
+    """``found`` and the prose in other branches of the body, as ``_content_nodes`` returns them."""
+    ends = [False] * len(page.tags)
+    loose, loose_links, loose_ends = Counter(), Counter(), set()
+    linked = [False] * len(page.tags)
+    for i in range(1, len(page.tags)):
+        linked[i] = page.tags[i] == "a" or linked[page.parents[i]]
+    for node, text in page.texts:
+        size = len(" ".join(text.split()))
+        loose[block[node]] += size
+        loose_links[block[node]] += size * linked[node]
+        if _SENTENCE_END.search(text):
+            ends[node] = True
+            loose_ends.add(block[node])
+    holds_block = [t in BLOCKS for t in page.tags]
+    for i in range(len(page.tags) - 1, 0, -1):
+        ends[page.parents[i]] |= ends[i]
+        holds_block[page.parents[i]] |= holds_block[i]
+
+    def is_prose(size: int, links: int, sentence: bool) -> bool:
+        return links <= LINKED_SHARE * size and (size - links >= PROSE_CHARS or (sentence and not links))
+
+    path, at = {body}, found
+    while at not in (0, body):
+        at = page.parents[at]
+        path.add(at)
+    whole, own, waiting = {found}, set(), [body]
+    while waiting:
+        parent = waiting.pop()
+        if is_prose(loose[parent], loose_links[parent], parent in loose_ends):
+            own.add(parent)
+        inner = [i for i in children.get(parent, []) if chars[i] and holds_block[i]]
+        kept = [i in path or i == found or is_prose(chars[i], link_chars[i], ends[i]) for i in inner]
+        whole.update(i for i, k in zip(inner, kept) if k and i not in path)
+        waiting += [i for i, k in zip(inner, kept) if i in path or not k]
+        # Headings go with what follows them, other short pieces with the prose around them.
+        first = kept.index(True) if True in kept else len(kept)
+        for at in range(len(inner) - 2, -1, -1):
+            i = inner[at]
+            if not kept[at] and kept[at + 1] and not link_chars[i] and (at > first or page.tags[i] in HEADINGS):
+                kept[at] = True
+                whole.add(i)
+    return whole, own
 
 
 def main_text(html: str | None) -> str:
@@ -167,17 +212,17 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(_CUT_TAG.sub("", html))
     page.close()
-    root = _content_node(page)
-    inside = [False] * len(page.tags)
     block = [0] * len(page.tags)
     for i, tag in enumerate(page.tags):
-        parent = page.parents[i]
-        inside[i] = i == root or (i > 0 and inside[parent])
-        block[i] = i if tag in BLOCKS else block[parent]
+        block[i] = i if tag in BLOCKS else block[page.parents[i]]
+    whole, own = _content_nodes(page, block)
+    inside = [False] * len(page.tags)
+    for i, parent in enumerate(page.parents):
+        inside[i] = i in whole or inside[parent]
     parts: list[list[str]] = []
     last = None
     for node, text in page.texts:
-        if inside[node]:
+        if inside[node] or block[node] in own:
             if block[node] != last:
                 parts.append([])
                 last = block[node]

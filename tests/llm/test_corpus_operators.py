@@ -151,6 +151,18 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert [r.t for r in got] == ["", "", "", "no tags"]
 
 
+def test_main_text_keeps_every_section_of_a_split_article():
+    def section(name, count, size=400):
+        return [f"{name}{i} " + "word " * (size // 5 - 1) + "end" for i in range(count)]
+    parts = [section("a", 4), section("b", 6), section("c", 1, 150), ["Thanks for reading."]]
+    blocks = "".join("<section>" + "".join(f"<p>{p}</p>" for p in part) + "</section>" for part in parts)
+    links = "<div><ul>" + "".join(f"<li><a href='{i}'>Another story, number {i}.</a></li>" for i in range(9)) + "</ul></div>"
+    text = "\n\n".join(p for part in parts for p in part)
+    assert main_text(f"<body>{links}{blocks}{links}</body>") == text
+    assert main_text(f"<body>{links}<h1>Title</h1>{blocks}{links}</body>") == "Title\n\n" + text
+    assert main_text(f"<body>{links}<div><div>{blocks}</div>{links}</div></body>") == text
+
+
 def test_url_rules_take_the_longest_fit(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/", "http://x.org", "http://example.org/en/12?q", "http://b.com/de/", "http://b.com/DE/", "http://notorg/",
             "https://cheap-pills.net/a", "https://pillsbury.net/a", "no scheme", "", None, "https://x.org/"]
