@@ -6,9 +6,13 @@ with the largest sum of its children's densities holds the article, or the
 largest part of one that is split over several blocks.  Blocks of prose beside
 that subtree belong to the article too.  They are told from menus and teasers
 by their share of link text and not by density, which grows with a block's
-length and would cost an article its short sections.  Elements that are never
-part of an article (menus, forms, adverts, ...) are left out before any density
-is computed.
+length and would cost an article its short sections.
+
+Elements that are never part of an article (menus, forms, adverts, ...) are left
+out before any density is computed, unless they are wrapped around the page's
+main article.  A class or id counts as such an element's name only as a whole;
+one that merely has such a word in it ("has-sidebar", "related-posts") costs an
+element its text only if most of that text is links.
 """
 
 from __future__ import annotations
@@ -23,11 +27,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements without article text.
-DROPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select "
-                    "textarea dialog menu audio video".split())
+#: Elements whose text is never shown as part of a page.
+SILENT = frozenset("head script style noscript template iframe object svg canvas button select textarea audio video".split())
+#: Elements without article text, unless they hold the article itself.
+DROPPED = frozenset("nav footer aside form dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-#: Words of a class or id that mark page furniture.
+#: Classes and ids that mark page furniture.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar widget menu nav "
                           "navbar navigation breadcrumb breadcrumbs masthead footer cookie cookies consent notice notices "
                           "newsletter subscribe subscription popup modal comment comments disqus respond replies share "
@@ -49,6 +54,8 @@ LINKED_SHARE = 0.25
 PROSE_CHARS = 80
 _SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u0964\u061f\u06d4][\"'\u201d\u2019\u00bb)\]]*(\s|\Z)")
 _NAME = re.compile(r"[a-z]+")
+#: How surely an element is page furniture.
+_NOT, _PERHAPS, _BY_NAME, _BY_KIND, _ALWAYS = range(5)
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
@@ -57,7 +64,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        self.tags, self.parents, self.furniture, self.dropped = ["html"], [0], [_NOT], [False]
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
 
@@ -71,7 +78,8 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.dropped.append(self.dropped[parent] or self._is_furniture(tag, dict(attrs)))
+        self.furniture.append(self._furniture(tag, dict(attrs)))
+        self.dropped.append(self.dropped[parent] or self.furniture[-1] == _ALWAYS)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
         elif tag in ("br", "hr"):
@@ -97,14 +105,45 @@ class _Page(HTMLParser):
             if tag in within:
                 return
 
-    def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _furniture(self, tag: str, attrs: dict[str, str | None]) -> int:
         if tag in ("body", "article", "main"):
-            return False
-        if tag in DROPPED or "hidden" in attrs or (attrs.get("role") or "").lower() in DROPPED_ROLES:
-            return True
+            return _NOT
+        if tag in SILENT or "hidden" in attrs:
+            return _ALWAYS
+        if tag == "form":
+            return _BY_NAME
+        if tag in DROPPED or (attrs.get("role") or "").lower() in DROPPED_ROLES:
+            return _BY_KIND
         if tag == "header":
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
-        return any(not DROPPED_NAMES.isdisjoint(_NAME.findall((attrs.get(k) or "").lower())) for k in ("class", "id"))
+            return _NOT if any(self.tags[i] in ("article", "main") for i in self.open) else _BY_KIND
+        names = " ".join((attrs.get(k) or "").lower() for k in ("class", "id"))
+        if not DROPPED_NAMES.isdisjoint(names.split()):
+            return _BY_NAME
+        return _NOT if DROPPED_NAMES.isdisjoint(_NAME.findall(names)) else _PERHAPS
+
+    def drop_furniture(self) -> None:
+        """Drop page furniture, but nothing that holds the main article or, if only its name speaks against it, most of the text."""
+        n = len(self.tags)
+        linked, plain, links = [False] * n, [0] * n, [0] * n
+        for i, parent in enumerate(self.parents):
+            linked[i] = self.tags[i] == "a" or linked[parent]
+        for node, text in self.texts:
+            (links if linked[node] else plain)[node] += len(" ".join(text.split()))
+        for i in range(n - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
+            links[self.parents[i]] += links[i]
+        articles = [i for i, t in enumerate(self.tags) if t in ("article", "main") and plain[i]]
+        holder = max(articles, key=plain.__getitem__, default=0)
+        around = {0}
+        while holder:
+            around.add(holder)
+            holder = self.parents[holder]
+        for i in range(1, n):
+            sure = self.furniture[i]
+            if sure and i not in around and (sure >= _BY_KIND or 2 * plain[i] <= plain[0]):
+                self.dropped[i] |= sure > _PERHAPS or links[i] > plain[i]
+            self.dropped[i] |= self.dropped[self.parents[i]]
+        self.texts = [(node, text) for node, text in self.texts if not self.dropped[node]]
 
 
 def _content_nodes(page: _Page, block: list[int]) -> tuple[set[int], set[int]]:
@@ -212,6 +251,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(_CUT_TAG.sub("", html))
     page.close()
+    page.drop_furniture()
     block = [0] * len(page.tags)
     for i, tag in enumerate(page.tags):
         block[i] = i if tag in BLOCKS else block[page.parents[i]]

@@ -163,6 +163,20 @@ def test_main_text_keeps_every_section_of_a_split_article():
     assert main_text(f"<body>{links}<div><div>{blocks}</div>{links}</div></body>") == text
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='no-sidebar'", "div id='menu-open'", "div class='social-science'",
+                                     "div class='social'", "form id='page'", "aside"])
+def test_main_text_stays_whole_inside_any_wrapper(wrapper):
+    text = "\n\n".join(f"Paragraph {i} " + "has words " * 20 + "to read." for i in range(5))
+    inner = "".join(f"<p>{p}</p>" for p in text.split("\n\n"))
+    around = "<div class='sidebar'>Of no use here.</div><div class='related-posts'><a href='1'>Another story.</a></div>"
+    end = wrapper.split()[0]
+    assert main_text(f"<body><{wrapper}><article>{inner}{around}</article>{around}</{end}></body>") == text
+    if wrapper != "aside":
+        assert main_text(f"<body>{around}<{wrapper}>{inner}</{end}></body>") == text
+    part = f"<div class='ad-free'><p>{text[:150]}</p></div>"
+    assert main_text(f"<body><article>{inner}{part}</article></body>") == text + "\n\n" + text[:150].strip()
+
+
 def test_url_rules_take_the_longest_fit(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/", "http://x.org", "http://example.org/en/12?q", "http://b.com/de/", "http://b.com/DE/", "http://notorg/",
             "https://cheap-pills.net/a", "https://pillsbury.net/a", "no scheme", "", None, "https://x.org/"]
