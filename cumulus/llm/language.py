@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-#: Log frequency of an entry that a language lacks, below one seen once.
+#: An entry that a language lacks counts as so many in the language with the most text, whatever the size of
+#: its own: a language with little text must not score well on words it has never seen.
 ABSENT_COUNT = 0.1
 WORDS_CACHED = 500_000
 
@@ -105,8 +106,9 @@ def _most_frequent(counts: DataFrame, languages: list[str], limit: int) -> tuple
     table = counts.groupBy("entry").agg(F.sum("count").alias("total"), *columns)
     totals = np.array(table.agg(*[F.sum(f"n{i}") for i in range(len(languages))]).first(), dtype=float)
     top = table.where("total > 1").orderBy(F.desc("total"), "entry").limit(limit).drop("total").toPandas()
-    values = np.maximum(top.drop(columns="entry").to_numpy(dtype=float), ABSENT_COUNT)
-    return {e: i for i, e in enumerate(top["entry"])}, np.log(values / np.maximum(totals.astype(float), 1.0))
+    totals = np.maximum(np.nan_to_num(totals), 1.0)
+    shares = top.drop(columns="entry").to_numpy(dtype=float) / totals
+    return {e: i for i, e in enumerate(top["entry"])}, np.log(np.maximum(shares, ABSENT_COUNT / totals.max()))
 
 
 def identify_language(model: LanguageModel, text: Column) -> Column:

@@ -237,6 +237,19 @@ def test_language_of_unseen_words_comes_from_their_parts(spark):
     assert odd_documents(spark, ["a b"]).select(identify_language(empty, F.col("text")).alias("l")).first().l.lang == "und"
 
 
+def test_a_language_with_one_short_text_takes_no_other_documents(spark):
+    rng = random.Random(6)
+    speech = {"aa": ["ka", "mo", "ti"], "bb": ["schu", "rei", "ngt"]}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(speech[lang], k=rng.randint(1, 5))) for _ in range(30))
+    rows = [(lang, text(lang)) for lang in speech for _ in range(60)] + [("cc", "zuzu wuwu"), ("dd", "123")]
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    tests = [text(lang) for lang in ("aa", "bb") for _ in range(20)] + ["zuzu wuwu"]
+    got = [r.l.lang for r in odd_documents(spark, tests).select("doc_id", identify_language(model, F.col("text")).alias("l")).orderBy("doc_id").collect()]
+    assert got == ["aa"] * 20 + ["bb"] * 20 + ["cc"]
+
+
 def test_toxicity_is_learned_from_words(spark):
     rng = random.Random(5)
     rows = [(words(rng, 60) + (" blockhead " + words(rng, 60) if i % 6 == 0 else ""), int(i % 6 == 0)) for i in range(500)]
