@@ -25,10 +25,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    prints = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")).checkpoint()
-    groups = near_duplicates(prints, "doc_id", "fingerprint").select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """Of each group of near duplicates one row: the one with the smallest id, or any if no row has an id.
+
+    Ids can be null or occur twice, so every row gets a key of its own.  The
+    keyed rows are written first, as a second reading could number them anew.
+    """
+    key, print_col = "_row", "_fingerprint"
+    while {key, print_col} & set(docs.columns):
+        key, print_col = "_" + key, "_" + print_col
+    path = f"{new_run_dir(spark, 'near_duplicates')}/keyed"
+    (docs.withColumn(key, F.monotonically_increasing_id()).withColumn(print_col, fingerprint(F.col("text")))
+     .write.parquet(path))
+    keyed = spark.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(key).alias("row"))).alias("first")
+    kept = (keyed.groupBy(F.col(print_col).alias("fingerprint")).agg(first)
+            .join(near_duplicates(keyed, key, print_col), "fingerprint")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select(F.col("first.row").alias(key)))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeats, drop_near_duplicates
 from cumulus.llm.bpe import Tokenizer
 from cumulus.llm.components import connected_components
 from cumulus.llm.embeddings import link_vectors
@@ -60,6 +61,17 @@ def test_fingerprint_groups_equal_all_pairs(spark):
         assert {i: groups[f] for i, f in rows} == {i: find(i) for i, _ in rows}
 
 
+def test_repeated_rows_and_null_ids_pass_duplicates_and_repeats_once(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 200) for _ in range(6)]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(None, texts[2]), (4, texts[3]), (3, texts[3]), (None, texts[3]), (5, texts[4]), (5, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = collections.Counter([(1, texts[0]), (None, texts[1]), (None, texts[2]), (3, texts[3]), (5, texts[4]), (5, texts[5])])
+    kept = drop_near_duplicates(spark, docs, "")
+    assert collections.Counter(map(tuple, kept.collect())) == expected
+    assert collections.Counter(map(tuple, cut_repeats(spark, kept, "").collect())) == expected
+
+
 def test_vantage_shards_hold_every_close_pair():
     rng = np.random.default_rng(1)
     points = rng.integers(0, 2**63, 3000, dtype=np.uint64)
