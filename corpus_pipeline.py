@@ -20,8 +20,9 @@ from cumulus.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold."""
-    return docs.where(toxicity_model(spark, base_dir).score(F.col("text")) < TOXIC_SCORE)
+    """Documents below the toxicity threshold; all of them if there is no label to learn from."""
+    model = toxicity_model(spark, base_dir)
+    return docs.where(model.score(F.col("text")) < TOXIC_SCORE) if model.is_fitted else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -46,6 +46,11 @@ class ToxicityModel:
     def __init__(self, bits: int, slots: np.ndarray, weights: np.ndarray, bias: float):
         self.bits, self.slots, self.weights, self.bias = bits, slots, weights, bias
 
+    @property
+    def is_fitted(self) -> bool:
+        """False if there was no labelled text to learn from."""
+        return bool(len(self.slots) or self.bias)
+
     def score(self, text: Column) -> Column:
         """Probability (0 to 1) that a text is toxic; null and empty texts get the bias alone."""
         @F.pandas_udf("double")

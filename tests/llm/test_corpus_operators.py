@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import cut_repeats, drop_near_duplicates
+from corpus_pipeline import cut_repeats, drop_near_duplicates, drop_toxic
 from cumulus.llm.bpe import Tokenizer
 from cumulus.llm.components import connected_components
 from cumulus.llm.embeddings import link_vectors
@@ -262,6 +262,13 @@ def test_a_language_with_one_short_text_takes_no_other_documents(spark):
     assert got == ["aa"] * 20 + ["bb"] * 20 + ["cc"]
 
 
+def test_without_labels_no_document_counts_as_toxic(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == 9
+
+
 def test_toxicity_is_learned_from_words(spark):
     rng = random.Random(5)
     rows = [(words(rng, 60) + (" blockhead " + words(rng, 60) if i % 6 == 0 else ""), int(i % 6 == 0)) for i in range(500)]
