@@ -2,8 +2,10 @@
 
 Documents are hashed into ``blocks`` blocks a source.  A source whose target
 is 1.3 times its size gives all its blocks once and a permuted three tenths of
-them again; of the last block each document gives the same share of its words,
-so a source meets its target almost to the word.
+them again; of the last block it gives whole documents in the order of a hash
+until the target is reached.  The document at the target is taken whole or left
+out if that misses the target by ``max_miss`` of it at most.  Otherwise it gives
+only its first words, so at most one document of a source is ever cut.
 
 The draws are then dealt to output shards.  The root of a binary tree holds
 how many blocks each source gives; every node hands half of them to its left
@@ -107,21 +109,37 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select("shard", F.inline("quota"))
 
 
+def _last_documents(counted: DataFrame, partial: DataFrame, max_miss: float) -> DataFrame:
+    """(source_key, block, pass, last, share): the document at the target of each partial draw, and how much of it is taken."""
+    drawn = ["source_key", "block", "pass"]
+    sizes = (counted.where("size > 0").join(partial.select(*drawn, "target", "wanted"), ["source_key", "block"])
+             .groupBy(*drawn, "target", "wanted", "order").agg(F.sum("size").alias("size")))
+    left = F.col("wanted") - F.sum("size").over(Window.partitionBy(*drawn).orderBy("order")) + F.col("size")
+    near = F.least("left", F.col("size") - F.col("left")) <= max_miss * F.col("target")
+    share = F.col("left") / F.col("size")
+    return (sizes.withColumn("left", left).where("left > 0 AND left <= size")
+            .select(*drawn, F.col("order").alias("last"), F.when(near, F.round(share)).otherwise(share).alias("share")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
                 weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, max_repeats: float = 2.0,
-                blocks: int = 512, levels: int = 6, seed: int = 23) -> DataFrame:
+                blocks: int = 512, levels: int = 6, seed: int = 23, max_miss: float = 0.0002) -> DataFrame:
     """The rows of ``docs`` with a struct column ``mix``.
 
     ``mix.size`` is the document's words, ``mix.source_size`` and ``mix.target``
     are its source's, and ``mix.draws`` lists (shard, place, words): each time
     the mix takes the document, where, and how many of its first words.  A
     document the mix does not take has no draws.  A null text has no words.
+    Rows that agree in id and text count as one document.
     """
     names = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != "mix"}
     key = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     rows = docs.select(*[F.col(c).alias(n) for c, n in names.items()], F.col(source).alias("source"), key.alias("source_key"), count_words(F.col(text)).alias("size"),
-                       F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(blocks)).alias("block"))
-    sizes = rows.groupBy("source", "source_key", "block").agg(F.sum("size").alias("size")).checkpoint()
+                       F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(blocks)).alias("block"),
+                       F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_col), F.col(text)).alias("order"))
+    # Numbers only, so that the texts are not counted again for the last blocks.
+    counted = rows.select("source", "source_key", "block", "order", "size").checkpoint()
+    sizes = counted.groupBy("source", "source_key", "block").agg(F.sum("size").alias("size")).checkpoint()
     targets = source_targets(sizes, weights, budget, max_repeats).withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
 
     # Passes over a source: whole ones first, then the part that is left of its target.
@@ -130,20 +148,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     draws = (sizes.where("size > 0").join(targets, "source_key")
              .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(int(-(-max_repeats // 1)) - 1)))).withColumn("pass_words", pass_words)
              .withColumn("before", F.sum("size").over(permuted) - F.col("size"))
-             .withColumn("share", F.least(F.lit(1.0), (F.col("pass_words") - F.col("before")) / F.col("size"))).where("share > 0")
+             .withColumn("wanted", F.round(F.col("pass_words") - F.col("before")).cast("long")).where("wanted > 0")
              .withColumn("draw", F.row_number().over(Window.partitionBy("source_key").orderBy("pass", "before", "block")))
-             .select("source_key", "block", "pass", "share", "draw").checkpoint())
+             .select("source_key", "block", "pass", "draw", "target", F.when(F.col("wanted") < F.col("size"), F.col("wanted")).alias("wanted")).checkpoint())
+    draws = draws.join(_last_documents(counted, draws.where("wanted IS NOT NULL"), max_miss), ["source_key", "block", "pass"], "left")
     quotas = split_quotas(draws.groupBy(F.col("source_key").alias("source")).agg(F.count("*").alias("blocks")), levels, seed)
     last = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
     places = (quotas.withColumn("last", last).where("blocks > 0")
               .select(F.col("source").alias("source_key"), "shard", F.explode(F.sequence(F.col("last") - F.col("blocks") + 1, F.col("last"))).alias("draw")))
     plan = (draws.join(places, ["source_key", "draw"]).groupBy("source_key", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "share"))).alias("block_draws")))
+            .agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "last", "share"))).alias("block_draws")))
     plan = (sizes.select("source_key", "block").distinct().join(targets, "source_key").join(plan, ["source_key", "block"], "left"))
 
-    taken = F.transform(F.coalesce("block_draws", F.array().cast("array<struct<pass:int,shard:bigint,share:double>>")), lambda d: F.struct(
+    taken = F.transform(F.coalesce("block_draws", F.array().cast("array<struct<pass:int,shard:bigint,last:bigint,share:double>>")), lambda d: F.struct(
         d["shard"].alias("shard"), F.xxhash64(F.lit(seed), d["shard"], d["pass"], F.col(names[id_col])).alias("place"),
-        F.round(d["share"] * F.col("size")).cast("long").alias("words")))
+        F.when(d["last"].isNull() | (F.col("order") < d["last"]), F.col("size"))
+        .when(F.col("order") == d["last"], F.round(d["share"] * F.col("size")).cast("long")).otherwise(F.lit(0)).cast("long").alias("words")))
     return (rows.join(plan, ["source_key", "block"])
             .select(*names.values(), F.struct("size", "source_size", "target", F.filter(taken, lambda d: d["words"] > 0).alias("draws")).alias("mix"))
             .select(*[F.col(n).alias(c) for c, n in names.items()], "mix"))

@@ -217,6 +217,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(odd_documents(spark, [])).count() == 0
 
 
+def test_mix_cuts_one_document_of_a_source_at_most(spark):
+    rng = random.Random(12)
+    texts = [words(rng, rng.randint(50, 150)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for max_miss, most in ((0.0, 1), (0.01, 0)):
+        rows = mix_sources(docs, blocks=4, max_miss=max_miss).select("source", "mix.*").collect()
+        cut, taken = collections.Counter(), collections.Counter()
+        for r in rows:
+            cut[r.source] += sum(d.words < r.size for d in r.draws)
+            taken[r.source] += sum(d.words for d in r.draws)
+        assert max(cut.values()) == most
+        assert all(abs(taken[r.source] - r.target) <= max_miss * r.target + 1 for r in rows)
+    whole = collections.Counter(r.text for r in mixed_documents(docs, blocks=4, max_miss=0.01).collect())
+    assert set(whole) <= set(texts)
+
+
 def test_shard_quotas_are_exact(spark):
     quotas = spark.createDataFrame([("a", 700), ("b", 90), ("c", 1), ("d", 233)], "source string, blocks long")
     got = split_quotas(quotas, 4, 1).toPandas()
