@@ -253,6 +253,14 @@ def test_quality_counts_equal_plain_ones(spark):
     assert not any(got[i].kept for i in range(5, 45)) and all(got[i].kept for i in range(45, 85))
 
 
+def test_a_line_of_very_many_documents_is_boilerplate_on_any_host(spark):
+    notice = "this notice stands on many pages of a very large host " * 3
+    docs = spark.range(1400).select(F.col("id").alias("doc_id"), F.lit("host").alias("source"), F.when(F.col("id") < 1100, notice).otherwise(
+        F.concat_ws(" ", *[F.concat(F.lit(f"w{i}x"), F.hex("id"), F.lit("y")) for i in range(30)])).alias("text"))
+    kept = rate_documents(docs, max_share=0.9, max_repeated=1.0).where("kept").agg(F.min("id"), F.count("*")).first()
+    assert tuple(kept) == (1100, 300)
+
+
 def test_language_of_unseen_words_comes_from_their_parts(spark):
     rng = random.Random(2)
     speech = {"aa": ["ka", "mo", "ti"], "bb": ["schu", "rei", "ngt"]}
