@@ -18,6 +18,7 @@ from cumulus.llm.language import fit_language_model, identify_language
 from cumulus.llm.line_quality import rate_documents
 from cumulus.llm.mixing import mix_sources
 from cumulus.llm.repeats import remove_repeats
+from cumulus.llm.secrets import find_secrets
 from cumulus.llm.simhash import fingerprint, near_duplicates
 from cumulus.llm.toxicity import ToxicityModel, fit_toxicity_model
 from cumulus.llm.url_rules import judge_urls
@@ -115,3 +116,18 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block verdict of every page's url."""
     judged = judge_urls(_table(spark, base_dir, "pages"), allow=ALLOWED_SITES, block=BLOCKED_SITES)
     return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials of every document: counts, positions and a digest of those found by their form."""
+    found = _table(spark, base_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("found", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_form), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
