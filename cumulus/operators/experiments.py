@@ -6,6 +6,7 @@ stable across runs and independent of what else is in the table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +57,28 @@ def unit_metrics(assignments: DataFrame, events: DataFrame, unit: str, converts:
                     F.coalesce("converted", F.lit(0)).alias("converted")))
 
 
+def outcomes_by_window(assignments: DataFrame, events: DataFrame, unit: str, ts: str, windows: dict[str, tuple[int, int, Column]],
+                       last_day: dt.date, variant_col: str = "variant") -> DataFrame:
+    """Per cell: its units, and for each outcome how many units had it and their share.
+
+    ``windows`` maps an outcome to (first day, last day, condition on an event);
+    days count from the unit's own first event, which is day 0.  Units whose
+    longest window ends after ``last_day`` are left out: they could still reach an
+    outcome, and counting them would favour early ones.  Units without an event in
+    a window count as units without its outcome.
+    """
+    days = events.where(F.col(unit).isNotNull()).groupBy(unit, F.to_date(ts).alias("_day")).agg(
+        *[F.max(cond.cast("int")).alias(f"_{name}") for name, (_, _, cond) in windows.items()])
+    first = days.groupBy(unit).agg(F.min("_day").alias("_first"))
+    over = F.date_add("_first", max(end for _, end, _ in windows.values())) <= F.lit(last_day)
+    day = F.datediff("_day", "_first")
+    per_unit = days.join(first.where(over), unit).groupBy(unit).agg(
+        *[F.coalesce(F.max(F.when(day.between(start, end), F.col(f"_{name}"))), F.lit(0)).alias(name)
+          for name, (start, end, _) in windows.items()])
+    rates = [c for name in windows for c in (F.sum(name).cast("bigint").alias(name), F.avg(name).alias(f"{name}_rate"))]
+    return assignments.select(unit, variant_col).join(per_unit, unit).groupBy(variant_col).agg(F.count(F.lit(1)).alias("units"), *rates)
+
+
 def experiment_metrics(units: DataFrame, variant_col: str = "variant") -> DataFrame:
     """Per cell: units, converters, conversion rate, mean and sample variance of hits."""
     return units.groupBy(variant_col).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,34 @@ def cooccurrence_pairs(df: DataFrame, group: str, member: str, side: str,
                  .agg(F.count(F.lit(1)).alias("num_groups"),
                       F.sum("_ma").alias("subject_measure"), F.sum("_mb").alias("object_measure"))
                  .withColumnsRenamed({"_a": "subject", "_b": "object"}))
+
+
+def link_distances(memberships: DataFrame, member: str, group: Sequence[str], start: DataFrame, folder: str) -> DataFrame:
+    """(member, links): the fewest links from any member of ``start`` to every member that can be reached.
+
+    Members of the same group are linked.  The walk is breadth-first and goes
+    through the groups: the newest members lead to groups not seen before, and
+    these to members not seen before.  Each membership is thus joined at most
+    twice in the whole walk, and a group of n members never becomes n * n links.
+    Every level is a table of its own under ``folder``, so a lost executor costs
+    one level.
+    """
+    spark = memberships.sparkSession
+    memberships.select(member, *group).dropna().distinct().write.parquet(f"{folder}/memberships")
+    edges = spark.read.parquet(f"{folder}/memberships")
+    start.select(member, F.lit(0).alias("links")).distinct().write.parquet(f"{folder}/members/level=0")
+    level, groups_seen = 0, None
+    while True:
+        newest = spark.read.parquet(f"{folder}/members/level={level}")
+        if newest.isEmpty():
+            break
+        reached = edges.join(newest, member, "left_semi").select(*group).distinct()
+        if groups_seen:
+            reached = reached.join(spark.read.parquet(*groups_seen), list(group), "left_anti")
+        groups_seen = [*(groups_seen or []), f"{folder}/groups/level={level}"]
+        reached.write.parquet(groups_seen[-1])
+        seen = spark.read.parquet(*[f"{folder}/members/level={n}" for n in range(level + 1)])
+        level += 1
+        (edges.join(spark.read.parquet(groups_seen[-1]), list(group), "left_semi").select(member).distinct()
+         .join(seen, member, "left_anti").select(member, F.lit(level).alias("links")).write.parquet(f"{folder}/members/level={level}"))
+    return spark.read.parquet(*[f"{folder}/members/level={n}" for n in range(level + 1)])

@@ -23,6 +23,7 @@ from cumulus.operators.graph import (
     build_edges,
     build_vertices,
     cooccurrence_pairs,
+    link_distances,
 )
 from cumulus.plans.games import box_scores, games, played_games
 from cumulus.session import new_run_dir
@@ -178,3 +179,12 @@ def graph_build(spark: SparkSession, base_dir: str, target: str | None = None) -
 def graph_edges(spark: SparkSession, graph_root: str) -> DataFrame:
     """The latest edges table of a graph built by ``graph_build``."""
     return spark.read.parquet(f"{graph_root}/v={latest_version(spark, graph_root)}/edges").select(*EDGE_COLUMNS)
+
+
+def player_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teammate links between every player and the one with the most games (NULL where none lead there)."""
+    scores = read_table(spark, base_dir, "game_details").select("player_id", "game_id", "team_id")
+    games_played = scores.groupBy("player_id").agg(F.count_distinct("game_id").alias("games"))
+    start = games_played.orderBy(F.desc("games"), "player_id").limit(1)
+    links = link_distances(scores, "player_id", ["game_id", "team_id"], start, new_run_dir(spark, "player_separation"))
+    return scores.select("player_id").distinct().join(links, "player_id", "left").select("player_id", "links")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.activity import drop_null_keys, in_period
@@ -26,6 +26,7 @@ from cumulus.operators.arrays import (
     hit_array_snapshot,
     hit_array_step,
     month_arrays,
+    month_end,
     month_start,
     positional_sums,
     sum_positions,
@@ -36,6 +37,7 @@ from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     drop_replaced_versions,
     files_per_partition,
+    latest_note,
     list_partition_values,
     open_snapshot_table,
     overwrite_table,
@@ -221,29 +223,63 @@ def host_daily_values(hits: DataFrame, first: dt.date, last: dt.date) -> DataFra
             .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors")))
 
 
+def host_month_arrays(hits: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The month of ``last`` as loading every day from ``first`` to ``last`` leaves it, in one pass."""
+    days = F.sequence(F.lit(month_start(last)), F.lit(month_end(last)))
+    per_host = host_daily_values(hits, first, last).groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct("hits", "visitors")))).alias("_days"))
+
+    def daily(field: str) -> Column:
+        return F.transform(days, lambda d: F.coalesce(F.try_element_at("_days", d)[field], F.lit(0)).cast("bigint"))
+
+    return per_host.select("host", F.lit(month_start(last)).alias("month_start"), daily("hits").alias("hit_array"),
+                           daily("visitors").alias("unique_visitors"))
+
+
 def host_activity_reduced(spark: SparkSession, base_dir: str, first: dt.date = HOST_PERIOD[0],
                           last: dt.date = HOST_PERIOD[1], target: str | None = None) -> DataFrame:
     """Load the host reduced fact day by day with the positional upsert.
 
-    The daily (host, day) aggregates are staged once, partitioned by day, so
-    each daily load reads one small partition; each month is stored as
-    versions under its own folder (one partition per month).
+    Each version notes the last day loaded into it.  A run on a table that has
+    versions goes on with the day after the latest complete one, so a stopped run
+    loses at most the day it was loading.  The daily (host, day) aggregates of the
+    days to load are staged once, partitioned by day; each month is stored as
+    versions under its own folder.
     """
     target = target or new_run_dir(spark, "host_activity_reduced")
-    staged = f"{target}/_daily"
-    write_partitions(host_daily_values(_hits(spark, base_dir), first, last), staged, ["day"])
+    day = max([first, *(loaded + ONE_DAY for loaded in _last_loaded(spark, f"{target}/table"))])
+    staged = f"{target}/_daily/{uuid.uuid4().hex}"
+    if day <= last:
+        write_partitions(host_daily_values(_hits(spark, base_dir), day, last), staged, ["day"])
     written: dict[dt.date, list[str]] = {}
-    day = first
     while day <= last:
-        month = _month_dir(f"{target}/table", day)
-        current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
         values = _staged_day(spark, staged, day, "host string, hits bigint, visitors bigint")
-        merged = upsert_day_arrays(current, values, ["host"], day,
-                                   {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
-                                   full_month=True)
         versions = written.setdefault(month_start(day), [])
-        versions.append(write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month,
-                                      bucket_by="host"))
+        versions.append(load_host_day(spark, values, f"{target}/table", day))
         drop_replaced_versions(spark, versions)
         day += ONE_DAY
     return read_monthly_table(spark, f"{target}/table")
+
+
+def load_host_day(spark: SparkSession, values: DataFrame, target: str, day: dt.date) -> str:
+    """Put one day's (host, hits, visitors) into its month; returns the new version's path.  A day loaded again replaces itself."""
+    month = _month_dir(target, day)
+    current = read_latest_version(spark, month, HOST_REDUCED_SCHEMA, bucket_by="host")
+    merged = upsert_day_arrays(current, values, ["host"], day, {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint", full_month=True)
+    loaded = max(day.isoformat(), (latest_note(spark, month) or {}).get("loaded", ""))
+    return write_version(spark, merged.select("host", "month_start", "hit_array", "unique_visitors"), month, bucket_by="host",
+                         note={"loaded": loaded})
+
+
+def _last_loaded(spark: SparkSession, target: str) -> list[dt.date]:
+    """The last day loaded into each stored month."""
+    notes = [latest_note(spark, f"{target}/month={month}") for month in list_partition_values(spark, target, "month")]
+    return [dt.date.fromisoformat(note["loaded"]) for note in notes if note]
+
+
+def host_activity_replay_resume(spark: SparkSession, base_dir: str, stop_after: dt.date = dt.date(2023, 2, 14),
+                                target: str | None = None) -> DataFrame:
+    """The host reduced fact loaded by two runs: the first stops within a month, the second goes on from its last version."""
+    target = target or new_run_dir(spark, "host_activity_reduced")
+    host_activity_reduced(spark, base_dir, last=stop_after, target=target)
+    return host_activity_reduced(spark, base_dir, target=target)

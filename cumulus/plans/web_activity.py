@@ -33,12 +33,14 @@ from cumulus.operators.growth import activity_by_first_day, daily_state_counts,
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
     backfill_snapshot_table,
+    bucket_of,
     list_partition_values,
     open_snapshot_table,
     overwrite_table,
     partition_exists,
     period_exists,
     read_period,
+    split_buckets,
     write_partitions,
 )
 from cumulus.sources.tables import read_partition, read_table
@@ -146,6 +148,21 @@ def users_cumulated_replay(spark: SparkSession, base_dir: str, start: dt.date =
     return read_period(spark, table, "date", last).select(*USERS_CUMULATED_COLUMNS)
 
 
+def users_cumulated_bucket_growth(spark: SparkSession, base_dir: str, day: dt.date = PERIOD_END, start: dt.date = PERIOD_START,
+                                  buckets: int = 16, target: str | None = None) -> DataFrame:
+    """Double the buckets of the cumulative users table before loading ``day``; returns that
+    day's snapshot with each user's bucket before and after."""
+    target = target or new_run_dir(spark, "users_cumulated")
+    old, new, hits = f"{target}/buckets={buckets}", f"{target}/buckets={2 * buckets}", _hits(spark, base_dir)
+    table = open_snapshot_table(spark, old, USERS_CUMULATED_DDL, "date", "user_id", buckets, prefix="users_cumulated")
+    if not period_exists(spark, table, "date", day - ONE_DAY):
+        overwrite_table(spark, datelist_snapshot(hits, USER, "event_time", start, day - ONE_DAY), table)
+    split_buckets(spark, old, new, USERS_CUMULATED_DDL, "date", day - ONE_DAY, "user_id", prefix="users_cumulated")
+    users_cumulated_day(spark, hits, new, day, start)
+    return read_partition(spark, new, "date", day).select(
+        *USERS_CUMULATED_COLUMNS, bucket_of("user_id", buckets).alias("old_bucket"), bucket_of("user_id", 2 * buckets).alias("bucket"))
+
+
 # ---------------------------------------------------------------- bitmaps and metrics
 
 def _users_snapshot(spark: SparkSession, base_dir: str, day: dt.date) -> DataFrame:

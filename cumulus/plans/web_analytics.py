@@ -23,6 +23,7 @@ from cumulus.operators.experiments import (
     assign_variants,
     experiment_lift,
     experiment_metrics,
+    outcomes_by_window,
     unit_metrics,
 )
 from cumulus.session import new_run_dir
@@ -31,6 +32,7 @@ from cumulus.sources.tables import read_table
 
 WEB_EVENT_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
 SIGNUP_URL = "/signup"
+CHECKOUT_URL = "/checkout/complete"
 DEVICE_DIMS = ["os_type", "device_type", "browser_type"]
 
 
@@ -239,3 +241,12 @@ def experiment_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Treatment against control: lifts with z and Welch t statistics."""
     return experiment_lift(experiment_metrics(_unit_metrics(spark, base_dir)))
+
+
+def experiment_leading_lagging(spark: SparkSession, base_dir: str, last_day: dt.date = dt.date(2023, 3, 31)) -> DataFrame:
+    """Each cell on an early outcome (signup in the first week) and on later ones (still active, or buying, in the four weeks after)."""
+    found = outcomes_by_window(
+        experiment_assignment(spark, base_dir), _hits(spark, base_dir), "user_id", "event_time",
+        {"signup": (0, 6, F.col("url") == SIGNUP_URL), "retained": (7, 34, F.lit(True)), "buyer": (7, 34, F.col("url") == CHECKOUT_URL)}, last_day)
+    return found.select("variant", "units", F.col("signup").alias("signups"), "signup_rate", "retained", "retained_rate",
+                        F.col("buyer").alias("buyers"), "buyer_rate")

@@ -9,9 +9,10 @@ version folder instead of over the version being read.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,16 +78,20 @@ def next_version_path(spark: SparkSession, root: str) -> str:
 
 def write_version(spark: SparkSession, df: DataFrame, root: str,
                   partition_cols: Sequence[str] = (), bucket_by: str | None = None,
-                  buckets: int | None = None) -> str:
+                  buckets: int | None = None, note: dict | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path.
 
     A version is complete once its ``_SUCCESS`` marker exists, so readers never
     see a half-written version and the version being read is never touched.
     With ``bucket_by`` the version is a catalog table bucketed on that key
     (the same bucket count for every version of ``root``), so the next load
-    joins it on the key without shuffling it.
+    joins it on the key without shuffling it.  ``note`` says what the version
+    holds, such as the days loaded into it; it is stored first, so a complete
+    version always has its note.
     """
     path = next_version_path(spark, root)
+    if note is not None:
+        _write_text(spark, _note_path(path), json.dumps(note))
     if bucket_by:
         buckets = _table_buckets(spark, root, buckets)
         (df.write.mode("errorifexists").format("parquet").option("path", path)
@@ -99,6 +104,38 @@ def write_version(spark: SparkSession, df: DataFrame, root: str,
     return path
 
 
+def _note_path(version_path: str) -> str:
+    root, version = version_path.rsplit("/", 1)
+    return f"{root}/_note-{version}.json"
+
+
+def latest_note(spark: SparkSession, root: str) -> dict | None:
+    """The note of the newest complete version under ``root`` (None without a version or a note)."""
+    version = latest_version(spark, root)
+    text = None if version is None else _read_text(spark, _note_path(f"{root.rstrip('/')}/v={version}"))
+    return None if text is None else json.loads(text)
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, location = fs_path(spark, path)
+    out = fs.create(location, True)
+    try:
+        out.writeBytes(text)
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, location = fs_path(spark, path)
+    if not fs.exists(location):
+        return None
+    stream = fs.open(location)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def drop_replaced_versions(spark: SparkSession, written: list[str], keep: int = 2) -> None:
     """Delete all but the last ``keep`` versions of ``written``, with their catalog tables.
 
@@ -108,7 +145,7 @@ def drop_replaced_versions(spark: SparkSession, written: list[str], keep: int =
     while len(written) > keep:
         path = written.pop(0)
         spark.sql(f"DROP TABLE IF EXISTS {_version_table(path)}")
-        fs, location = _fs_path(spark, path)
+        fs, location = fs_path(spark, path)
         fs.delete(location, True)
 
 
@@ -189,7 +226,8 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_rows"))
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as that system takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -197,7 +235,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` that have a partition folder under ``path`` (sorted text)."""
-    fs, jpath = _fs_path(spark, path)
+    fs, jpath = fs_path(spark, path)
     if not fs.exists(jpath):
         return []
     prefix = f"{column}="
@@ -212,8 +250,8 @@ def partition_exists(spark: SparkSession, path: str, column: str, value) -> bool
 def rename_path(spark: SparkSession, source: str, destination: str) -> None:
     """Publish a staged folder under its final name (one metadata operation on
     HDFS-like stores)."""
-    fs, src = _fs_path(spark, source)
-    _, dst = _fs_path(spark, destination)
+    fs, src = fs_path(spark, source)
+    _, dst = fs_path(spark, destination)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {source} as {destination}")
 
@@ -232,7 +270,7 @@ def create_table(spark: SparkSession, name: str, schema: str, path: str,
     clustered = f" CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{parts}{clustered} "
               f"LOCATION '{path}'")
-    fs, location = _fs_path(spark, path)
+    fs, location = fs_path(spark, path)
     if partition_by and fs.exists(location):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
@@ -263,7 +301,7 @@ def publish_version(spark: SparkSession, staging: str, root: str) -> str:
     Readers see it once its ``_SUCCESS`` marker exists; earlier versions stay."""
     path = next_version_path(spark, root)
     rename_path(spark, staging, path)
-    fs, _ = _fs_path(spark, path)
+    fs, _ = fs_path(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False).close()
     return path
 
@@ -297,10 +335,6 @@ def open_snapshot_table(spark: SparkSession, path: str, schema: str, period_col:
     return name
 
 
-#: Buckets of a state table unless the job that creates it names another count.
-DEFAULT_BUCKETS = 8
-
-
 def backfill_snapshot_table(spark: SparkSession, df: DataFrame, path: str, schema: str, period_col: str,
                             key: str, buckets: int | None = None, prefix: str = "snapshot") -> str:
     """Write many periods of the snapshot table at ``path`` in one pass.
@@ -310,33 +344,44 @@ def backfill_snapshot_table(spark: SparkSession, df: DataFrame, path: str, schem
     first: every period gets one file a bucket.  Returns the table name.
     """
     table = open_snapshot_table(spark, path, schema, period_col, key, buckets, prefix)
-    bucket = F.pmod(F.hash(key), F.lit(_table_buckets(spark, path, buckets)))
+    bucket = bucket_of(key, _table_buckets(spark, path, buckets))
     overwrite_table(spark, df.repartition(F.col(period_col), bucket), table)
     return table
 
 
 def _table_buckets(spark: SparkSession, path: str, requested: int | None) -> int:
     """The bucket count of the table at ``path``: fixed when the table is
-    first opened and kept in a hidden ``_buckets`` file beside its data, so a
+    first opened (as many as the session has shuffle partitions, unless the job
+    names another count) and kept in a hidden ``_buckets`` file beside its data, so a
     later session with other shuffle settings reads the files correctly."""
-    jvm = spark.sparkContext._jvm
-    fs, root = _fs_path(spark, path)
-    marker = jvm.org.apache.hadoop.fs.Path(root, "_buckets")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-        finally:
-            stream.close()
-    buckets = requested or DEFAULT_BUCKETS
-    out = fs.create(marker, False)
-    try:
-        out.writeBytes(str(buckets))
-    finally:
-        out.close()
+    marker = f"{path}/_buckets"
+    if stored := _read_text(spark, marker):
+        return int(stored.strip())
+    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _write_text(spark, marker, str(buckets))
     return buckets
 
 
+def split_buckets(spark: SparkSession, path: str, new_path: str, schema: str, period_col: str, period, key: str,
+                  prefix: str = "snapshot") -> str:
+    """Copy one period of the snapshot table at ``path`` to a new table with twice the buckets.
+
+    A row's bucket is its key's hash modulo the bucket count, so each bucket
+    falls into exactly two and no row is shuffled: a task writes what it reads.  The table at
+    ``path`` stays as it is, for readers and for the periods before.
+    Returns the new table's name; later periods are added to it.
+    """
+    old = open_snapshot_table(spark, path, schema, period_col, key, prefix=prefix)
+    new = open_snapshot_table(spark, new_path, schema, period_col, key, 2 * _table_buckets(spark, path, None), prefix)
+    overwrite_table(spark, read_period(spark, old, period_col, period), new)
+    return new
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """Number of the bucket that holds a key in tables with this many buckets."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
 def read_period(spark: SparkSession, table: str, period_col: str, value) -> DataFrame:
     """One period of a snapshot table (partition pruning through the catalog)."""
     return spark.table(table).where(F.col(period_col) == F.lit(value))

@@ -35,12 +35,15 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
     The value is read as the only element of an array: text after the object,
     a second object, single quotes and NaN all break the array, where a lone
-    object would be accepted up to its closing brace.
+    object would be accepted up to its closing brace.  The parsed array is the
+    one element of an explode, which later filters do not pass, so each message
+    is parsed once whatever is asked of its fields.
     """
     found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), MESSAGE_SCHEMA,
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    single = F.when((F.size(found) == 1) & F.ltrim("value").startswith("{"), F.try_element_at(found, F.lit(1)))
-    parsed = raw.select("topic_partition", "msg_offset", "received_at", "value", single.alias("_m"))
+    once = raw.select("topic_partition", "msg_offset", "received_at", "value", F.explode(F.array(found)).alias("_found"))
+    single = F.when((F.size("_found") == 1) & F.ltrim("value").startswith("{"), F.try_element_at("_found", F.lit(1)))
+    parsed = once.select("topic_partition", "msg_offset", "received_at", "value", single.alias("_m"))
     return parsed.select(
         "topic_partition", "msg_offset", "received_at", "value",
         *[F.col("_m")[f].alias(f) for f in HIT_FIELDS],

@@ -16,6 +16,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cumulus.operators.ranges import block_lookup, location_json
 from cumulus.streaming.decode import decoded_hits, parse_messages, quarantined
@@ -67,9 +68,12 @@ def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
     return writer.start()
 
 
-def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> None:
+def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> list[StreamingQueryProgress]:
+    """Process what has arrived; returns the reports of the latest micro-batches
+    (as many as ``spark.sql.streaming.numRecentProgressUpdates`` keeps)."""
     query = start_query(df, checkpoint, available_now=True, **kwargs)
     query.awaitTermination()
+    return query.recentProgress
 
 
 def run_batches(df: DataFrame, checkpoint: str, batches: int, timeout_s: float = 600, **kwargs) -> None:
@@ -229,26 +233,11 @@ def read_sink(spark: SparkSession, path: str, columns: Sequence[str], schema: st
 
 # ---------------------------------------------------------------- late data
 
-def late_rows(decoded: DataFrame, arrival_batch: str, size: str = WINDOW,
-              lateness: str = LATENESS) -> DataFrame:
-    """Rows a watermarked tumbling-window job drops as late, given the
-    micro-batch each row arrived in.
-
-    Spark filters late input with the watermark of the previous batch
-    (the eviction watermark of batch b-1): the latest event time of batches
-    up to b-2 minus ``lateness``.  A row is dropped when its window ends at or
-    before it; rows late only against the current watermark still join their
-    window, which is emitted at the end of that batch.  Per-batch maxima are
-    aggregated first, so the running maximum is a window over one row per
-    batch.
+def watermark_drops(progress: Sequence[StreamingQueryProgress]) -> list[tuple[int, str | None, int, int]]:
+    """(batch id, watermark, rows read, rows dropped as late) of each reported micro-batch.
+
+    The figures are the query's own.  A windowed count combines rows before it
+    checks them, so several late rows of one window and key can count as one.
     """
-    timed = decoded.where(F.col("event_timestamp").isNotNull())
-    per_batch = timed.groupBy(arrival_batch).agg(F.max("event_timestamp").alias("_max_et"))
-    # one row per micro-batch: a small table even for long-running streams
-    earlier = Window.orderBy(arrival_batch).rowsBetween(Window.unboundedPreceding, -2)
-    delay = F.expr(f"INTERVAL {lateness}")
-    marks = per_batch.select(arrival_batch, (F.max("_max_et").over(earlier) - delay).alias("watermark"))
-    win = F.window(F.col("event_timestamp").cast("timestamp"), size)
-    rows = timed.join(F.broadcast(marks), arrival_batch).withColumn(
-        "window_end", win.end.cast("timestamp_ntz"))
-    return rows.where(F.col("window_end") <= F.col("watermark"))
+    return [(p.batchId, p.eventTime.get("watermark"), p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
+            for p in progress]

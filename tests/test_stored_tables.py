@@ -9,8 +9,9 @@ import pytest
 from oracle import data_dir, diff, rows_of_spark
 from pyspark.sql import functions as F
 
-from cumulus.plans import engagement, films, graph, layouts, players, reduced_facts, web_activity
-from cumulus.sources.sinks import write_version
+from cumulus.operators.activity import datelist_step
+from cumulus.plans import engagement, films, graph, layouts, metric_changes, players, reduced_facts, web_activity
+from cumulus.sources.sinks import open_snapshot_table, write_version
 
 D = dt.date
 
@@ -130,3 +131,63 @@ def test_box_scores_are_neither_dropped_nor_doubled_by_class(spark, base):
     scores = spark.read.parquet(f"{base}/game_details.parquet").distinct().where("pts is not null")
     games = spark.read.parquet(f"{base}/games.parquet").select("game_id").distinct()
     assert players.points_by_class_in_force(spark, base).agg(F.sum("appearances")).first()[0] == scores.join(games, "game_id").count()
+
+
+def test_a_stopped_host_load_goes_on_after_its_last_version(spark, base):
+    target, jan = new_dir(), D(2023, 1, 1)
+    reduced_facts.host_activity_reduced(spark, base, last=D(2023, 1, 4), target=target)
+    month = f"{target}/table/month={jan}"
+    os.makedirs(f"{month}/v=99")  # a version whose write was cut off
+    fifth = reduced_facts.host_daily_values(spark.read.parquet(f"{base}/web_events.parquet"), D(2023, 1, 3), D(2023, 1, 3)).drop("day")
+    reduced_facts.load_host_day(spark, fifth, f"{target}/table", D(2023, 1, 3))  # loaded a second time
+    before = len(os.listdir(month))
+    table = reduced_facts.host_activity_reduced(spark, base, last=D(2023, 1, 6), target=target)
+    same(table, reduced_facts.host_month_arrays(spark.read.parquet(f"{base}/web_events.parquet"), jan, D(2023, 1, 6)))
+    assert len(os.listdir(month)) == before + 4  # two versions and their notes
+
+
+def test_changes_over_a_base_read_like_one_table(spark):
+    month = f"{new_dir()}/month=2023-01-01"
+
+    def load(day, rows):
+        metric_changes.store_day(spark, spark.createDataFrame(rows, "user_id bigint, value bigint"), month, D(2023, 1, day))
+
+    def seen():
+        return {r.user_id: r.metric_array for r in metric_changes.read_month(spark, month).collect()}
+    load(1, [(1, 5), (2, 1)])
+    load(3, [(1, 2), (3, 4)])
+    rows = {1: [5, 0, 2], 2: [1, 0, 0], 3: [0, 0, 4]}
+    assert seen() == rows
+    metric_changes.compact_month(spark, month)
+    assert seen() == rows
+    load(1, [(1, 7)])  # loaded again: user 2 has no hits on that day after all
+    load(2, [])
+    assert seen() == {1: [7, 0, 2], 3: [0, 0, 4]}
+    os.makedirs(f"{month}/base/v=9")  # a compaction that was cut off
+    assert seen() == {1: [7, 0, 2], 3: [0, 0, 4]}
+    metric_changes.compact_month(spark, month)
+    assert seen() == {1: [7, 0, 2], 3: [0, 0, 4]}
+
+
+def test_loaded_changes_equal_the_upserted_arrays(spark, base):
+    last = D(2023, 1, 12)
+    same(metric_changes.array_metrics_compaction(spark, base, last=last, compact_every=5),
+         reduced_facts.metric_arrays(spark.read.parquet(f"{base}/web_events.parquet"), D(2023, 1, 1), last))
+
+
+def test_buckets_split_in_two_without_a_shuffle_of_the_snapshot(spark, base):
+    before, target, day = spark.conf.get("spark.sql.shuffle.partitions"), new_dir(), D(2023, 1, 20)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = web_activity.users_cumulated_bucket_growth(spark, base, day, target=target)
+        same(got.drop("old_bucket", "bucket"), web_activity.users_cumulated_step(spark, base, day))
+        assert got.where("bucket % 16 <> old_bucket OR bucket NOT BETWEEN 0 AND 31").count() == 0
+        table = open_snapshot_table(spark, f"{target}/buckets=32", web_activity.USERS_CUMULATED_DDL, "date", "user_id", prefix="users_cumulated")
+        today = spark.createDataFrame([(1,)], "user_id bigint")
+        step = datelist_step(spark.table(table).where(F.col("date") == day), today, ["user_id"], D(2023, 1, 21))
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 2 and "Bucketed: true" in plan  # today's users: made distinct, then dealt to the 32 buckets
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

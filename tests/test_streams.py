@@ -11,9 +11,9 @@ from cumulus.operators.ranges import ip_range_lookup, location_json
 from cumulus.streaming.decode import RAW_HIT_SCHEMA, decode_hits, hit_file_stream, parse_messages, quarantined
 from cumulus.streaming.jobs import (
     batch_keyed_writer,
-    late_rows,
     read_sink,
     run_to_completion,
+    watermark_drops,
     sessions,
     window_counts,
 )
@@ -73,12 +73,12 @@ def test_window_edges_and_late_rows_across_batches(spark):
     folder = _feed(spark, [[_msg(i, t)] for i, t in enumerate(times)])
     out = tempfile.mkdtemp(prefix="sink-")
     counts = window_counts(decode_hits(hit_file_stream(spark, folder, 1)), ["host"])
-    run_to_completion(counts, f"{out}/cp", sink=batch_keyed_writer(f"{out}/sink"))
+    progress = run_to_completion(counts, f"{out}/cp", sink=batch_keyed_writer(f"{out}/sink"))
     got = {r.window_start: r.num_hits for r in read_sink(spark, f"{out}/sink", ["window_start", "num_hits"]).collect()}
     assert got[T(2023, 1, 1, 0, 0)] == 1  # the late 00:02 row was dropped
-    decoded = decode_hits(spark.read.parquet(folder)).withColumn("batch", F.col("msg_offset"))
-    late = late_rows(decoded, "batch").collect()
-    assert [r.msg_offset for r in late] == [3]
+    drops = watermark_drops(progress)
+    assert [(batch, dropped) for batch, _, _, dropped in drops if dropped] == [(3, 1)]
+    assert sum(rows for _, _, rows, _ in drops) == 4
 
 
 def test_window_boundary_is_half_open(spark):
