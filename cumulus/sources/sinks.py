@@ -147,6 +147,7 @@ def drop_replaced_versions(spark: SparkSession, written: list[str], keep: int =
         spark.sql(f"DROP TABLE IF EXISTS {_version_table(path)}")
         fs, location = fs_path(spark, path)
         fs.delete(location, True)
+        fs.delete(fs_path(spark, _note_path(path))[1], False)
 
 
 def _version_table(path: str) -> str:

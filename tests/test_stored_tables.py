@@ -140,10 +140,13 @@ def test_a_stopped_host_load_goes_on_after_its_last_version(spark, base):
     os.makedirs(f"{month}/v=99")  # a version whose write was cut off
     fifth = reduced_facts.host_daily_values(spark.read.parquet(f"{base}/web_events.parquet"), D(2023, 1, 3), D(2023, 1, 3)).drop("day")
     reduced_facts.load_host_day(spark, fifth, f"{target}/table", D(2023, 1, 3))  # loaded a second time
-    before = len(os.listdir(month))
+
+    def versions():
+        return [name for name in os.listdir(month) if name.startswith("v=")]
+    before = len(versions())
     table = reduced_facts.host_activity_reduced(spark, base, last=D(2023, 1, 6), target=target)
     same(table, reduced_facts.host_month_arrays(spark.read.parquet(f"{base}/web_events.parquet"), jan, D(2023, 1, 6)))
-    assert len(os.listdir(month)) == before + 4  # two versions and their notes
+    assert len(versions()) == before + 2  # only the two days that were missing
 
 
 def test_changes_over_a_base_read_like_one_table(spark):
