@@ -45,9 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
+#: Passages of some fifty words and more are cut where they repeat.
+PASSAGE_BYTES = 240
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Every document, without the passages that occur elsewhere too."""
-    kept = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("text").cast("string"))
+    kept = remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True).withColumn("text", F.col("text").cast("string"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(*docs.columns)
