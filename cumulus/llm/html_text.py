@@ -8,11 +8,12 @@ that subtree belong to the article too.  They are told from menus and teasers
 by their share of link text and not by density, which grows with a block's
 length and would cost an article its short sections.
 
-Elements that are never part of an article (menus, forms, adverts, ...) are left
-out before any density is computed, unless they are wrapped around the page's
-main article.  A class or id counts as such an element's name only as a whole;
-one that merely has such a word in it ("has-sidebar", "related-posts") costs an
-element its text only if most of that text is links.
+Elements that are never part of an article (menus, forms, adverts, reader comments,
+...) are left out before any density is computed, unless they are wrapped around the
+page's main article.  Classes and ids name them: one word of a compound name is
+enough ("site-footer", "cookie-banner"), unless another says that the name describes
+a state of the page ("has-sidebar", "ad-free"); then the element loses its text only
+if most of it is links.  An article inside the comments is a comment.
 """
 
 from __future__ import annotations
@@ -32,11 +33,16 @@ SILENT = frozenset("head script style noscript template iframe object svg canvas
 #: Elements without article text, unless they hold the article itself.
 DROPPED = frozenset("nav footer aside form dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-#: Classes and ids that mark page furniture.
+#: Words of classes and ids that mark page furniture.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar widget menu nav "
-                          "navbar navigation breadcrumb breadcrumbs masthead footer cookie cookies consent notice notices "
-                          "newsletter subscribe subscription popup modal comment comments disqus respond replies share "
+                          "navbar navigation breadcrumb breadcrumbs masthead header footer cookie cookies consent notice notices alert alerts "
+                          "newsletter subscribe subscription signup popup modal comment comments disqus respond replies share "
                           "sharing social related recommended pagination".split())
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+#: Words that turn a name into the state of a page.
+STATE_NAMES = frozenset("has no not with without is open closed free enabled disabled".split())
+#: A header with one of these belongs to the article.
+ARTICLE_NAMES = frozenset("article entry post story content section".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that end an open element of the second set, up to the nearest of the third.
@@ -48,25 +54,34 @@ _ENDS = {
 }
 _PARAGRAPH_KEPT_OPEN_BY = frozenset({"button", "td", "th", "table", "html", "body"})
 _PARAGRAPH_ENDERS = BLOCKS - {"html", "body", "tbody", "td", "tfoot", "th", "thead", "tr", "li", "dd", "dt"} | {"li", "dd", "dt"}
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Prose has at most this share of its text in links, and so many characters or the end of a sentence.
+#: Text of an article has at most this share in links.
 LINKED_SHARE = 0.25
-PROSE_CHARS = 80
-_SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u0964\u061f\u06d4][\"'\u201d\u2019\u00bb)\]]*(\s|\Z)")
 _NAME = re.compile(r"[a-z]+")
 #: How surely an element is page furniture.
 _NOT, _PERHAPS, _BY_NAME, _BY_KIND, _ALWAYS = range(5)
 _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
+def _named(names: str, in_article: bool) -> int:
+    """What the classes and ids of an element say about it; a header inside an article is part of it."""
+    found = _NOT
+    for name in names.split():
+        words = set(_NAME.findall(name))
+        marks = words & DROPPED_NAMES
+        if marks and not (marks == {"header"} and (in_article or words & ARTICLE_NAMES)):
+            found = max(found, _PERHAPS if words & STATE_NAMES else _BY_NAME)
+    return found
+
+
 class _Page(HTMLParser):
     """The page as parallel lists in page order; a node's parent always comes before it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.furniture, self.dropped = ["html"], [0], [_NOT], [False]
+        self.tags, self.parents, self.furniture, self.dropped, self.comment = ["html"], [0], [_NOT], [False], [False]
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
+        self.n_open = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html",):
@@ -78,10 +93,15 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.furniture.append(self._furniture(tag, dict(attrs)))
+        names = " ".join((value or "").lower() for key, value in attrs if key in ("class", "id"))
+        in_article = bool(self.n_open["article"] or self.n_open["main"])
+        found = _named(names, in_article)
+        self.comment.append(self.comment[parent] or (found == _BY_NAME and tag != "body" and not COMMENT_NAMES.isdisjoint(_NAME.findall(names))))
+        self.furniture.append(self._furniture(tag, dict(attrs), found, in_article))
         self.dropped.append(self.dropped[parent] or self.furniture[-1] == _ALWAYS)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.n_open[tag] += 1
         elif tag in ("br", "hr"):
             self.handle_data(" ")
 
@@ -97,16 +117,23 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], data))
 
     def _end(self, tags, within) -> None:
+        if not any(self.n_open[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
+                self.n_open.subtract(self.tags[i] for i in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in within:
                 return
 
-    def _furniture(self, tag: str, attrs: dict[str, str | None]) -> int:
-        if tag in ("body", "article", "main"):
+    def _furniture(self, tag: str, attrs: dict[str, str | None], by_name: int, in_article: bool) -> int:
+        if tag == "body":
+            return _NOT
+        if self.comment[-1]:
+            return _BY_KIND
+        if tag in ("article", "main"):
             return _NOT
         if tag in SILENT or "hidden" in attrs:
             return _ALWAYS
@@ -115,11 +142,8 @@ class _Page(HTMLParser):
         if tag in DROPPED or (attrs.get("role") or "").lower() in DROPPED_ROLES:
             return _BY_KIND
         if tag == "header":
-            return _NOT if any(self.tags[i] in ("article", "main") for i in self.open) else _BY_KIND
-        names = " ".join((attrs.get(k) or "").lower() for k in ("class", "id"))
-        if not DROPPED_NAMES.isdisjoint(names.split()):
-            return _BY_NAME
-        return _NOT if DROPPED_NAMES.isdisjoint(_NAME.findall(names)) else _PERHAPS
+            return _NOT if in_article else _BY_KIND
+        return by_name
 
     def drop_furniture(self) -> None:
         """Drop page furniture, but nothing that holds the main article or, if only its name speaks against it, most of the text."""
@@ -132,7 +156,7 @@ class _Page(HTMLParser):
         for i in range(n - 1, 0, -1):
             plain[self.parents[i]] += plain[i]
             links[self.parents[i]] += links[i]
-        articles = [i for i, t in enumerate(self.tags) if t in ("article", "main") and plain[i]]
+        articles = [i for i, t in enumerate(self.tags) if t in ("article", "main") and plain[i] and not self.comment[i]]
         holder = max(articles, key=plain.__getitem__, default=0)
         around = {0}
         while holder:
@@ -201,8 +225,7 @@ def _content_nodes(page: _Page, block: list[int]) -> tuple[set[int], set[int]]:
 def _with_prose_beside(page: _Page, block: list[int], found: int, body: int, children: dict[int, list[int]],
                        chars: list[int], link_chars: list[int]) -> tuple[set[int], set[int]]:
     """``found`` and the prose in other branches of the body, as ``_content_nodes`` returns them."""
-    ends = [False] * len(page.tags)
-    loose, loose_links, loose_ends = Counter(), Counter(), set()
+    loose, loose_links = Counter(), Counter()
     linked = [False] * len(page.tags)
     for i in range(1, len(page.tags)):
         linked[i] = page.tags[i] == "a" or linked[page.parents[i]]
@@ -210,17 +233,10 @@ def _with_prose_beside(page: _Page, block: list[int], found: int, body: int, chi
         size = len(" ".join(text.split()))
         loose[block[node]] += size
         loose_links[block[node]] += size * linked[node]
-        if _SENTENCE_END.search(text):
-            ends[node] = True
-            loose_ends.add(block[node])
     holds_block = [t in BLOCKS for t in page.tags]
     for i in range(len(page.tags) - 1, 0, -1):
-        ends[page.parents[i]] |= ends[i]
         holds_block[page.parents[i]] |= holds_block[i]
 
-    def is_prose(size: int, links: int, sentence: bool) -> bool:
-        return links <= LINKED_SHARE * size and (size - links >= PROSE_CHARS or (sentence and not links))
-
     path, at = {body}, found
     while at not in (0, body):
         at = page.parents[at]
@@ -228,19 +244,14 @@ def _with_prose_beside(page: _Page, block: list[int], found: int, body: int, chi
     whole, own, waiting = {found}, set(), [body]
     while waiting:
         parent = waiting.pop()
-        if is_prose(loose[parent], loose_links[parent], parent in loose_ends):
+        if loose_links[parent] <= LINKED_SHARE * loose[parent]:
             own.add(parent)
-        inner = [i for i in children.get(parent, []) if chars[i] and holds_block[i]]
-        kept = [i in path or i == found or is_prose(chars[i], link_chars[i], ends[i]) for i in inner]
-        whole.update(i for i, k in zip(inner, kept) if k and i not in path)
-        waiting += [i for i, k in zip(inner, kept) if i in path or not k]
-        # Headings go with what follows them, other short pieces with the prose around them.
-        first = kept.index(True) if True in kept else len(kept)
-        for at in range(len(inner) - 2, -1, -1):
-            i = inner[at]
-            if not kept[at] and kept[at + 1] and not link_chars[i] and (at > first or page.tags[i] in HEADINGS):
-                kept[at] = True
-                whole.add(i)
+        for i in children.get(parent, []):
+            if chars[i] and holds_block[i]:
+                if i in path or (i != found and link_chars[i] > LINKED_SHARE * chars[i]):
+                    waiting.append(i)
+                else:
+                    whole.add(i)
     return whole, own
 
 
