@@ -2,15 +2,21 @@
 
 A fingerprint has one bit for each bit position of the shingle hashes, set
 where more than half of the hashes have it.  Equal fingerprints are merged
-first.  The others are dealt to shards by a vantage-point tree: each inner
-node splits its fingerprints by their Hamming distance to a chosen one.  By
-the triangle inequality two fingerprints within ``max_bits`` of each other
-differ by at most ``max_bits`` in that distance, so a shard is complete once it
-also gets the fingerprints that lie just outside its boundary.  Within a shard
-the same bound leaves a narrow window of candidates to compare.
-
-The tree is built on a bounded sample, which only sets where the boundaries
-run; every fingerprint is searched.  A shard that the tree could not make small
+first.  The others are dealt to shards by vantage-point trees: each inner node
+splits its fingerprints by their Hamming distance to a chosen one.  By the
+triangle inequality two fingerprints within ``max_bits`` of each other differ by
+at most ``max_bits`` in that distance, so a shard is complete once it also gets the
+fingerprints that lie just outside its boundary.  Within a shard the same bound
+leaves a narrow window of candidates to compare.
+
+The wider the boundary, the more fingerprints go both ways.  Close fingerprints
+have a half in which they differ by ``max_bits // 2`` at most, so there are two trees,
+each on the distances in one half, with boundaries that narrow.  A node whose
+fingerprints hardly differ in its tree's half splits them by the other one, at
+the full width.
+
+The trees are built on a bounded sample, which only sets where the boundaries
+run; every fingerprint is searched.  A shard that the trees could not make small
 (a dense group of near copies) is cut into blocks, and each pair of blocks is
 searched by its own task.
 """
@@ -63,44 +69,47 @@ def _fingerprint(text: str | None, size: int) -> int:
 
 
 class VantageTree:
-    """Inner nodes as (vantage point, radius, inner child, outer child); children below zero are shards."""
+    """Inner nodes as (half, vantage point, radius, width, inner child, outer child); children below zero are shards."""
+
+    HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
 
     def __init__(self, sample: np.ndarray, total: int, shard_size: int, max_bits: int, seed: int = 7):
         self.max_bits, self.nodes, self.shards = max_bits, [], 0
         self._random = np.random.default_rng(seed)
         self._scale = max(1.0, total / max(1, len(sample)))
-        self.root = self._split(sample, shard_size)
+        self.roots = [self._split(sample, shard_size, own) for own in (0, 1)]
 
-    def _split(self, points: np.ndarray, shard_size: int) -> int:
+    def _split(self, points: np.ndarray, shard_size: int, own: int) -> int:
         best = None
         if len(points) * self._scale > shard_size and len(points) >= 16:
             for vantage in self._random.choice(points, 8):
-                distance = np.bitwise_count(points ^ vantage)
-                radius = int(np.median(distance)) - self.max_bits // 2
-                inner, outer = distance <= radius + self.max_bits, distance > radius
-                cost = int(inner.sum()) ** 2 + int(outer.sum()) ** 2
-                if best is None or cost < best[0]:
-                    best = cost, vantage, radius, points[inner], points[outer]
+                for half, width in ((self.HALVES[own], self.max_bits // 2), (self.HALVES[1 - own], self.max_bits)):
+                    distance = np.bitwise_count((points ^ vantage) & half)
+                    radius = int(np.median(distance)) - (width + 1) // 2
+                    inner, outer = distance <= radius + width, distance > radius
+                    cost = int(inner.sum()) ** 2 + int(outer.sum()) ** 2
+                    if best is None or cost < best[0]:
+                        best = cost, half, vantage, radius, width, points[inner], points[outer]
         if best is None or best[0] > 0.95 * len(points) ** 2:
             self.shards += 1
             return -self.shards
-        _, vantage, radius, inner, outer = best
+        _, half, vantage, radius, width, inner, outer = best
         at = len(self.nodes)
         self.nodes.append(None)
-        self.nodes[at] = (vantage, radius, self._split(inner, shard_size), self._split(outer, shard_size))
+        self.nodes[at] = (half, vantage, radius, width, self._split(inner, shard_size, own), self._split(outer, shard_size, own))
         return at
 
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """(shard, positions in ``points``) of every shard that must see them."""
-        waiting = [(self.root, np.arange(len(points)))]
+        waiting = [(root, np.arange(len(points))) for root in self.roots]
         while waiting:
             node, at = waiting.pop()
             if node < 0:
                 yield -node - 1, at
             elif len(at):
-                vantage, radius, inner, outer = self.nodes[node]
-                distance = np.bitwise_count(points[at] ^ vantage)
-                waiting += [(inner, at[distance <= radius + self.max_bits]), (outer, at[distance > radius])]
+                half, vantage, radius, width, inner, outer = self.nodes[node]
+                distance = np.bitwise_count((points[at] ^ vantage) & half)
+                waiting += [(inner, at[distance <= radius + width]), (outer, at[distance > radius])]
 
 
 def _linked_roots(points: np.ndarray, ids: np.ndarray, max_bits: int) -> np.ndarray:
