@@ -42,9 +42,9 @@ def default_tokenizer() -> Tokenizer:
 
 def toxicity_model(spark: SparkSession, base_dir: str) -> ToxicityModel:
     """Fitted on the labelled documents outside the held-out fold."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     labels = _table(spark, base_dir, "labels").select("doc_id", "toxic")
-    return fit_toxicity_model(docs.join(labels, "doc_id").where(_fold("doc_id", 4) != 2))
+    return fit_toxicity_model(docs.join(labels, "doc_id").where(_fold("doc_id", 4) != 2), text_key="text_key")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,13 +21,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS_CACHED = 1_000_000
+#: Hashes of words that a task remembers; longer words are hashed anew each time.
+WORDS_CACHED = 200_000
+LONGEST_CACHED = 40
 _WORD = re.compile(r"\w+")
 
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        self[word] = h = zlib.crc32(word.encode("utf-8", "surrogatepass"))
+        h = zlib.crc32(word.encode("utf-8", "surrogatepass"))
+        if len(word) <= LONGEST_CACHED:
+            self[word] = h
         return h
 
 
@@ -95,18 +99,22 @@ def _follow_regularised_leader(labels, rows, size, min_texts, alpha, beta, l1, l
     return weights_at(np.arange(size + 1))
 
 
-def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic",
+def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic", text_key: str | None = None,
                        max_rows: int = 20_000, bits: int = 20, min_texts: int = 3, alpha: float = 1.0, beta: float = 1.0,
                        l1: float = 6.0, l2: float = 0.1, epochs: int = 4) -> ToxicityModel:
     """Fit on rows with a text and a 0/1 label; without any the model scores 0.5 throughout.
 
-    Features of fewer than ``min_texts`` fitted texts are left out.
+    Features of fewer than ``min_texts`` fitted texts are left out.  ``text_key``
+    names a column with the ``xxhash64`` of the text.  If it was added before the
+    labels were joined, only the texts of the sample go through that join.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
+    key = F.col(text_key) if text_key else F.xxhash64(text)
+    rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+            .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), key.alias("key")))
     buckets = 1_000_000
-    share = min(buckets, max_rows * buckets // max(1, rows.agg(F.approx_count_distinct("text")).first()[0]))
+    share = min(buckets, max_rows * buckets // max(1, rows.agg(F.approx_count_distinct("key")).first()[0]))
     # Copies of a text share its hash; taken once, they cannot outgrow the bound.
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < share).distinct()
+    sample = rows.where(F.pmod("key", F.lit(buckets)) < share).distinct()
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
