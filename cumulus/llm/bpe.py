@@ -27,8 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct stretches between white space, and token pairs, whose encoding a worker keeps.
-CHUNKS_CACHED = 300_000
-PAIRS_CACHED = 4_000_000
+CHUNKS_CACHED = 150_000
+PAIRS_CACHED = 2_000_000
 #: Characters encoded together; bounds the words held at once.
 SLICE = 2_000_000
 WORD_END = "</w>"

@@ -33,6 +33,8 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 WINDOW = 200
 GRAM = 16
+#: About as much text goes to a task at once, however large the corpus is.
+CHUNK_BYTES = 32 << 20
 #: Positions parsed at a time; bounds the arrays a task holds.
 SEGMENT = 1 << 20
 
@@ -154,13 +156,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         raise ValueError(f"length must be at least {WINDOW + GRAM}")
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks, buckets = 2 * tasks, tasks
+    total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    chunks, buckets = max(2 * tasks, total // CHUNK_BYTES), tasks
     others = [c for c in docs.columns if c not in (text, spans)]
     chunk_col = "_chunk"
     while chunk_col in docs.columns:
         chunk_col = "_" + chunk_col
     rows = docs.select(*others, F.col(text).cast("binary").alias(text),
-                       F.pmod(F.xxhash64(id_col), F.lit(chunks)).cast("int").alias(chunk_col))
+                       F.pmod(F.xxhash64(id_col, text), F.lit(chunks)).cast("int").alias(chunk_col))
     kept_schema = StructType([*rows.select(*others).schema.fields, StructField(text, BinaryType()),
                               StructField(spans, ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))])
 

@@ -4,6 +4,7 @@ held-out rows.  All texts, pages and vectors are made up for the tests."""
 import collections
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -92,6 +93,25 @@ def test_fingerprints_of_odd_texts(spark):
     assert got[:5] == [0, 0, 0, lone, lone] and len(got) == 7
 
 
+def test_a_passage_of_55_words_in_two_documents_goes(spark):
+    rng = random.Random(12)
+    passage = " ".join("".join(rng.choice("abcdefghi") for _ in range(rng.randint(2, 8))) for _ in range(55))
+    docs = odd_documents(spark, [f"{words(rng, 80)} {passage} {words(rng, 30)}" for _ in range(2)] + [words(rng, 300)])
+    got = {r.doc_id: r.text for r in cut_repeats(spark, docs, "").collect()}
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert got == {0: kept[0].replace(f" {passage} ", ""), 1: kept[1].replace(f" {passage} ", ""), 2: kept[2]}
+
+
+def test_vantage_copies_grow_slowly():
+    rng = np.random.default_rng(2)
+    copies = []
+    for n in (20_000, 100_000):
+        points = rng.integers(0, 2**63, n, dtype=np.uint64)
+        tree = VantageTree(points[:8_000], n, 2_000, 3)
+        copies.append(sum(len(at) for _, at in tree.route(points)) / n)
+    assert copies[1] < 1.6 * copies[0] < 8
+
+
 def test_repeats_equal_a_scan_of_all_strings(spark):
     rng = random.Random(3)
     passages = [words(rng, 80), words(rng, 150), "a" * 900, "ab" * 400]
@@ -189,6 +209,40 @@ def test_main_text_stays_whole_inside_any_wrapper(wrapper):
     assert main_text(f"<body><article>{inner}{part}</article></body>") == text + "\n\n" + text[:150].strip()
 
 
+@pytest.mark.parametrize("name", ["header", "site-footer", "cookie-banner", "alert alert-info", "newsletter-signup", "comment-list", "comments-area"])
+def test_main_text_leaves_out_parts_with_compound_names(name):
+    text = [f"Paragraph {i} " + "has words " * 20 + "to read." for i in range(3)]
+    prose = "".join(f"<p>{p}</p>" for p in text)
+    part = f"<div class='{name}'><p>Not part of the article.</p></div>"
+    assert main_text(f"<body>{part}<article>{prose}</article>{part}</body>") == "\n\n".join(text)
+    assert main_text(f"<body>{part}<div>{prose}</div>{part}</body>") == "\n\n".join(text)
+
+
+def test_main_text_leaves_out_comments_however_long():
+    comments = "<article class='comment'><p>" + "I have a lot to say. " * 90 + "</p></article>"
+    for around in ("{}", "<div class='comments-area'>{}</div>", "<ol class='comment-list'><li>{}</li></ol>"):
+        assert main_text("<body><article><p>Short news.</p></article>" + around.format(comments * 3) + "</body>") == "Short news."
+
+
+def test_main_text_keeps_short_blocks():
+    prose = "<div><p>" + "Mix well and wait. " * 20 + "</p></div>"
+    short = "<ul><li>200 g flour</li><li>2 eggs</li></ul><table><tr><td>Time</td><td>1 h</td></tr></table>"
+    got = main_text(f"<body><div><h2>Cake</h2></div>{prose}{short}<div>Enjoy</div><div class='post-header'>By A</div></body>")
+    assert got.split("\n\n") == ["Cake", ("Mix well and wait. " * 20).strip(), "200 g flour", "2 eggs", "Time", "1 h", "Enjoy", "By A"]
+
+
+def test_density_chooses_among_articles():
+    teaser = "<article><h3><a href='1'>Another long story about something else entirely</a></h3><p><a href='1'>" + "Read all about it here. " * 20 + "</a></p></article>"
+    story = "<article><h1>News</h1><p>" + "It happened today. " * 12 + "</p></article>"
+    assert main_text(f"<body>{teaser}{story}{teaser}</body>") == "News\n\n" + ("It happened today. " * 12).strip()
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text("<body>" + "<div>word " * 10_000).count("word") == 10_000
+    assert time.process_time() - start < 1
+
+
 def test_url_rules_take_the_longest_fit(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/", "http://x.org", "http://example.org/en/12?q", "http://b.com/de/", "http://b.com/DE/", "http://notorg/",
             "https://cheap-pills.net/a", "https://pillsbury.net/a", "no scheme", "", None, "https://x.org/"]
