@@ -96,7 +96,7 @@ def test_fingerprints_of_odd_texts(spark):
 def test_a_passage_of_55_words_in_two_documents_goes(spark):
     rng = random.Random(12)
     passage = " ".join("".join(rng.choice("abcdefghi") for _ in range(rng.randint(2, 8))) for _ in range(55))
-    docs = odd_documents(spark, [f"{words(rng, 80)} {passage} {words(rng, 30)}" for _ in range(2)] + [words(rng, 300)])
+    docs = odd_documents(spark, [f"{words(rng, 80)}{i} {passage} {i}{words(rng, 30)}" for i in range(2)] + [words(rng, 300)])
     got = {r.doc_id: r.text for r in cut_repeats(spark, docs, "").collect()}
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert got == {0: kept[0].replace(f" {passage} ", ""), 1: kept[1].replace(f" {passage} ", ""), 2: kept[2]}
