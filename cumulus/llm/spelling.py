@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import write_bucketed
 
-LETTERS = r"[A-Za-z\u00C0-\u00FF]+"
+LETTERS = r"[A-Za-z\u00C0-\u00FF]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def word_occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, word) for every run of letters in the whole texts, A-Z in lower case; null texts have none."""
-    words = F.regexp_extract_all(text_col, F.lit(LETTERS), F.lit(0))
+def word_occurrences(docs: DataFrame, id_col: str, text_col: str, shortest: int = 1) -> DataFrame:
+    """(id, word) for every whole run of ``shortest`` or more letters in the texts, A-Z in lower case; null texts have none."""
+    words = F.regexp_extract_all(text_col, F.lit(f"{LETTERS}{{{shortest},}}"), F.lit(0))
     return (docs.select(F.col(id_col).alias("id"), F.explode(words).alias("word"))
             .withColumn("word", F.translate("word", _CAPITALS, _CAPITALS.lower())))
 

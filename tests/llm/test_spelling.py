@@ -35,4 +35,5 @@ def test_equals_every_pair_of_words(spark):
 def test_words_of_texts(spark):
     docs = spark.createDataFrame([(1, "Été Abc-d9e"), (2, None), (3, "")], "doc_id long, text string")
     assert [tuple(r) for r in word_occurrences(docs, "doc_id", "text").collect()] == [(1, "Été"), (1, "abc"), (1, "d"), (1, "e")]
+    assert [tuple(r) for r in word_occurrences(docs, "doc_id", "text", 2).collect()] == [(1, "Été"), (1, "abc")]
     assert group_variants(word_occurrences(docs.limit(0), "doc_id", "text")).collect() == []
