@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from cumulus.operators.relational import dedupe, fill_defaults, series, sql_transform, upsert
+from cumulus.operators.relational import dedupe, fill_defaults, running_collect, series, sql_transform, upsert
 from cumulus.sources.sinks import (
     create_table,
     file_stats,
@@ -91,3 +91,9 @@ def test_snapshot_table_keeps_its_bucket_count(spark):
     assert name == again
     info = {str(r[0]).strip(): str(r[1]).strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert info["Num Buckets"] == "3"
+
+
+def test_history_so_far_skips_nulls_and_stays_with_its_key(spark):
+    rows = [("a", 3, "z"), ("a", 1, "x"), ("a", 2, None), ("b", 1, "q")]
+    got = running_collect(spark.createDataFrame(rows, "k string, n int, v string"), ["k"], "n", "v", "seen").collect()
+    assert {(r.k, r.n): r.seen for r in got} == {("a", 1): ["x"], ("a", 2): ["x"], ("a", 3): ["x", "z"], ("b", 1): ["q"]}
