@@ -165,3 +165,28 @@ def longest_streak(df: DataFrame, keys: Sequence[str], order: Sequence[str], pas
     last_fail = F.coalesce(F.col("_roff") + F.col("_lf"), F.col("_prev_fail"), F.lit(0))
     streak = glob.select(*keys, (F.col("_roff") + F.col("_rn") - last_fail).alias("_len"))
     return streak.groupBy(*keys).agg(F.max("_len").cast("int").alias(out))
+
+
+def visit_moves(hits: DataFrame, keys: Sequence[str], ts: str, page: str, gap: str) -> DataFrame:
+    """(keys, from_page, to_page) for every step of a visit, with NULL before its first and after its last page.
+
+    ``hits`` are distinct rows in order of time, then page; a pause longer than
+    ``gap`` ends a visit.  Neighbours are found within each hour, and across
+    hours from one row an hour, so no key is sorted in one task.
+    """
+    hit = F.struct(F.col(ts).alias("t"), F.col(page).alias("page"))
+    rows = hits.select(*keys, F.date_trunc("hour", ts).alias("_hour"), hit.alias("_hit"))
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy("_hit")
+    pairs = rows.select(*keys, F.col("_hit").alias("a"), F.lead("_hit").over(in_hour).alias("b")).where("b IS NOT NULL")
+    hours = rows.groupBy(*keys, "_hour").agg(F.min("_hit").alias("first"), F.max("_hit").alias("last"))
+    by_hour = Window.partitionBy(*keys).orderBy("_hour")
+    ends = hours.select(*keys, "first", "last", F.lead("first").over(by_hour).alias("next"), F.lag("last").over(by_hour).alias("previous"))
+    between = ends.select(*keys, F.col("last").alias("a"), F.col("next").alias("b"))
+    starts = ends.where("previous IS NULL").select(*keys, F.col("previous").alias("a"), F.col("first").alias("b"))
+    move = F.struct(F.col("a.page").alias("from_page"), F.col("b.page").alias("to_page"))
+    nothing = F.lit(None).cast("string")
+    leave = F.when(F.col("a").isNotNull(), F.struct(F.col("a.page").alias("from_page"), nothing.alias("to_page")))
+    enter = F.when(F.col("b").isNotNull(), F.struct(nothing.alias("from_page"), F.col("b.page").alias("to_page")))
+    same_visit = F.col("b.t") <= F.col("a.t") + F.expr(f"INTERVAL {gap}")
+    return (pairs.unionByName(between).unionByName(starts)
+            .select(*keys, F.inline(F.when(same_visit, F.array(move)).otherwise(F.array_compact(F.array(leave, enter))))))

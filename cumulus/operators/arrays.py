@@ -71,6 +71,18 @@ def hit_array_snapshot(events: DataFrame, keys: Sequence[str], ts: str, day: dt.
                          F.col("_first_day").alias("first_found_date"), F.lit(day).alias("date_partition"))
 
 
+def hit_array_backfill(events: DataFrame, keys: Sequence[str], ts: str, first: dt.date, last: dt.date) -> DataFrame:
+    """``hit_array_snapshot`` of every day from ``first``, the first of a month, to ``last``, in one pass."""
+    month = F.trunc("_d", "month").cast("date")
+    per_month = (_daily_values(events, keys, ts, first, last, {"_n": F.count(F.lit(1))}, True)
+                 .groupBy(*keys, month.alias("month_start"))
+                 .agg(F.min("_d").alias("first_found_date"), F.map_from_entries(F.collect_list(F.struct("_d", "_n"))).alias("_days")))
+    end = F.least(F.last_day("month_start"), F.lit(last))
+    daily = per_month.withColumn("date_partition", F.explode(F.sequence("first_found_date", end)))
+    hits = F.transform(F.sequence("month_start", "date_partition"), lambda d: F.try_element_at("_days", d))
+    return daily.select(*keys, "month_start", hits.alias("hit_array"), "first_found_date", "date_partition")
+
+
 def hit_array_step(prev: DataFrame | None, events: DataFrame, keys: Sequence[str], ts: str,
                    day: dt.date) -> DataFrame:
     """Advance the month-to-date hit arrays from the snapshot of D-1 to D.

@@ -1,11 +1,11 @@
 """Data checks that return the violating rows (Parquet enforces no keys or
-domains, so these run before loading or publishing)."""
+domains, so these run before loading or publishing), and daily measures of a load."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,30 @@ def check_array_lengths(df: DataFrame, keys: Sequence[str], array: str) -> DataF
     second length)."""
     return (df.groupBy(*keys, F.size(array).cast("int").alias("array_length"))
               .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def daily_metrics(df: DataFrame, ts: str, columns: Sequence[str]) -> DataFrame:
+    """(event_date, metric, metric_value) for every calendar day of ``df``: its rows, and NULLs and distinct values of each column.
+
+    Days without rows have 0.  Distinct values are combined before the shuffle, so a busy day is not counted in one task.
+    """
+    counts = {"rows": F.count(F.lit(1)), **{f"nulls.{c}": F.count_if(F.col(c).isNull()) for c in columns},
+              **{f"distinct.{c}": F.count_distinct(c) for c in columns}}
+    measured = df.groupBy(F.to_date(ts).alias("event_date")).agg(
+        F.map_from_arrays(F.array(*[F.lit(name) for name in counts]), F.array(*counts.values())).alias("_found"))
+    ends = df.agg(F.to_date(F.min(ts)).alias("first"), F.to_date(F.max(ts)).alias("last"))
+    days = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("event_date"))
+    names = F.explode(F.array(*[F.lit(name) for name in counts])).alias("metric")
+    return (days.join(measured, "event_date", "left").select("event_date", "_found", names)
+            .select("event_date", "metric", F.coalesce(F.try_element_at("_found", F.col("metric")), F.lit(0)).alias("metric_value")))
+
+
+def flag_breaks(metrics: DataFrame, days: int, tolerance: float) -> DataFrame:
+    """Adds the mean of the ``days`` days before, and whether a value is off by more than ``tolerance`` of it.
+
+    ``metrics`` has a row for every day; the first ``days`` have no mean and raise no alert.
+    """
+    before = Window.partitionBy("metric").orderBy("event_date").rowsBetween(-days, -1)
+    mean = F.when(F.count("*").over(before) == days, F.avg("metric_value").over(before))
+    off = F.abs(F.col("metric_value") - F.col("expected")) > tolerance * F.col("expected")
+    return metrics.withColumn("expected", mean).withColumn("is_alert", F.coalesce(off, F.lit(False)))

@@ -1,4 +1,4 @@
-"""Engagement reports over the hit log: rolling active users and the channels that bring signups."""
+"""Engagement reports over the hit log: rolling active users, the channels that bring signups and users' ways through a site."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.classify import referrer_channel
 from cumulus.operators.activity import active_days
+from cumulus.operators.analytics import share_of, visit_moves
 from cumulus.sources.tables import read_table
 
 PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 3, 31))
@@ -51,3 +52,13 @@ def signup_channel_attribution(spark: SparkSession, base_dir: str, signup_url: s
         F.struct(F.coalesce("first.touch.channel", F.lit("Direct")).alias("channel"), F.lit(1).alias("first"), F.lit(0).alias("last")),
         F.struct(F.coalesce("last.touch.channel", F.lit("Direct")).alias("channel"), F.lit(0).alias("first"), F.lit(1).alias("last")))).alias("t"))
     return channels.groupBy("t.channel").agg(F.sum("t.first").alias("first_touch_signups"), F.sum("t.last").alias("last_touch_signups"))
+
+
+def visit_page_flows(spark: SparkSession, base_dir: str, gap: str = "5 MINUTES") -> DataFrame:
+    """Moves between pages within visits, per host; NULL stands for the outside, before a visit and after it."""
+    hits = (read_table(spark, base_dir, "web_events").where("user_id IS NOT NULL")
+            .select("user_id", "host", "event_time", F.substring_index("url", "?", 1).alias("page")).distinct())
+    step = ["host", "from_page", "to_page"]
+    per_user = visit_moves(hits, ["user_id", "host"], "event_time", "page", gap).groupBy(*step, "user_id").agg(F.count("*").alias("moves"))
+    return (per_user.groupBy(*step).agg(F.sum("moves").alias("num_moves"), F.count("*").alias("num_users"))
+            .withColumn("share", share_of("num_moves", ["host", "from_page"])))

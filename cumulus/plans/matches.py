@@ -8,11 +8,12 @@ per-match aggregations read co-located buckets instead of shuffling.
 from __future__ import annotations
 
 import uuid
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.operators.analytics import top_one
+from cumulus.operators.analytics import dimension_rollup, top_one
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import file_stats, save_as_table, write_bucketed, write_sorted
 from cumulus.sources.tables import read_table
@@ -201,3 +202,39 @@ def match_monthly_dashboard(spark: SparkSession, base_dir: str, target: str | No
               .withColumns({c: F.coalesce(c, none) for c in ("active_players", "new_players")}))
     save_as_table(report, table, target or new_run_dir(spark, "match_dashboard"))
     return spark.table(table)
+
+
+MATCH_FILTERS = ["month", "game_mode", "playlist_id", "mapid"]
+
+
+def match_explorer(matches: DataFrame, details: DataFrame, awards: DataFrame) -> DataFrame:
+    """Matches, players, kills and medals for every combination of set and open filters.
+
+    A match lies in one cell of the filters, so matches, kills and medals are
+    summed per cell first and only the cells are rolled up.  Players recur across
+    cells; they are counted from distinct (cell, player) pairs.
+    """
+    done = (matches.where("completion_date IS NOT NULL")
+            .select("match_id", F.date_format("completion_date", "yyyy-MM").alias("month"),
+                    *[F.coalesce(c, F.lit("unknown")).alias(c) for c in MATCH_FILTERS[1:]]).distinct())
+    kills = details.groupBy("match_id").agg(F.sum("player_total_kills").alias("kills"))
+    medals = awards.groupBy("match_id").agg(F.sum("count").alias("medals"))
+    cells = (done.join(kills, "match_id", "left").join(medals, "match_id", "left").groupBy(*MATCH_FILTERS)
+             .agg(F.count("*").alias("matches"), F.sum("kills").alias("kills"), F.sum("medals").alias("medals")))
+    players = (_trim_tag(details).select("match_id", "player_gamertag").distinct().join(done, "match_id")
+               .select(*MATCH_FILTERS, "player_gamertag").distinct())
+    views = [c for n in range(len(MATCH_FILTERS) + 1) for c in combinations(MATCH_FILTERS, n)]
+    none = F.lit(0).cast("bigint")
+    totals = dimension_rollup(cells, MATCH_FILTERS, views, {
+        "num_matches": F.sum("matches"), "total_kills": F.coalesce(F.sum("kills"), none), "total_medals": F.coalesce(F.sum("medals"), none)})
+    active = dimension_rollup(players, MATCH_FILTERS, views, {"num_players": F.count_distinct("player_gamertag")})
+    return (totals.join(active.drop("aggregation_level"), MATCH_FILTERS, "left")
+            .select(*MATCH_FILTERS, "num_matches", F.coalesce("num_players", none).alias("num_players"), "total_kills", "total_medals"))
+
+
+def match_explorer_dashboard(spark: SparkSession, base_dir: str, target: str | None = None,
+                             table: str = "match_explorer") -> DataFrame:
+    """Figures for every combination of month, game mode, playlist and map, saved as a dashboard table."""
+    report = match_explorer(*[_distinct(spark, base_dir, name) for name in ("matches", "match_details", "medal_awards")])
+    save_as_table(report, table, target or new_run_dir(spark, "match_explorer"))
+    return spark.table(table)

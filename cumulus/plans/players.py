@@ -190,6 +190,28 @@ def players_scd_replay(spark: SparkSession, base_dir: str, first: int = FIRST_SE
     return read_latest_version(spark, history_root, SCD_SCHEMA)
 
 
+def restate_players(spark: SparkSession, facts: DataFrame, snapshots: str, history_root: str, season: int,
+                    last: int = LAST_SEASON) -> DataFrame:
+    """Bring the stored snapshots and type-2 history up to date after ``season`` was delivered late.
+
+    ``facts`` holds all seasons, the late one included.  The snapshots from that
+    season to ``last`` are written anew; earlier ones stay.  The history of players
+    in the late season is rebuilt from their snapshots and stored with all other
+    rows as the next version.  Returns that version; ``is_restated`` marks the rows
+    that the version before does not have.  Loading the season again gives equal tables.
+    """
+    before = read_latest_version(spark, history_root, SCD_SCHEMA)
+    table = backfill_snapshot_table(spark, players_snapshots(facts, last, emit=list(range(season, last + 1))), snapshots, SNAPSHOT_DDL,
+                                    "current_season", "player_name", prefix="players")
+    late = facts.where(F.col("season") == season).select("player_name").distinct()
+    rebuilt = players_scd(spark.table(table).where(F.col("current_season") <= last).join(late, "player_name", "left_semi"), last)
+    history = before.join(late, "player_name", "left_anti").unionByName(rebuilt)
+    after = spark.read.schema(SCD_SCHEMA).parquet(write_version(spark, history.select(*SCD_COLUMNS), history_root))
+    run = [c for c in SCD_COLUMNS if c != "current_season"]
+    return (after.join(before.select(*run, F.lit(False).alias("is_restated")), run, "left")
+            .select(*SCD_COLUMNS, F.coalesce("is_restated", F.lit(True)).alias("is_restated")))
+
+
 def points_by_class_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-score points per season and the scoring class each player held in that season.
 

@@ -1,10 +1,12 @@
-"""Pre-load data checks over the raw tables: keys, domains and declared schemas."""
+"""Data checks over the raw tables: keys, domains and declared schemas before a load, and each day's volume after it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.operators.checks import check_domain, check_primary_key, check_schema
+from cumulus.operators.checks import check_domain, check_primary_key, check_schema, daily_metrics, flag_breaks
+from cumulus.session import new_run_dir
+from cumulus.sources.sinks import write_partitions
 from cumulus.sources.tables import read_table
 
 PRIMARY_KEYS = {
@@ -56,3 +58,18 @@ def check_player_seasons_schema(spark: SparkSession, base_dir: str) -> DataFrame
     checked = check_schema(read_table(spark, base_dir, "player_seasons"),
                            PLAYER_SEASONS_REQUIRED, PLAYER_SEASONS_PATTERNS)
     return checked.drop("ordinal")
+
+
+MONITORED_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
+MONITOR_SCHEMA = "metric string, metric_value bigint, expected double, is_alert boolean, event_date date"
+
+
+def web_events_load_monitor(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Rows, NULLs and distinct values of each day's hits, flagged where they break with the week before.
+
+    The result joins the history of checks at ``target``; days checked before are replaced.
+    """
+    target = target or new_run_dir(spark, "load_monitor")
+    measured = flag_breaks(daily_metrics(read_table(spark, base_dir, "web_events"), "event_time", MONITORED_COLUMNS), days=7, tolerance=0.5)
+    write_partitions(measured, target, ["event_date"], files_per_partition=1)
+    return spark.read.schema(MONITOR_SCHEMA).parquet(target).select("event_date", "metric", "metric_value", "expected", "is_alert")

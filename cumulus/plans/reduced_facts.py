@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.activity import drop_null_keys, in_period
 from cumulus.operators.arrays import (
+    hit_array_backfill,
     hit_array_snapshot,
     hit_array_step,
     month_arrays,
@@ -35,6 +36,7 @@ from cumulus.operators.arrays import (
 from cumulus.operators.checks import check_array_lengths
 from cumulus.session import new_run_dir
 from cumulus.sources.sinks import (
+    backfill_snapshot_table,
     drop_replaced_versions,
     files_per_partition,
     latest_note,
@@ -90,6 +92,13 @@ def monthly_site_hits_step(spark: SparkSession, base_dir: str, day: dt.date = dt
     return read_partition(spark, target, "date_partition", day).select(*MONTHLY_HITS_COLUMNS)
 
 
+def monthly_site_hits_backfill(spark: SparkSession, hits: DataFrame, target: str, first: dt.date, last: dt.date,
+                               buckets: int | None = None) -> str:
+    """Every daily snapshot from ``first``, the first of a month, to ``last`` in one pass; returns the table name."""
+    return backfill_snapshot_table(spark, hit_array_backfill(hits, USER, "event_time", first, last), target, MONTHLY_HITS_DDL,
+                                   "date_partition", "user_id", buckets, prefix="monthly_user_site_hits")
+
+
 def monthly_site_hits_first_days(spark: SparkSession, base_dir: str,
                                  day: dt.date = dt.date(2023, 2, 10),
                                  target: str | None = None) -> DataFrame:
