@@ -65,7 +65,8 @@ def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str]
     rarest = (wanted.join(frequency, "token", "left").groupBy("n")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).alias("first")).select("n", "first.token"))
     index = table.drop("tokens").join(rarest, "n")
-    best = (held.join(index, "token").where(F.expr("place RLIKE pattern")).groupBy("id", "url")
-            .agg(F.max(F.struct("rank", "verdict", "rule")).alias("best")))
-    return (urls.join(best, ["id", "url"], "left")
+    best = (held.join(index, "token").where(F.expr("place RLIKE pattern"))
+            .groupBy(F.col("id").alias("judged_id"), F.col("url").alias("judged_url")).agg(F.max(F.struct("rank", "verdict", "rule")).alias("best")))
+    same_page = F.col("id").eqNullSafe(F.col("judged_id")) & (F.col("url") == F.col("judged_url"))
+    return (urls.join(best, same_page, "left")
             .select("id", "url", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")))
