@@ -81,12 +81,11 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
 
     buckets = 1_000_000
-    limit = F.lit(0)
-    for name in languages:
-        share = min(buckets, docs_per_language * buckets // max(1, sizes[name]))
-        limit = F.when(F.col("lang") == name, share).otherwise(limit)
+    shares = labelled.sparkSession.createDataFrame(
+        [(name, min(buckets, docs_per_language * buckets // max(1, sizes[name]))) for name in languages],
+        f"lang {rows.schema['lang'].dataType.simpleString()}, share long")
     # Copies of a text share its hash; taken once, they cannot outgrow the bound.
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < limit).distinct()
+    sample = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(buckets)) < F.col("share")).select("text", "lang").distinct()
 
     counts = (sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}[\\p{L}\\p{M}]*', 0)")).alias("entry"))
               .groupBy("lang", "entry").count().checkpoint())
@@ -101,14 +100,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 def _most_frequent(counts: DataFrame, languages: list[str], limit: int) -> tuple[dict[str, int], np.ndarray]:
-    columns = [F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)).alias(f"n{i}")
-               for i, name in enumerate(languages)]
-    table = counts.groupBy("entry").agg(F.sum("count").alias("total"), *columns)
-    totals = np.array(table.agg(*[F.sum(f"n{i}") for i in range(len(languages))]).first(), dtype=float)
-    top = table.where("total > 1").orderBy(F.desc("total"), "entry").limit(limit).drop("total").toPandas()
-    totals = np.maximum(np.nan_to_num(totals), 1.0)
-    shares = top.drop(columns="entry").to_numpy(dtype=float) / totals
-    return {e: i for i, e in enumerate(top["entry"])}, np.log(np.maximum(shares, ABSENT_COUNT / totals.max()))
+    per_language = counts.groupBy("entry", "lang").agg(F.sum("count").alias("n"))
+    found = {r["lang"]: r["n"] for r in per_language.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    totals = np.array([max(found.get(name, 0), 1) for name in languages], dtype=float)
+    top = (per_language.groupBy("entry").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("parts"))
+           .where("total > 1").orderBy(F.desc("total"), "entry").limit(limit).select("entry", F.inline("parts")).toPandas())
+    rows, entries = pd.factorize(top["entry"])
+    shares = np.zeros((len(entries), len(languages)))
+    shares[rows, pd.Index(languages).get_indexer(top["lang"])] = top["n"]
+    return {e: i for i, e in enumerate(entries)}, np.log(np.maximum(shares / totals, ABSENT_COUNT / totals.max()))
 
 
 def identify_language(model: LanguageModel, text: Column) -> Column:
