@@ -6,7 +6,8 @@ are compared by their exact cosine.  A pair at cosine 0.93 lies on the same
 side of one plane with probability 0.88, so ten planes and 20 tables miss about
 one such pair in 600, and fewer of the closer ones.
 
-Equal vectors are merged before hashing.  A bucket over ``block`` vectors is cut
+Equal vectors are merged before hashing.  Buckets are counted and dealt to tasks
+without the vectors, which join last and are shuffled to the tasks once.  A bucket over ``block`` vectors is cut
 into blocks, and each pair of blocks is compared by its own task.  Tasks return
 the number of links of each vector and one link to its group, never all pairs.
 """
@@ -31,7 +32,9 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
     is null, empty, zero or holds null or non-finite parts, or whose label is
     null, links with nothing and is its own component.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
+    if rows.schema["vector"].dataType.simpleString() != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = (F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0)
               & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     classes = (rows.where(usable).groupBy("label", "vector")
@@ -41,22 +44,19 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
         for part in batches:
             for size, same in part.groupby(part["vector"].map(len)):
                 planes = np.random.default_rng(seed).standard_normal((size, tables * bits))
-                signs = (np.stack(same["vector"].to_numpy()) @ planes > 0).reshape(len(same), tables, bits)
-                buckets = (signs @ (1 << np.arange(bits))).astype(np.int32)
-                for table in range(tables):
-                    yield pd.DataFrame({"label": same["label"], "size": size, "hash_table": table, "bucket": buckets[:, table], "id": same["id"],
-                                        "copies": same["copies"], "vector": same["vector"], "buckets": list(buckets)})
+                signs = (np.stack(same["vector"].to_numpy()).astype(float) @ planes > 0).reshape(len(same), tables, bits)
+                yield pd.DataFrame({"label": same["label"], "size": size, "id": same["id"], "buckets": list((signs @ (1 << np.arange(bits))).astype(np.int32))})
 
     kind = classes.schema["label"].dataType.simpleString()
-    hashed = classes.mapInPandas(hash_signs, f"label {kind}, size int, hash_table int, bucket int, id long, copies long, "
-                                             "vector array<double>, buckets array<int>")
+    signed = classes.select("label", "id", "vector").mapInPandas(hash_signs, f"label {kind}, size int, id long, buckets array<int>").checkpoint()
     key = ["label", "size", "hash_table", "bucket"]
-    large = (hashed.groupBy(*key).count().where(F.col("count") > block)
-             .select(*key, F.ceil(F.col("count") / block).cast("int").alias("blocks")))
+    hashed = signed.select("label", "size", "id", F.posexplode("buckets").alias("hash_table", "bucket"))
+    counted = hashed.groupBy(*key).count().where("count > 1")  # nothing to compare in the others
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (hashed.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
+    dealt = (hashed.join(counted.select(*key, F.ceil(F.col("count") / block).cast("int").alias("blocks")), key).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks"))
+             .select("id", "hash_table", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     F.xxhash64(*key, F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["pair", "id"], ignore_index=True)
@@ -68,7 +68,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
                 continue
             same = part.iloc[first:end]
             table, crossed = same["hash_table"].iat[0], same["low"].iat[0] != same["high"].iat[0]
-            unit = np.stack(same["vector"].to_numpy())
+            unit = np.stack(same["vector"].to_numpy()).astype(float)
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)
             unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
             earlier = np.stack(same["buckets"].to_numpy())[:, :table]
@@ -87,11 +87,11 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
 
     # Many small buckets share a call; ``pair`` tells them apart.
     tasks = 8 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (dealt.withColumn("pair", F.xxhash64(*key, "low", "high")).withColumn("task", F.pmod("pair", F.lit(tasks)))
-             .groupBy("task").applyInPandas(compare, "id long, links long, root long").checkpoint())
+    found = (dealt.withColumn("task", F.pmod("pair", F.lit(tasks)))
+             .join(classes.select("id", "copies", "vector"), "id").join(signed.select("id", "buckets"), "id").groupBy("task").applyInPandas(compare, "id long, links long, root long").checkpoint())
     components = connected_components(found, "id", "root")
-    counted = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = (classes.join(counted, "id", "left").join(components, F.col("id") == F.col("node"), "left")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    known = (classes.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left")
              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
     return (rows.join(known, ["label", "vector"], "left")

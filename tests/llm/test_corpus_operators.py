@@ -356,3 +356,25 @@ def test_toxicity_is_learned_from_words(spark):
     got = [r.s for r in odd_documents(spark, tests).select("doc_id", model.score(F.col("text")).alias("s")).orderBy("doc_id").collect()]
     assert got[0] >= 0.3 and max(got[1:]) < 0.3
     assert odd_documents(spark, ["a"]).select(fit_toxicity_model(labelled.limit(0)).score(F.col("text")).alias("s")).first().s == pytest.approx(0.5)
+
+
+def test_a_page_without_id_keeps_its_rule(spark):
+    df = spark.createDataFrame([(None, "http://b.com/de/"), (None, "http://b.com/fr/"), (1, "http://b.com/de/"), (1, "http://b.com/de/")], "page_id long, url string")
+    got = sorted((r.path, r.rule, r.verdict) for r in judge_urls(df, allow=["com/fr/"], block=["com/de/"]).collect())
+    assert got == [("/de/", "com/de/", "block")] * 3 + [("/fr/", "com/fr/", "allow")]
+    assert judge_urls(df.where("false"), block=["com/de/"]).count() == 0
+
+
+def test_hundreds_of_languages_fit(spark):
+    # Made-up languages, each with words of its own.
+    names = [f"l{i:03d}" for i in range(400)]
+    word = {n: "".join(chr(97 + int(d)) * 2 for d in f"{i:03d}") for i, n in enumerate(names)}
+    model = fit_language_model(spark.createDataFrame([(n, f"{word[n]} {word[n]}") for n in names], "lang string, text string"))
+    tests = spark.createDataFrame([(n, word[n]) for n in names[::40]], "lang string, text string")
+    assert all(r.lang == r.l.lang for r in tests.select("lang", identify_language(model, F.col("text")).alias("l")).collect())
+
+
+def test_no_vectors_and_float_vectors(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [0.0, 1.0], 1), (4, [1.0, 0.0], 2)], "vec_id long, embedding array<float>, label int")
+    assert sorted(tuple(r) for r in link_vectors(df).collect()) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+    assert link_vectors(df.where("false")).count() == 0
