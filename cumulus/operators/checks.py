@@ -72,20 +72,38 @@ def check_array_lengths(df: DataFrame, keys: Sequence[str], array: str) -> DataF
               .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def daily_metrics(df: DataFrame, ts: str, columns: Sequence[str]) -> DataFrame:
+def daily_metrics(df: DataFrame, ts: str, columns: Sequence[str], rows_per_task: int = 200_000) -> DataFrame:
     """(event_date, metric, metric_value) for every calendar day of ``df``: its rows, and NULLs and distinct values of each column.
 
-    Days without rows have 0.  Distinct values are combined before the shuffle, so a busy day is not counted in one task.
+    Days without rows have 0.  Values are counted among about ``rows_per_task``
+    rows first and then brought together by value, so neither a busy day nor a
+    large table makes a task hold more of them.
     """
-    counts = {"rows": F.count(F.lit(1)), **{f"nulls.{c}": F.count_if(F.col(c).isNull()) for c in columns},
-              **{f"distinct.{c}": F.count_distinct(c) for c in columns}}
-    measured = df.groupBy(F.to_date(ts).alias("event_date")).agg(
-        F.map_from_arrays(F.array(*[F.lit(name) for name in counts]), F.array(*counts.values())).alias("_found"))
+    tasks = -(-df.count() // rows_per_task) or 1
+    day, value = F.to_date(ts).alias("event_date"), [f"_{c}" for c in columns]
+    types = {c: df.schema[c].dataType for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).isNull().alias("_is_null"),
+                               *[(F.col(c) if c == other else F.lit(None).cast(types[other])).alias(f"_{other}") for other in columns])
+                      for c in columns])
+    group = F.pmod(F.xxhash64(*columns), F.lit(16 * tasks)).alias("_group")
+    found = df.select(day, group, *columns).repartition(tasks, "_group").select("event_date", "_group", F.inline(cells))
+    key = ["event_date", "_column", "_is_null", *value]
+    values = (found.groupBy("_group", *key).agg(F.count(F.lit(1)).alias("_rows")).repartition(tasks, *key)
+              .groupBy(*key).agg(F.sum("_rows").alias("_rows")))
+    per_column = values.groupBy("event_date", "_column").agg(
+        F.sum("_rows").alias("rows"), F.sum(F.when(F.col("_is_null"), F.col("_rows")).otherwise(0)).alias("nulls"),
+        F.count_if(~F.col("_is_null")).alias("distinct"))
+    # Every column has seen all rows; the first one tells how many.
+    measured = per_column.select("event_date", F.inline(F.array(*[
+        F.struct(name.alias("metric"), F.coalesce(number, F.lit(0)).alias("metric_value")) for name, number in [
+            (F.when(F.col("_column") == columns[0], "rows"), F.col("rows")),
+            (F.concat(F.lit("nulls."), "_column"), F.col("nulls")),
+            (F.concat(F.lit("distinct."), "_column"), F.col("distinct"))]])))
     ends = df.agg(F.to_date(F.min(ts)).alias("first"), F.to_date(F.max(ts)).alias("last"))
     days = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("event_date"))
-    names = F.explode(F.array(*[F.lit(name) for name in counts])).alias("metric")
-    return (days.join(measured, "event_date", "left").select("event_date", "_found", names)
-            .select("event_date", "metric", F.coalesce(F.try_element_at("_found", F.col("metric")), F.lit(0)).alias("metric_value")))
+    names = F.explode(F.array(*[F.lit(name) for name in ["rows", *[f"{kind}.{c}" for kind in ("nulls", "distinct") for c in columns]]])).alias("metric")
+    return (days.select("event_date", names).join(measured, ["event_date", "metric"], "left")
+            .select("event_date", "metric", F.coalesce("metric_value", F.lit(0)).alias("metric_value")))
 
 
 def flag_breaks(metrics: DataFrame, days: int, tolerance: float) -> DataFrame:

@@ -122,6 +122,18 @@ def test_load_metrics_fill_idle_days_and_flag_breaks(spark):
     assert daily_metrics(df.where("false"), "t", ["c"]).count() == 0
 
 
+def test_load_metrics_do_not_depend_on_how_many_rows_a_task_counts(spark):
+    rows = [(dt.datetime(2023, 1, 1 + n % 3, n % 24), n % 7 or None, f"v{n % 5}") for n in range(60)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, a int, b string")
+    got = {(r.event_date.day, r.metric): r.metric_value for r in daily_metrics(df, "t", ["t", "a", "b"], rows_per_task=7).collect()}
+    for day in (1, 2, 3):
+        of_day = [r for r in rows if r[0].day == day]
+        assert got[day, "rows"] == len(of_day)
+        for i, name in enumerate("tab"):
+            assert got[day, f"nulls.{name}"] == sum(r[i] is None for r in of_day)
+            assert got[day, f"distinct.{name}"] == len({r[i] for r in of_day} - {None})
+
+
 MATCHES = "match_id string, mapid string, playlist_id string, game_mode string, match_duration string, completion_date timestamp_ntz"
 
 
