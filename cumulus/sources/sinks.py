@@ -192,18 +192,31 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int
 
 def write_sorted(df: DataFrame, path: str, cluster_by: Sequence[str],
                  sort_by: Sequence[str], partitions: int | None = None,
-                 max_records_per_file: int | None = None) -> None:
+                 max_records_per_file: int | None = None, rows_per_task: int = 1_000_000) -> None:
     """Cluster rows by ``cluster_by`` and sort inside each file by ``sort_by``.
 
-    Clustering is a hash repartition, so all rows of one cluster value land in
-    one task; the local sort makes runs of equal values that compress well and
-    give tight min/max statistics for pruning.
+    All rows of one cluster value stay in one partition of the table, and the
+    local sort makes runs of equal values that compress well and give tight
+    min/max statistics for pruning.  A partition is the file of one task as
+    long as no task gets more than ``rows_per_task`` rows.  Larger tables have a
+    folder for each hash of the cluster value, and a value with more rows than
+    that is spread over several files of its folder, each a range of ``sort_by``.
     """
     cols = [F.col(c) for c in cluster_by]
-    clustered = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
-    if sort_by:
-        clustered = clustered.sortWithinPartitions(*sort_by)
-    writer = clustered.write.mode("overwrite")
+    tasks = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*[c.alias(f"_of_{name}") for c, name in zip(cols, cluster_by)]).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.coalesce(F.max("_rows"), F.lit(0))).first()
+    if largest <= rows_per_task and total <= rows_per_task * tasks:
+        clustered = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+        writer = (clustered.sortWithinPartitions(*sort_by) if sort_by else clustered).write
+    else:
+        large = counts.where(F.col("_rows") > rows_per_task)
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in cluster_by]
+        spread = [F.when(F.col("_rows").isNotNull(), c) for c in [*map(F.col, sort_by), F.xxhash64(*df.columns)]]
+        dealt = (df.withColumn("cluster_hash", F.pmod(F.hash(*cols), F.lit(tasks))).join(F.broadcast(large), same, "left")
+                 .repartitionByRange(max(tasks, -(-total // rows_per_task)), "cluster_hash", *cols, *spread))
+        writer = dealt.select(*df.columns, "cluster_hash").sortWithinPartitions("cluster_hash", *sort_by).write.partitionBy("cluster_hash")
+    writer = writer.mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

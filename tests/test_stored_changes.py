@@ -13,7 +13,7 @@ from cumulus.plans.erasure import erase_users
 from cumulus.plans.matches import match_explorer, match_monthly_dashboard
 from cumulus.plans.players import LAST_SEASON, SCD_COLUMNS, SNAPSHOT_DDL, players_scd, players_snapshots, restate_players
 from cumulus.plans.reduced_facts import monthly_site_hits_backfill, monthly_site_hits_step
-from cumulus.sources.sinks import backfill_snapshot_table, create_table, overwrite_table, read_period, write_version
+from cumulus.sources.sinks import backfill_snapshot_table, create_table, overwrite_table, read_period, write_sorted, write_version
 
 FACTS = ("player_name string, season int, height string, college string, country string, draft_year string, "
          "draft_round string, draft_number string, pts float, ast float, reb float, weight int")
@@ -134,6 +134,22 @@ def test_load_metrics_do_not_depend_on_how_many_rows_a_task_counts(spark):
             assert got[day, f"distinct.{name}"] == len({r[i] for r in of_day} - {None})
 
 
+def test_a_large_cluster_value_is_sorted_in_several_files_of_one_folder(spark):
+    rows = [("big" if n % 4 else ["small", None, "other"][n % 3], n * 7919 % 1000, n) for n in range(2000)] + [("big", 5, 1)] * 3
+    path = tempfile.mkdtemp(prefix="sorted-")
+    write_sorted(spark.createDataFrame(rows, "host string, t int, n int"), path, ["host"], ["host", "t"], rows_per_task=200)
+    stored = spark.read.parquet(path).selectExpr("host", "t", "n", "_metadata.file_path AS file").toPandas().astype({"host": object})
+    stored["host"] = stored.host.where(stored.host.notna(), None)
+    assert Counter(zip(stored.host, stored.t, stored.n)) == Counter(rows)
+    files = {}
+    for r in stored.itertuples():
+        files.setdefault(r.file, []).append((r.host or "", r.t))
+    assert all(found == sorted(found) for found in files.values())
+    assert max(len(found) for found in files.values()) < 600
+    homes = {(host, os.path.dirname(file)) for file, found in files.items() for host, _ in found}
+    assert len(homes) == 4 and sum(any(host == "big" for host, _ in found) for found in files.values()) > 3
+
+
 MATCHES = "match_id string, mapid string, playlist_id string, game_mode string, match_duration string, completion_date timestamp_ntz"
 
 
