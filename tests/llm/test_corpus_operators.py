@@ -2,16 +2,19 @@
 held-out rows.  All texts, pages and vectors are made up for the tests."""
 
 import collections
+import json
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeats, drop_near_duplicates, drop_toxic
-from cumulus.llm.bpe import Tokenizer
+from cumulus.llm.bpe import Tokenizer, WordPieceMerges, _slices
 from cumulus.llm.components import connected_components
 from cumulus.llm.embeddings import link_vectors
 from cumulus.llm.html_text import extract_text, main_text
@@ -154,6 +157,19 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert np.frombuffer(both[n].ids, "<u4").tolist() == expected.ids and both[n].text == got[n].text
 
 
+def test_encoding_many_words_at_once_takes_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        merges = WordPieceMerges(json.load(f))
+    texts = pd.Series([" ".join(f"w{(t * 997 + n * 31) % 60000}" for n in range(15000)) for t in range(24)])
+    tracemalloc.start()
+    try:
+        for part in _slices(texts):
+            merges.encode(part)
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((30, 32))
