@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeats, drop_near_duplicates, drop_toxic
+from cumulus.llm import bpe
 from cumulus.llm.bpe import Tokenizer, WordPieceMerges, _slices
 from cumulus.llm.components import connected_components
 from cumulus.llm.embeddings import link_vectors
@@ -170,6 +171,19 @@ def test_encoding_many_words_at_once_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_frequent_words_stay_encoded_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNKS_CACHED", 200)
+    monkeypatch.setattr(bpe, "WORDS_CACHED", 200, raising=False)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        merges = WordPieceMerges(json.load(f))
+    cut, cut_word = collections.Counter(), merges._longest_match
+    monkeypatch.setattr(merges, "_longest_match", lambda word: cut.update([word]) or cut_word(word))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for n in range(30):
+        merges.encode(["frequent words " + " ".join(f"x{n * 100 + i:05}".translate(letters) for i in range(100))])
+    assert cut["frequent"] == cut["words"] == 1 and len(merges.encoded) + len(merges.encoded.older) < 700
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((30, 32))
