@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import cut_repeats, drop_near_duplicates, drop_toxic
 from cumulus.llm import bpe
 from cumulus.llm.bpe import Tokenizer, WordPieceMerges, _slices
@@ -24,7 +25,7 @@ from cumulus.llm.line_quality import rate_documents
 from cumulus.llm.mixing import mix_sources, mixed_documents, split_quotas
 from cumulus.llm.repeats import remove_repeats
 from cumulus.llm.simhash import VantageTree, fingerprint, near_duplicates
-from cumulus.llm.toxicity import fit_toxicity_model
+from cumulus.llm.toxicity import _follow_regularised_leader, fit_toxicity_model
 from cumulus.llm.url_rules import judge_urls
 
 DOCS = "doc_id long, text string, source string, score string, fingerprint string, mix string, size int"
@@ -184,6 +185,38 @@ def test_frequent_words_stay_encoded_among_many_rare_ones(monkeypatch):
     assert cut["frequent"] == cut["words"] == 1 and len(merges.encoded) + len(merges.encoded.older) < 700
 
 
+def test_training_holds_the_features_once():
+    rng = np.random.default_rng(0)
+    rows = [rng.permutation(1 << 16)[:3000].astype(np.int32) for _ in range(1000)]
+    tracemalloc.start()
+    try:
+        weights = _follow_regularised_leader([n % 2 for n in range(1000)], rows, 1 << 16, 3, 1.0, 1.0, 6.0, 0.1, 1)
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(weights) == (1 << 16) + 1 and held < 18e6
+
+
+def test_stages_hand_few_texts_at_once_to_python(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit("some text").alias("text"))
+    before = spark.conf.get(setting)
+
+    @F.pandas_udf("long")
+    def sizes(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    try:
+        spark.conf.set(setting, 10_000)
+        corpus_pipeline.encode_tokens(spark, docs, "")
+        assert docs.coalesce(1).select(F.max(sizes("text"))).first()[0] == corpus_pipeline.TEXTS_PER_BATCH
+        spark.conf.set(setting, 10)
+        corpus_pipeline.encode_tokens(spark, docs, "")
+        assert spark.conf.get(setting) == "10"
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((30, 32))
