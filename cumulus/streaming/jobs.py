@@ -52,10 +52,14 @@ def jdbc_batch_writer(url: str, table: str, properties: dict[str, str]) -> Calla
 def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                 fmt: str | None = None, path: str | None = None, output_mode: str = "append",
                 available_now: bool = True, name: str | None = None,
-                options: dict[str, str] | None = None) -> StreamingQuery:
+                options: dict[str, str] | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start a checkpointed query; ``available_now`` processes what has arrived
     and stops, otherwise it triggers micro-batches back to back.  ``options`` go
-    to the sink, such as a topic's name and servers."""
+    to the sink, such as a topic's name and servers.
+
+    Every micro-batch loads and saves each partition of the state, even an empty
+    one.  ``state_partitions`` sets their number for a new checkpoint (default:
+    the session's shuffle partitions); an old one keeps its own."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
@@ -65,7 +69,16 @@ def start_query(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
     else:
         writer = writer.format(fmt).options(**(options or {}))
         writer = writer.option("path", path) if path else writer
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # A query keeps the settings that its session had when it started.
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> list[StreamingQueryProgress]:

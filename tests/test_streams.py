@@ -81,6 +81,16 @@ def test_window_edges_and_late_rows_across_batches(spark):
     assert sum(rows for _, _, rows, _ in drops) == 4
 
 
+def test_state_has_its_own_number_of_partitions(spark):
+    folder = _feed(spark, [[_msg(0, "2023-01-01T00:01:00.000Z")]])
+    out = tempfile.mkdtemp(prefix="sink-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = window_counts(decode_hits(hit_file_stream(spark, folder)), ["host"])
+    progress = run_to_completion(counts, f"{out}/cp", sink=batch_keyed_writer(f"{out}/sink"), state_partitions=int(before) + 1)
+    assert {s.numShufflePartitions for p in progress for s in p.stateOperators} == {int(before) + 1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_window_boundary_is_half_open(spark):
     raw = spark.createDataFrame([_msg(1, "2023-01-01T00:04:59.999Z"), _msg(2, "2023-01-01T00:05:00.000Z")],
                                 RAW_HIT_SCHEMA)
